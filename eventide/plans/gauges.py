@@ -117,3 +117,66 @@ def route_events(changes: DataFrame, routes: dict[str, str] | None = None, value
 
 def pressure_event_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_events(pressure_changes(spark, data_dir)).select("stream_id", "seq", "state", "route")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+_CPU_SQL = """
+WITH r AS (SELECT stream_id, seq, ts AT TIME ZONE 'UTC' AS ts, value FROM gauge_readings
+           WHERE parameter = 'CPU_Load' QUALIFY row_number() OVER (PARTITION BY stream_id, seq) = 1)
+"""
+
+CPU_ALERTS_SQL = _CPU_SQL + """
+SELECT stream_id, seq, ts, value AS cpu_load, 'Warning! CPU spike of ' || CAST(value AS VARCHAR) || ' detected.' AS message
+FROM r WHERE value > 50 AND NOT isnan(value)
+"""
+
+CPU_OUTBOX_SQL = _CPU_SQL + """
+SELECT stream_id || ':' || CAST(seq AS VARCHAR) AS idem_key,
+       'Warning! CPU spike of ' || CAST(value AS VARCHAR) || ' detected.' AS text, 'sms' AS channel
+FROM r WHERE value > 50 AND NOT isnan(value)
+"""
+
+CPU_HOURLY_SQL = _CPU_SQL + """
+SELECT stream_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE value > 50 AND NOT isnan(value)) AS alerts,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_load
+FROM r GROUP BY stream_id, date_trunc('hour', ts)
+"""
+
+CPU_FIRST_IN_BATCH_SQL = _CPU_SQL + """
+, b AS (SELECT stream_id, make_timestamp(floor(epoch_us(ts) / 100000)::BIGINT * 100000) AS batch_start, seq, value
+        FROM r QUALIFY row_number() OVER (PARTITION BY stream_id, batch_start ORDER BY seq) = 1)
+SELECT stream_id, batch_start, seq, value AS cpu_load FROM b WHERE value > 50 AND NOT isnan(value)
+"""
+
+_EPISODES_SQL = """
+WITH r AS (SELECT stream_id, seq, ts AT TIME ZONE 'UTC' AS ts, value FROM gauge_readings
+           WHERE parameter = 'Pressure' AND value IS NOT NULL AND NOT isnan(value)
+           QUALIFY row_number() OVER (PARTITION BY stream_id, seq) = 1),
+a AS (SELECT *, value > 0 AS active,
+             coalesce(lag(value > 0) OVER (PARTITION BY stream_id ORDER BY seq), false) AS prev_active FROM r),
+e AS (SELECT *, sum(CASE WHEN active AND NOT prev_active THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY stream_id ORDER BY seq ROWS UNBOUNDED PRECEDING)::INTEGER AS episode_no FROM a),
+m AS (SELECT stream_id, episode_no, avg(value) AS mean, count(*) AS n FROM e WHERE prev_active
+      GROUP BY stream_id, episode_no),
+changes AS (
+  SELECT e.stream_id, e.seq, e.ts, CASE WHEN e.active THEN 'ON' ELSE 'OFF' END AS state, e.episode_no,
+         CASE WHEN NOT e.active THEN m.mean END AS episode_mean,
+         CASE WHEN NOT e.active THEN m.n END AS episode_readings
+  FROM e LEFT JOIN m USING (stream_id, episode_no) WHERE e.active <> e.prev_active)
+"""
+
+EPISODES_SQL = _EPISODES_SQL + "SELECT stream_id, seq, ts, state, episode_no, episode_mean FROM changes"
+
+EPISODE_STATS_SQL = _EPISODES_SQL + """
+SELECT stream_id, count(*) FILTER (WHERE state = 'OFF') AS episodes,
+       arg_max(state, seq) = 'ON' AS open_at_end,
+       avg(episode_mean) FILTER (WHERE state = 'OFF') AS mean_of_means,
+       max(episode_readings) FILTER (WHERE state = 'OFF') AS longest_readings
+FROM changes GROUP BY stream_id HAVING count(*) FILTER (WHERE state = 'ON') > 0
+"""
+
+EVENT_ROUTES_SQL = _EPISODES_SQL + """
+SELECT stream_id, seq, state, CASE state WHEN 'ON' THEN 'UP' WHEN 'OFF' THEN 'DOWN' END AS route FROM changes
+"""

@@ -161,3 +161,82 @@ def to_points(df: DataFrame, measurement: str = "machine_data",
 
 def machine_points_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_points(machine_readings(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the deterministic reports above, over views named
+# after the tables.  Tests compare each query with its statement.
+
+_EVENT_TIME_SQL = r"""
+CASE WHEN regexp_full_match(time_recorded, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}')
+       THEN try_strptime(time_recorded, '%Y-%m-%d %H:%M:%S.%g')
+     WHEN regexp_full_match(time_recorded, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+       THEN try_strptime(time_recorded, '%Y-%m-%dT%H:%M:%S.%gZ') END"""
+
+TIME_NORMALIZE_SQL = f"""
+WITH t AS (SELECT received_at AT TIME ZONE 'UTC' AS received_at, machineId, {_EVENT_TIME_SQL} AS event_time
+           FROM machine_readings)
+SELECT received_at, machineId, event_time, epoch_ms(event_time) AS event_ms,
+       epoch_us(received_at) - epoch_us(event_time) AS lag_us, event_time IS NOT NULL AS time_ok
+FROM t
+"""
+
+READINGS_DEDUP_SQL = """
+SELECT min(received_at) AT TIME ZONE 'UTC' AS received_at, time_recorded, machineId, barcode, provider,
+       temperature, load, power, vibration, count(*) AS copies
+FROM machine_readings
+GROUP BY time_recorded, machineId, barcode, provider, temperature, load, power, vibration
+"""
+
+MINUTE_STATS_SQL = f"""
+WITH d AS ({READINGS_DEDUP_SQL}),
+t AS (SELECT *, {_EVENT_TIME_SQL} AS event_time FROM d),
+v AS (SELECT machineId, time_bucket(INTERVAL 1 minute, event_time) AS window_start,
+             CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+             CASE WHEN isnan(load) THEN NULL ELSE load END AS load,
+             CASE WHEN isnan(power) THEN NULL ELSE power END AS power,
+             CASE WHEN isnan(vibration) THEN NULL ELSE vibration END AS vibration
+      FROM t WHERE event_time IS NOT NULL)
+SELECT machineId, window_start, count(*) AS readings,
+       avg(temperature) AS mean_temperature, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(load) AS mean_load, min(load) AS min_load, max(load) AS max_load,
+       avg(power) AS mean_power, min(power) AS min_power, max(power) AS max_power,
+       avg(vibration) AS mean_vibration, min(vibration) AS min_vibration, max(vibration) AS max_vibration
+FROM v GROUP BY machineId, window_start
+"""
+
+_LATE_SQL = f"""
+WITH t AS (SELECT received_at AT TIME ZONE 'UTC' AS received_at, machineId, temperature,
+                  {_EVENT_TIME_SQL} AS event_time FROM machine_readings),
+k AS (SELECT *, time_bucket(INTERVAL 1 minute, event_time) + INTERVAL 1 minute AS window_end
+      FROM t WHERE event_time IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+c AS (SELECT *, max(window_end) OVER (PARTITION BY machineId ORDER BY received_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closed_by
+      FROM k)
+"""
+
+DOWNSAMPLE_SQL = _LATE_SQL + """
+SELECT machineId, window_end, avg(temperature) AS value, count(*) AS readings
+FROM c WHERE closed_by IS NULL OR window_end >= closed_by
+GROUP BY machineId, window_end
+"""
+
+DOWNSAMPLE_INTERIM_SQL = _LATE_SQL + """
+SELECT received_at, machineId, window_end,
+       avg(temperature) OVER w AS value, count(*) OVER w AS readings
+FROM c WHERE closed_by IS NULL OR window_end >= closed_by
+WINDOW w AS (PARTITION BY machineId, window_end ORDER BY received_at
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LATE_READINGS_SQL = _LATE_SQL + """
+SELECT received_at, machineId, event_time, window_end, closed_by FROM c WHERE window_end < closed_by
+"""
+
+INCREMENTAL_POLL_SQL = f"""
+WITH t AS (SELECT received_at AT TIME ZONE 'UTC' AS received_at, machineId, {_EVENT_TIME_SQL} AS event_time
+           FROM machine_readings)
+SELECT received_at, machineId, event_time,
+       CASE WHEN event_time < TIMESTAMP '{POLL_ORIGIN}' THEN 0
+            ELSE floor(epoch_us(event_time - TIMESTAMP '{POLL_ORIGIN}') / 30000000)::BIGINT + 1 END AS poll_no
+FROM t WHERE event_time IS NOT NULL
+"""
