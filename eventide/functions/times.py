@@ -37,10 +37,11 @@ def ns_to_timestamp(ns: Column) -> Column:
 
 
 def floor_ns(ns: Column, width_ns: int) -> Column:
-    """Start of the epoch-aligned bucket of ``width_ns`` holding ``ns``."""
-    return (F.floor(ns / F.lit(width_ns)) * F.lit(width_ns)).cast("long")
+    """Start of the epoch-aligned bucket of ``width_ns`` holding ``ns``, in exact integer arithmetic."""
+    return (ns - F.pmod(ns, F.lit(width_ns).cast("long"))).cast("long")
 
 
 def floor_timestamp(ts: Column, width_us: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_us`` microseconds holding ``ts``."""
-    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(width_us)) * F.lit(width_us)).cast("long"))
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(width_us).cast("long")))

@@ -106,3 +106,52 @@ def catalog_rows(docs: DataFrame) -> DataFrame:
 
 def book_catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_rows(book_docs(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+_COLLECTION_SQL = """
+WITH v AS (SELECT * FROM book_docs
+           WHERE embeddings IS NOT NULL AND len(embeddings) = 48 AND list_bool_or(list_transform(embeddings, lambda x: x <> 0))),
+coll AS (SELECT doc_name, doc_descr, doc_author, doc_year, arg_max(embeddings, (Timestamp, doc_uuid)) AS vector
+         FROM v GROUP BY doc_name, doc_descr, doc_author, doc_year),
+c AS (SELECT *, sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) AS norm FROM coll)
+"""
+
+SEARCH_TOP10_SQL = _COLLECTION_SQL + """,
+s AS (SELECT doc_name, doc_descr, doc_author, doc_year,
+             list_sum(list_transform(vector, lambda x: x::DOUBLE)) / (norm * sqrt(48.0)) AS score FROM c)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, doc_name NULLS FIRST, doc_descr NULLS FIRST,
+                                        doc_author NULLS FIRST, doc_year NULLS FIRST) AS INTEGER) AS rank,
+       doc_name, doc_descr, doc_author, doc_year, score
+FROM s ORDER BY rank LIMIT 10
+"""
+
+NEIGHBOURS_TOP10_SQL = _COLLECTION_SQL + """,
+ci AS (SELECT row_number() OVER () AS i, * FROM c),
+p AS (SELECT q.doc_name AS q_name, q.doc_descr AS q_descr, q.doc_author AS q_author, q.doc_year AS q_year, q.i AS qi,
+             n.doc_name AS n_name, n.doc_descr AS n_descr, n.doc_author AS n_author, n.doc_year AS n_year,
+             list_dot_product(q.vector::DOUBLE[], n.vector::DOUBLE[]) / (q.norm * n.norm) AS score
+      FROM ci q JOIN ci n ON q.i <> n.i)
+SELECT q_name, q_descr, q_author, q_year, rank, n_name, n_descr, n_author, n_year, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY qi ORDER BY score DESC, n_name NULLS FIRST, n_descr NULLS FIRST,
+                                    n_author NULLS FIRST, n_year NULLS FIRST) AS INTEGER) AS rank FROM p)
+WHERE rank <= 10
+"""
+
+INCREMENTAL_INGEST_SQL = """
+WITH v AS (SELECT * FROM book_docs
+           WHERE embeddings IS NOT NULL AND len(embeddings) = 48 AND list_bool_or(list_transform(embeddings, lambda x: x <> 0))),
+one AS (SELECT DISTINCT doc_name, doc_descr, doc_author, doc_year FROM v WHERE load_no = 1),
+two AS (SELECT DISTINCT doc_name, doc_descr, doc_author, doc_year FROM v WHERE load_no = 2)
+SELECT * FROM two EXCEPT SELECT * FROM one
+"""
+
+ENVELOPE_SQL = """
+SELECT doc_uuid, load_no, doc_id, printf('A%010d', doc_id) AS key FROM book_docs
+"""
+
+CATALOG_SQL = """
+SELECT row_number() OVER (ORDER BY Timestamp, doc_uuid) - 1 AS index, doc_name, doc_descr, doc_author, doc_year, load_no
+FROM book_docs
+"""

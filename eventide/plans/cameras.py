@@ -93,3 +93,68 @@ def fleet_totals(df: DataFrame, block_ns: int = NS_PER_DAY) -> DataFrame:
 def camera_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_totals(camera_counts(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+TRAILING_MAX_SQL = """
+WITH d AS (SELECT key, timestamp,
+                  max(CASE WHEN isnan(vehicles) THEN NULL ELSE vehicles END) AS vehicles,
+                  max(CASE WHEN isnan(bus) THEN NULL ELSE bus END) AS bus,
+                  max(CASE WHEN isnan(car) THEN NULL ELSE car END) AS car,
+                  max(CASE WHEN isnan(truck) THEN NULL ELSE truck END) AS truck,
+                  max(CASE WHEN isnan(motorcycle) THEN NULL ELSE motorcycle END) AS motorcycle
+           FROM camera_counts GROUP BY key, timestamp)
+SELECT key, timestamp,
+       greatest(0.0, coalesce(max(vehicles) OVER w, 0.0)) AS max_vehicles,
+       greatest(0.0, coalesce(max(bus) OVER w, 0.0)) AS max_bus,
+       greatest(0.0, coalesce(max(car) OVER w, 0.0)) AS max_car,
+       greatest(0.0, coalesce(max(truck) OVER w, 0.0)) AS max_truck,
+       greatest(0.0, coalesce(max(motorcycle) OVER w, 0.0)) AS max_motorcycle
+FROM d
+WINDOW w AS (PARTITION BY key ORDER BY timestamp RANGE BETWEEN 86400000000000 PRECEDING AND CURRENT ROW)
+"""
+
+VEHICLE_PEAKS_SQL = f"""
+WITH t AS ({TRAILING_MAX_SQL}),
+c AS (SELECT key, timestamp, max_vehicles,
+             coalesce(lag(max_vehicles) OVER (PARTITION BY key ORDER BY timestamp), 0.0) AS before FROM t)
+SELECT key, timestamp, max_vehicles FROM c WHERE max_vehicles <> before
+"""
+
+HIGH_WATER_SQL = """
+SELECT key,
+       greatest(0.0, coalesce(max(vehicles) FILTER (WHERE NOT isnan(vehicles)), 0.0)) AS max_vehicles,
+       greatest(0.0, coalesce(max(bus) FILTER (WHERE NOT isnan(bus)), 0.0)) AS max_bus,
+       greatest(0.0, coalesce(max(car) FILTER (WHERE NOT isnan(car)), 0.0)) AS max_car,
+       greatest(0.0, coalesce(max(truck) FILTER (WHERE NOT isnan(truck)), 0.0)) AS max_truck,
+       greatest(0.0, coalesce(max(motorcycle) FILTER (WHERE NOT isnan(motorcycle)), 0.0)) AS max_motorcycle
+FROM camera_counts GROUP BY key
+"""
+
+FLEET_TOTALS_SQL = """
+WITH d AS (SELECT key, timestamp,
+                  max(CASE WHEN isnan(bus) THEN NULL ELSE bus END) AS bus,
+                  max(CASE WHEN isnan(car) THEN NULL ELSE car END) AS car,
+                  max(CASE WHEN isnan(truck) THEN NULL ELSE truck END) AS truck,
+                  max(CASE WHEN isnan(motorcycle) THEN NULL ELSE motorcycle END) AS motorcycle
+           FROM camera_counts GROUP BY key, timestamp),
+hw AS (SELECT key, timestamp,
+              greatest(0.0, coalesce(max(bus) OVER w, 0.0)) AS bus,
+              greatest(0.0, coalesce(max(car) OVER w, 0.0)) AS car,
+              greatest(0.0, coalesce(max(truck) OVER w, 0.0)) AS truck,
+              greatest(0.0, coalesce(max(motorcycle) OVER w, 0.0)) AS motorcycle
+       FROM d WINDOW w AS (PARTITION BY key ORDER BY timestamp ROWS UNBOUNDED PRECEDING)),
+times AS (SELECT DISTINCT timestamp FROM camera_counts),
+cams AS (SELECT DISTINCT key FROM camera_counts),
+grid AS (SELECT t.timestamp, c.key FROM times t, cams c),
+hw_at AS (SELECT g.timestamp, coalesce(h.bus, 0.0) AS bus, coalesce(h.car, 0.0) AS car,
+                coalesce(h.truck, 0.0) AS truck, coalesce(h.motorcycle, 0.0) AS motorcycle
+         FROM grid g ASOF LEFT JOIN hw h ON g.key = h.key AND g.timestamp >= h.timestamp),
+s AS (SELECT timestamp, sum(bus) AS b, sum(car) AS c, sum(truck) AS t, sum(motorcycle) AS m
+      FROM hw_at GROUP BY timestamp)
+SELECT timestamp, b + c + t + m AS combined_max_vehicles_for_all_cameras,
+       b AS combined_max_buses_for_all_cameras, c AS combined_max_cars_for_all_cameras,
+       t AS combined_max_trucks_for_all_cameras, m AS combined_max_motorbikes_for_all_cameras
+FROM s
+"""

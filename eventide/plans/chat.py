@@ -310,3 +310,194 @@ def draft_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_edit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.edit_groups(drafts_and_messages(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+SIGNED_SCORES_SQL = """
+SELECT topic, room, timestamp, name, label, score, CASE WHEN label = 'POSITIVE' THEN score ELSE -score END AS sentiment
+FROM chat_scores
+"""
+
+_BEST_SQL = """
+best AS (SELECT room, timestamp, name, label, score, CASE WHEN label = 'POSITIVE' THEN score ELSE -score END AS sentiment
+         FROM (SELECT DISTINCT * FROM chat_scores WHERE topic = 'sentiment')
+         QUALIFY row_number() OVER (PARTITION BY room, timestamp, name
+                                    ORDER BY score DESC NULLS LAST, (label = 'POSITIVE') DESC NULLS LAST) = 1),
+msgs AS (SELECT * FROM chat_events WHERE topic IN ('messages', 'twitch-messages'))
+"""
+
+MESSAGE_SENTIMENT_SQL = "WITH " + _BEST_SQL + """
+SELECT m.room, m.timestamp, m.name, m.message, b.label, b.score, b.sentiment
+FROM msgs m LEFT JOIN best b USING (room, timestamp, name)
+"""
+
+_HISTORY_SQL = "WITH " + _BEST_SQL + """,
+hist AS (SELECT room, timestamp, name, max(message) AS message, min(profilePic) AS profilePic,
+                min(profilePicColor) AS profilePicColor FROM msgs GROUP BY room, timestamp, name),
+h AS (SELECT h.*, coalesce(b.sentiment, 0.0) AS sentiment, b.sentiment IS NOT NULL AS scored
+      FROM hist h LEFT JOIN best b USING (room, timestamp, name))
+"""
+
+CHAT_HISTORY_SQL = _HISTORY_SQL + """
+SELECT room, timestamp, name, message, profilePic, profilePicColor, sentiment FROM h
+"""
+
+_RUNNING_SQL = _HISTORY_SQL + """,
+r AS (SELECT room, timestamp, name, sentiment,
+             avg(sentiment) OVER (PARTITION BY room ORDER BY timestamp, name ROWS UNBOUNDED PRECEDING)
+               AS average_sentiment
+      FROM h WHERE scored)
+"""
+
+RUNNING_SENTIMENT_SQL = _RUNNING_SQL + "SELECT * FROM r"
+
+SENTIMENT_BUCKETS_SQL = _RUNNING_SQL + """
+SELECT room, (timestamp - timestamp % 7791291230) AS bucket_start,
+       avg(average_sentiment) AS mean_sentiment
+FROM r WHERE timestamp >= (SELECT max(timestamp) FROM r) - 300000000000
+         AND timestamp <= (SELECT max(timestamp) FROM r)
+GROUP BY room, bucket_start
+"""
+
+BUCKET_FIRST_SQL = """
+SELECT room, bucket_start, timestamp, name, message FROM (
+  SELECT room, (timestamp - timestamp % 7791291230) AS bucket_start, timestamp, name, message
+  FROM chat_events WHERE topic = 'messages')
+QUALIFY row_number() OVER (PARTITION BY room, bucket_start
+                           ORDER BY timestamp, name NULLS FIRST, message NULLS FIRST) = 1
+"""
+
+ORDERED_HISTORY_SQL = """
+SELECT room, row_number() OVER (PARTITION BY room ORDER BY timestamp, name NULLS FIRST, message NULLS FIRST) - 1
+         AS position, timestamp, name, message
+FROM chat_events WHERE topic IN ('messages', 'twitch-messages')
+"""
+
+RECENT_MESSAGES_SQL = """
+WITH b AS (SELECT room, max(timestamp) AS last FROM chat_events GROUP BY room
+           ORDER BY count(*) DESC, room ASC LIMIT 1)
+SELECT topic, timestamp, e.room, name, message FROM chat_events e JOIN b ON e.room = b.room
+WHERE e.timestamp >= b.last - 300000000000 AND e.timestamp <= b.last
+"""
+
+CHANNEL_SCORED_SQL = """
+WITH msgs AS (SELECT * FROM chat_events WHERE topic IN ('messages', 'twitch-messages')),
+ch AS (SELECT room, bool_or(topic = 'twitch-messages') AS channel FROM msgs GROUP BY room),
+k AS (SELECT DISTINCT room, timestamp, name FROM chat_scores WHERE topic = 'sentiment'),
+j AS (SELECT m.room, m.timestamp, m.name, m.message, k.room IS NOT NULL AS has_sentiment, ch.channel
+      FROM msgs m JOIN ch USING (room) LEFT JOIN k USING (room, timestamp, name))
+SELECT room, timestamp, name, message, has_sentiment FROM j WHERE NOT channel OR has_sentiment
+"""
+
+DAILY_SUMMARY_SQL = "WITH " + _BEST_SQL + """,
+j AS (SELECT e.*, b.sentiment, e.topic IN ('messages', 'twitch-messages') AS is_msg
+      FROM chat_events e LEFT JOIN best b USING (room, timestamp, name))
+SELECT room, CAST(make_timestamp(timestamp // 1000) AS DATE) AS day,
+       count(*) FILTER (WHERE is_msg) AS messages,
+       count(DISTINCT name) FILTER (WHERE is_msg) AS senders,
+       count(*) FILTER (WHERE topic = 'drafts') AS drafts,
+       count(sentiment) FILTER (WHERE is_msg) AS scored,
+       avg(sentiment) FILTER (WHERE is_msg) AS mean_sentiment
+FROM j GROUP BY room, day
+"""
+
+TIME_BATCHES_SQL = """
+SELECT room, (timestamp - timestamp % 200000000) AS batch_start, count(*) AS rows,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM chat_events WHERE topic = 'messages' GROUP BY room, batch_start
+"""
+
+PACKET_ROUND_TRIP_SQL = """
+SELECT topic, timestamp, room, role, name, profilePic, profilePicColor, draft_id, message FROM chat_events
+"""
+
+_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM chat_events WHERE topic IN ('drafts', 'messages')),
+o AS (SELECT *, CASE WHEN topic = 'messages' THEN 1 ELSE 0 END AS is_msg FROM e),
+w AS (SELECT *, lag(timestamp) OVER win AS p_ts, lag(is_msg) OVER win AS p_msg,
+                lead(timestamp) OVER win AS n_ts, lead(is_msg) OVER win AS n_msg
+      FROM o WINDOW win AS (PARTITION BY room, name
+                            ORDER BY timestamp, is_msg, message NULLS FIRST, draft_id NULLS FIRST)),
+s AS (SELECT *, sum(CASE WHEN is_msg = 0 AND (p_ts IS NULL OR p_msg = 1 OR p_ts + 3000000000 <= timestamp)
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY room, name ORDER BY timestamp, is_msg, message NULLS FIRST, draft_id NULLS FIRST
+                        ROWS UNBOUNDED PRECEDING) AS sid
+      FROM w),
+sessions AS (
+  SELECT room, name, min(timestamp) AS session_start,
+         last(CASE WHEN n_msg = 1 AND n_ts < timestamp + 3000000000 THEN n_ts ELSE timestamp + 3000000000 END
+              ORDER BY timestamp, message NULLS FIRST, draft_id NULLS FIRST) AS session_end,
+         count(*) AS drafts
+  FROM s WHERE is_msg = 0 GROUP BY room, name, sid),
+ds AS (SELECT room, name, timestamp, CASE WHEN label = 'POSITIVE' THEN score ELSE -score END AS sentiment
+       FROM chat_scores WHERE topic = 'drafts-sentiment'),
+located AS (SELECT s.room, s.name, s.session_start, d.timestamp, d.sentiment
+            FROM ds d JOIN sessions s ON d.room = s.room AND d.name = s.name
+             AND d.timestamp >= s.session_start AND d.timestamp < s.session_end
+            WHERE d.sentiment <> 0),
+mood AS (SELECT room, name, session_start, arg_max(sentiment, (timestamp, sentiment)) AS sentiment
+         FROM located GROUP BY room, name, session_start),
+sm AS (SELECT s.*, m.sentiment FROM sessions s LEFT JOIN mood m USING (room, name, session_start))
+"""
+
+TYPING_SESSIONS_SQL = _SESSIONS_SQL + "SELECT room, name, session_start, session_end, drafts FROM sessions"
+
+TYPING_SENTIMENT_SQL = _SESSIONS_SQL + "SELECT room, name, session_start, sentiment FROM mood"
+
+MOOD_BUCKETS_SQL = _SESSIONS_SQL + """
+SELECT room, count(*) FILTER (WHERE sentiment > 0.5) AS happy,
+       count(*) FILTER (WHERE sentiment > -0.5 AND sentiment < 0.5) AS neutral,
+       count(*) FILTER (WHERE sentiment < -0.5) AS unhappy, count(*) AS sessions
+FROM sm GROUP BY room
+"""
+
+DRAFT_MOOD_SQL = _SESSIONS_SQL + """
+SELECT room, count(*) AS sessions, avg(coalesce(sentiment, 0.0)) AS mean_mood FROM sm GROUP BY room
+"""
+
+TYPING_SUMMARY_SQL = _SESSIONS_SQL + """,
+last_draft AS (SELECT room, max(timestamp) AS as_of FROM chat_events WHERE topic = 'drafts' GROUP BY room),
+t AS (SELECT s.room, a.as_of, (SELECT string_agg(CASE WHEN length(w) > 0
+                                                  THEN upper(w[1]) || lower(w[2:]) ELSE w END, ' ')
+                               FROM unnest(string_split(s.name, ' ')) AS u(w)) AS n
+      FROM sessions s JOIN last_draft a USING (room) WHERE s.session_start <= a.as_of AND a.as_of < s.session_end),
+g AS (SELECT room, as_of, count(*) AS typing, min(n) AS a, max(n) AS b FROM t GROUP BY room, as_of)
+SELECT room, as_of, typing,
+       CASE WHEN typing = 1 THEN '<b>' || a || '</b> is typing...'
+            WHEN typing = 2 THEN '<b>' || a || ' and ' || b || '</b> are typing...'
+            ELSE '<b>' || CAST(typing AS VARCHAR) || '</b> users are typing...' END AS summary
+FROM g
+"""
+
+DISTINCT_TYPERS_SQL = """
+WITH d AS (SELECT DISTINCT room, timestamp, name FROM chat_events WHERE topic = 'drafts'),
+s AS (SELECT c.room, c.name, CASE WHEN label = 'POSITIVE' THEN score ELSE -score END AS sentiment
+      FROM chat_scores c SEMI JOIN d USING (room, timestamp, name) WHERE c.topic = 'drafts-sentiment'),
+r AS (SELECT DISTINCT room FROM d),
+a AS (SELECT room, count(DISTINCT name) FILTER (WHERE sentiment > 0) AS happy_typers,
+             count(DISTINCT name) FILTER (WHERE sentiment < 0) AS unhappy_typers FROM s GROUP BY room)
+SELECT r.room, coalesce(happy_typers, 0) AS happy_typers, coalesce(unhappy_typers, 0) AS unhappy_typers
+FROM r LEFT JOIN a USING (room)
+"""
+
+DEBOUNCE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM chat_events WHERE topic IN ('drafts', 'messages')),
+d AS (SELECT *, lead(timestamp) OVER (PARTITION BY room, name
+                                      ORDER BY timestamp, message NULLS FIRST, draft_id NULLS FIRST) AS n_ts
+      FROM e WHERE topic = 'drafts'),
+m AS (SELECT room, name, message, timestamp FROM e WHERE topic = 'messages')
+SELECT room, name, timestamp, draft_id, message FROM d
+WHERE (n_ts IS NULL OR n_ts >= timestamp + 300000000)
+  AND NOT EXISTS (SELECT 1 FROM m WHERE m.room = d.room AND m.name = d.name AND m.message = d.message
+                  AND m.timestamp >= d.timestamp - 300000000 AND m.timestamp <= d.timestamp)
+"""
+
+EDIT_GROUPS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM chat_events WHERE topic IN ('drafts', 'messages')),
+o AS (SELECT *, CASE WHEN topic = 'messages' THEN 1 ELSE 0 END AS is_msg FROM e),
+g AS (SELECT *, coalesce(sum(CASE WHEN is_msg = 1 OR message = '' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY room, name ORDER BY timestamp, is_msg, message NULLS FIRST, draft_id NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS edit_group FROM o)
+SELECT room, name, timestamp, edit_group FROM g WHERE is_msg = 0
+"""

@@ -145,7 +145,7 @@ FROM r GROUP BY stream_id, date_trunc('hour', ts)
 """
 
 CPU_FIRST_IN_BATCH_SQL = _CPU_SQL + """
-, b AS (SELECT stream_id, make_timestamp(floor(epoch_us(ts) / 100000)::BIGINT * 100000) AS batch_start, seq, value
+, b AS (SELECT stream_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 100000) AS batch_start, seq, value
         FROM r QUALIFY row_number() OVER (PARTITION BY stream_id, batch_start ORDER BY seq) = 1)
 SELECT stream_id, batch_start, seq, value AS cpu_load FROM b WHERE value > 50 AND NOT isnan(value)
 """

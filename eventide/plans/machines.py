@@ -87,7 +87,7 @@ def classify_late(df: DataFrame, field: str = "temperature", chunk_seconds: int
     t = with_event_time(df)
     t = t.where(F.col("event_time").isNotNull() & F.col(field).isNotNull() & ~F.isnan(field))
     t = t.withColumn("window_end", F.timestamp_micros(
-        ((F.floor(F.unix_micros("event_time") / F.lit(MINUTE_US)) + 1) * F.lit(MINUTE_US)).cast("long")))
+        F.unix_micros(floor_timestamp(F.col("event_time"), MINUTE_US)) + F.lit(MINUTE_US)))
     t = running(t, ["machineId"], ["received_at"], ts_chunk("received_at", chunk_seconds),
                 {"closed_by": ("max", "window_end")}, inclusive=False)
     return t.withColumn("late", F.coalesce(F.col("window_end") < F.col("closed_by"), F.lit(False)))

@@ -98,3 +98,38 @@ def retail_chunk_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_chunk_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = chunk_messages(retail_lines(spark, data_dir))
     return unpack_columns(msgs, "message", PACKED, "row_no", carry=["chunk_id"])
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+LINES_TYPED_SQL = """
+SELECT line_no, Invoice, StockCode, Description, Quantity,
+       try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS invoice_time, Price, Quantity * Price AS revenue,
+       customer_id, Country, starts_with(Invoice, 'C') AS cancelled
+FROM retail_lines
+"""
+
+STOCK_TOTALS_SQL = """
+SELECT StockCode, count(*) AS lines, sum(Quantity) AS quantity, sum(Quantity * Price) AS revenue
+FROM retail_lines WHERE StockCode IS NOT NULL GROUP BY StockCode
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH t AS ({LINES_TYPED_SQL})
+SELECT CAST(invoice_time AS DATE) AS day, Country, count(DISTINCT Invoice) AS invoices, count(*) AS lines,
+       count(*) FILTER (WHERE cancelled) AS cancelled_lines, sum(revenue) AS revenue
+FROM t WHERE invoice_time IS NOT NULL GROUP BY CAST(invoice_time AS DATE), Country
+"""
+
+CHUNK_REVENUE_SQL = """
+WITH n AS (SELECT *, (row_number() OVER (ORDER BY line_no) - 1) // 10 AS chunk_id FROM retail_lines)
+SELECT chunk_id, StockCode, sum(Quantity * Price) AS revenue FROM n WHERE StockCode IS NOT NULL
+GROUP BY chunk_id, StockCode
+"""
+
+CHUNK_UNPACK_SQL = """
+WITH n AS (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS row_no FROM retail_lines)
+SELECT row_no // 10 AS chunk_id, row_no, Invoice, StockCode, Description, Quantity, InvoiceDate, Price,
+       customer_id, Country
+FROM n
+"""

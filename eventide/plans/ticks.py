@@ -93,3 +93,31 @@ def player_round_summary(ticks: DataFrame) -> DataFrame:
 
 def tick_player_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_round_summary(typed_ticks(game_ticks(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+QUARANTINE_SQL = """
+SELECT line_no, line, CASE WHEN NOT json_valid(line) OR line IS NULL THEN 'not_json' ELSE 'not_object' END AS reason
+FROM game_ticks WHERE line IS NULL OR NOT json_valid(line) OR json_type(line) <> 'OBJECT'
+"""
+
+_VALID_SQL = """
+WITH v AS (SELECT line_no, line FROM game_ticks WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+t AS (SELECT line_no, try_strptime(json_extract_string(line, '$.timestamp'), '%Y-%m-%d %H:%M:%S.%g') AS ts,
+             json_extract_string(line, '$.steamid') AS steamid,
+             TRY_CAST(json_extract(line, '$.round') AS INTEGER) AS round,
+             TRY_CAST(json_extract(line, '$.tick') AS INTEGER) AS tick,
+             TRY_CAST(json_extract(line, '$.health') AS INTEGER) AS health,
+             TRY_CAST(json_extract(line, '$.ping') AS INTEGER) AS ping,
+             json_extract_string(line, '$.last_place_name') AS last_place_name
+      FROM v)
+"""
+
+CHUNK_AUDIT_SQL = _VALID_SQL + """
+SELECT (row_number() OVER (ORDER BY line_no) - 1) // 1000 AS chunk_id, ts FROM t
+"""
+CHUNK_AUDIT_SQL = f"""
+WITH a AS ({CHUNK_AUDIT_SQL})
+SELECT chunk_id, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM a GROUP BY chunk_id
+"""

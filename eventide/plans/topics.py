@@ -98,3 +98,59 @@ def topic_read_until(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = of_topic(topic_records(spark, data_dir), FEED)
     limit = feed.select(F.min("offset") + F.lit(READ_LIMIT_SPAN)).scalar()
     return read_until(feed, limit).select("partition", "offset", jsonx.utf8(F.col("value")).alias("value"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+_LOGS_SQL = """
+WITH l AS (SELECT partition, "offset", key, decode(value) AS v, timestamp AT TIME ZONE 'UTC' AS ts
+           FROM topic_records WHERE topic = 'access-logs'),
+o AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'VARCHAR' THEN json_extract_string(v, '$') END AS inner_text
+      FROM l),
+h AS (SELECT partition, "offset", decode(key) AS key, ts,
+             CASE WHEN json_valid(inner_text) AND json_type(inner_text) = 'OBJECT'
+                  THEN json_extract_string(inner_text, '$.host') END AS host FROM o)
+"""
+
+LOG_SHIPPING_SQL = _LOGS_SQL + "SELECT partition, \"offset\", key, host FROM h"
+
+HOST_COUNTS_SQL = _LOGS_SQL + """
+SELECT lower(host) AS host, date_trunc('hour', ts) AS hour_start, count(*) AS requests
+FROM h GROUP BY lower(host), date_trunc('hour', ts)
+"""
+
+_FEED_SQL = """
+WITH f AS (SELECT partition, "offset", decode(value) AS v, headers, timestamp AT TIME ZONE 'UTC' AS timestamp
+           FROM topic_records WHERE topic = 'feed-matches'),
+p AS (SELECT partition, "offset", json_valid(v) AND json_type(v) = 'OBJECT' AS obj, v, headers, timestamp FROM f),
+d AS (SELECT partition, "offset", obj,
+             CASE WHEN obj THEN json_extract_string(v, '$.title') END AS title,
+             CASE WHEN obj THEN json_extract_string(v, '$.TAG_MATCH') END AS tag_match,
+             CASE WHEN obj THEN json_extract_string(v, '$.id') END AS link,
+             decode(list_filter(headers, lambda h: h.key = 'uuid')[1].value) AS msg_uuid, timestamp
+      FROM p)
+"""
+
+FEED_DECODE_SQL = _FEED_SQL + "SELECT partition, \"offset\", title, tag_match, link, msg_uuid, timestamp FROM d"
+
+FEED_NOTIFY_SQL = _FEED_SQL + """
+SELECT partition, "offset",
+       'HEY! A new post is up on StackOverflow!' || chr(10) || coalesce(title, 'None') || ' ' || chr(10)
+       || 'matched tag ''' || coalesce(tag_match, 'None') || '''' || chr(10)
+       || 'see more here ' || coalesce(link, 'None') AS text
+FROM d WHERE obj
+"""
+
+PROCESSED_COUNTS_SQL = """
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset
+FROM topic_records GROUP BY topic, partition
+"""
+
+READ_UNTIL_SQL = """
+WITH f AS (SELECT * FROM topic_records WHERE topic = 'feed-matches'),
+lim AS (SELECT min("offset") + 49 AS lim FROM f),
+past AS (SELECT partition, min("offset") AS first_past FROM f, lim WHERE "offset" > lim GROUP BY partition)
+SELECT f.partition, f."offset", decode(f.value) AS value
+FROM f CROSS JOIN lim LEFT JOIN past USING (partition)
+WHERE f."offset" <= lim.lim OR f."offset" = past.first_past
+"""

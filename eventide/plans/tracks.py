@@ -129,3 +129,19 @@ def track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = distance_totals(pts, "km").select("track_id", F.col("distance").alias("distance_km"))
     return (summary.join(dist, on="track_id", how="left")
             .withColumn("distance_km", F.coalesce("distance_km", F.lit(0.0))))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+POINTS_TYPED_SQL = """
+SELECT id, track_id, 'device_' || CAST(track_id AS VARCHAR) AS device, latitude, longitude,
+       try_strptime(time, '%m/%d/%Y %H:%M') AS point_time
+FROM track_points
+"""
+
+POINT_BATCHES_SQL = """
+WITH n AS (SELECT track_id, id, (row_number() OVER (PARTITION BY track_id ORDER BY id) - 1) // 5 AS batch_no
+           FROM track_points)
+SELECT track_id, batch_no::BIGINT AS batch_no, list(id ORDER BY id) AS ids, count(*)::INTEGER AS points
+FROM n GROUP BY track_id, batch_no
+"""
