@@ -33,10 +33,7 @@ def vincenty_m(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
     u1 = np.arctan((1 - f) * np.tan(lat1))
     u2 = np.arctan((1 - f) * np.tan(lat2))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
-    lam = big_l.copy()
-    done = np.zeros(lam.shape, dtype=bool)
-    sin_sig = cos_sig = sig = cos2a = cos2sm = np.zeros(lam.shape)
-    for _ in range(max_iter):
+    def terms(lam):
         sl, cl = np.sin(lam), np.cos(lam)
         sin_sig = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
         cos_sig = su1 * su2 + cu1 * cu2 * cl
@@ -45,14 +42,23 @@ def vincenty_m(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
             sin_a = np.where(sin_sig == 0, 0.0, cu1 * cu2 * sl / np.where(sin_sig == 0, 1, sin_sig))
             cos2a = 1 - sin_a ** 2
             cos2sm = np.where(cos2a == 0, 0.0, cos_sig - 2 * su1 * su2 / np.where(cos2a == 0, 1, cos2a))
+        return sin_sig, cos_sig, sig, sin_a, cos2a, cos2sm
+
+    # Iterate each pair until its own update is below the tolerance, then
+    # freeze it, so a pair's result never depends on the other pairs in the batch.
+    lam = big_l.copy()
+    done = np.zeros(lam.shape, dtype=bool)
+    for _ in range(max_iter):
+        sin_sig, cos_sig, sig, sin_a, cos2a, cos2sm = terms(lam)
         c = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
         lam_new = big_l + (1 - c) * f * sin_a * (
             sig + c * sin_sig * (cos2sm + c * cos_sig * (-1 + 2 * cos2sm ** 2)))
-        newly = np.abs(lam_new - lam) < tol
+        newly = ~done & (np.abs(lam_new - lam) < tol)
         lam = np.where(done, lam, lam_new)
         done = done | newly
         if done.all():
             break
+    sin_sig, cos_sig, sig, sin_a, cos2a, cos2sm = terms(lam)
     u_sq = cos2a * (a * a - b * b) / (b * b)
     big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
     big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))

@@ -14,6 +14,7 @@ from eventide.functions.scores import signed_sentiment
 from eventide.functions.text import censor_words, title_case, typing_summary
 from eventide.functions.times import NS_PER_HOUR, floor_ns, ns_to_timestamp
 from eventide.operators import sessions as sess
+from eventide.operators.inference import fit_text_model, positive_probability
 from eventide.operators.ordered import running, time_chunk
 from eventide.operators.records import pack_packets, unpack_packets
 from eventide.sources.files import parse_word_list, read_words
@@ -229,6 +230,34 @@ def chat_packet_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*EVENT_COLUMNS)
 
 
+def score_texts(events: DataFrame, scores: DataFrame, model=None) -> DataFrame:
+    """Sentiment label and confidence for the uncensored text of every message and draft.
+
+    Rows are reduced to one per (topic, room, timestamp, name) first.
+    Without a model, one is fitted on the texts whose key has a model score
+    ('sentiment' for messages, 'drafts-sentiment' for drafts).  ``score``
+    is the confidence of the returned label, in [0.5, 1].
+    """
+    texts = (events.where(F.col("message").isNotNull() & (F.col("message") != ""))
+             .groupBy("topic", *MATCH_KEY).agg(F.max("message").alias("message")))
+    if model is None:
+        score_topic = F.when(F.col("topic") == F.lit("drafts"), F.lit("drafts-sentiment")).otherwise(F.lit("sentiment"))
+        labels = (scores.select(F.col("topic").alias("score_topic"), *MATCH_KEY,
+                                (F.col("label") == F.lit("POSITIVE")).cast("int").alias("_y"))
+                  .groupBy("score_topic", *MATCH_KEY).agg(F.max("_y").alias("_y")))
+        train = texts.withColumn("score_topic", score_topic).join(labels, ["score_topic", *MATCH_KEY])
+        model = fit_text_model(train, F.col("message"), F.col("_y"))
+    p = positive_probability(model, texts, F.col("message"))
+    pos = F.col("p_positive") > F.lit(0.5)
+    return p.select("topic", *MATCH_KEY,
+                    F.when(pos, F.lit("POSITIVE")).otherwise(F.lit("NEGATIVE")).alias("label"),
+                    F.greatest(F.col("p_positive"), F.lit(1.0) - F.col("p_positive")).alias("score"))
+
+
+def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_texts(chat_events(spark, data_dir), chat_scores(spark, data_dir))
+
+
 # -- typing -------------------------------------------------------------------
 
 def drafts_and_messages(spark: SparkSession, data_dir: str) -> DataFrame:
