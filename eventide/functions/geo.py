@@ -3,9 +3,11 @@
 The distance between two points is the length of the shortest path on the
 ellipsoid surface, solved with Vincenty's inverse formula (1975), vectorised
 with NumPy over Arrow batches.  The iteration stops per pair when the
-longitude on the auxiliary sphere moves by less than 1e-12 rad; nearly
-antipodal pairs, for which it may not converge, keep the value of the last
-of 200 iterations.
+longitude on the auxiliary sphere moves by less than 1e-12 rad.  Known
+limit: for nearly antipodal pairs (less than about half a degree from
+antipodal) the iteration does not converge and the value of the last of
+200 iterations is returned, which can be off by up to 0.5%; legs of real
+tracks are never near antipodal.
 """
 
 from __future__ import annotations
