@@ -120,7 +120,7 @@ def _lsh_buckets(planes: np.ndarray, tables: int, bits: int):
     return fn
 
 
-def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 24, bits: int = 8,
+def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits: int = 6,
                            seed: int = 17, block_rows: int = 2048) -> DataFrame:
     """Approximate ``k`` nearest neighbours by random-hyperplane LSH.
 

@@ -134,3 +134,19 @@ def webhook_sender(post: Callable[[str, dict], int], url: str, text_col: str = "
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a CSV export with a header row; nulls become empty fields."""
     df.write.mode("overwrite").option("header", "true").option("nullValue", "").csv(path)
+
+
+def write_points(points: DataFrame, path: str, rejected_path: str) -> None:
+    """Store measurement points partitioned by measurement and UTC date.
+
+    A point that cannot be stored (no time, or no field at all) is not
+    dropped silently: it goes to ``rejected_path`` with a reason, and the
+    rest of the write goes on.
+    """
+    ok = F.col("time").isNotNull() & (F.size("fields") > 0)
+    reason = F.when(F.col("time").isNull(), F.lit("no_time")).otherwise(F.lit("no_fields"))
+    points.persist()
+    (points.where(ok).withColumn("date", F.to_date("time"))
+     .write.mode("append").partitionBy("measurement", "date").parquet(path))
+    points.where(~ok).withColumn("reason", reason).write.mode("append").parquet(rejected_path)
+    points.unpersist()
