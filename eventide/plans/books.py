@@ -45,6 +45,16 @@ def collection(docs: DataFrame, dim: int = DIM) -> DataFrame:
     return latest.select(content_id(CONTENT).alias("id"), *CONTENT, "vector", l2_norm(F.col("vector")).alias("norm"))
 
 
+def collection_entries(docs: DataFrame, dim: int = DIM) -> DataFrame:
+    """Collection entries with the whole source row as payload: one per content id, latest valid row."""
+    from eventide.operators.records import latest_per_key
+
+    valid = docs.where(F.coalesce(valid_vector(F.col("embeddings"), dim), F.lit(False)))
+    keyed = valid.withColumn("id", content_id(CONTENT))
+    latest = latest_per_key(keyed, ["id"], ["Timestamp", "doc_uuid"])
+    return latest.withColumn("vector", F.col("embeddings")).withColumn("norm", l2_norm(F.col("vector")))
+
+
 def vector_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection(book_docs(spark, data_dir))
 

@@ -240,3 +240,16 @@ SELECT received_at, machineId, event_time,
             ELSE floor(epoch_us(event_time - TIMESTAMP '{POLL_ORIGIN}') / 30000000)::BIGINT + 1 END AS poll_no
 FROM t WHERE event_time IS NOT NULL
 """
+
+
+def flatten_readings(nested: DataFrame) -> DataFrame:
+    """Nested readings (a metadata struct and a list of one-entry field maps) as flat rows.
+
+    ``data`` is folded into one map with ``map_concat`` (later entries win),
+    and each metadata member becomes a tag column.
+    """
+    merged = F.aggregate(F.col("data"), F.create_map().cast("map<string,double>"),
+                         lambda acc, m: F.map_concat(acc, m))
+    meta = nested.schema["metadata"].dataType.fieldNames()
+    return nested.select(*[F.col(f"metadata.{m}").alias(m) for m in meta],
+                         *[F.try_element_at(merged, F.lit(f)).alias(f) for f in FIELDS])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.times import floor_timestamp, parse_event_time
-from eventide.plans import gauges, ticks
+from eventide.plans import books, gauges, ticks, topics
 from eventide.streaming import sinks, stateful
 
 GAUGE_SCHEMA = "stream_id string, seq bigint, ts timestamp, parameter string, value double"
@@ -27,6 +27,8 @@ TRACK_SCHEMA = "id bigint, latitude double, longitude double, track_id int, time
 MACHINE_SCHEMA = ("received_at timestamp, time_recorded string, machineId string, barcode string, "
                   "provider string, temperature double, load double, power double, vibration double")
 TICK_LINE_SCHEMA = "line_no bigint, line string"
+BOOK_SCHEMA = ("Timestamp bigint, load_no int, doc_id bigint, doc_uuid string, doc_name string, doc_descr string, "
+               "doc_author string, doc_year int, embeddings array<float>")
 
 
 def file_topic(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -168,3 +170,53 @@ def tick_load_stream(spark: SparkSession, source: str, table_path: str, quaranti
 def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     """All committed batches of an append-by-batch table."""
     return spark.read.parquet(table_path)
+
+
+# -- vector collection ingest -------------------------------------------------
+
+def vector_ingest_stream(spark: SparkSession, source: str, collection_path: str, added_path: str,
+                         quarantine_path: str, checkpoint: str, dim: int = books.DIM,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Continuously ingest embedded documents into the content-keyed collection.
+
+    Rows with a missing, wrong-length or all-zero vector are quarantined.
+    Each micro-batch writes a new collection version (latest row per content
+    id wins, the whole row kept as payload) and records the documents it
+    added; restarting on the checkpoint never reprocesses committed input.
+    """
+    docs = file_topic(spark, source, BOOK_SCHEMA, max_files_per_trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        sinks.append_batch(books.quarantine_vectors(batch, dim), quarantine_path, batch_id)
+        entries = books.collection_entries(batch, dim)
+        added = sinks.merge_snapshot(entries, collection_path, ["id"], ["Timestamp", "doc_uuid"], batch_id)
+        sinks.append_batch(added.select("id", *books.CONTENT), added_path, batch_id)
+        batch.unpersist()
+
+    return _start(docs, sink, checkpoint)
+
+
+def collection_table(spark: SparkSession, collection_path: str) -> DataFrame:
+    return sinks.read_latest(spark, collection_path)
+
+
+# -- log shipping -------------------------------------------------------------
+
+def ship_log_lines(lines: DataFrame, topic_path: str, batch_id: int = 0, compression: str = "gzip") -> None:
+    """Publish log lines keyed by their position from 0, the value a JSON string of the line.
+
+    The topic files are compressed (gzip by default); readers decompress
+    transparently and see the same values.
+    """
+    records = lines.select(F.encode(F.col("line_no").cast("string"), "UTF-8").alias("key"),
+                           F.encode(F.to_json(F.array(F.col("line")))
+                                    .substr(F.lit(2), F.length(F.to_json(F.array(F.col("line")))) - 2),
+                                    "UTF-8").alias("value"))
+    sinks.append_batch(records, topic_path, batch_id, compression=compression)
+
+
+def read_shipped_hosts(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The reading side: key as text and the host of each shipped log line."""
+    recs = spark.read.parquet(topic_path)
+    return recs.select(F.decode("key", "UTF-8").alias("key"), topics.log_host(F.col("value")).alias("host"))

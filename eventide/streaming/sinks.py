@@ -80,11 +80,60 @@ def upsert_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], ver
     return version
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Append one micro-batch as partition ``batch_id``; writing the same batch again replaces it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(table_path))
+def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], order: Sequence[str],
+                   version: int) -> DataFrame:
+    """Write version ``version``: per key, the row with the greatest ``order`` among stored and new rows.
+
+    Returns the rows of ``updates`` whose key was not stored before (what
+    this version adds).  Re-running the same version gives the same table.
+    """
+    from eventide.operators.records import latest_per_key
+
+    spark = updates.sparkSession
+    base_versions = [v for v in committed_versions(spark, table_path) if v < version]
+    if base_versions:
+        stored = spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{base_versions[-1]}")
+        added = updates.join(stored.select(*key), list(key), "left_anti")
+        merged = latest_per_key(stored.unionByName(updates.select(*stored.columns)), key, order)
+    else:
+        added, merged = updates, latest_per_key(updates, key, order)
+    merged.write.mode("overwrite").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
+    return added
+
+
+def append_batch(df: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet",
+                 compression: str | None = None) -> None:
+    """Append one micro-batch as partition ``batch_id``; writing the same batch again replaces it.
+
+    ``compression`` (for example ``"gzip"``) compresses the written files;
+    readers decompress transparently and see the same records.
+    """
+    w = (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+    if compression:
+        w = w.option("compression", compression)
+    w.partitionBy("batch_id").format(fmt).save(table_path)
+
+
+def upsert_vectors(updates: DataFrame, collection_path: str, version: int, dim: int) -> int:
+    """Upsert collection entries by ``id`` as a new version; wrong-dimension vectors are refused.
+
+    The collection is a keyed table of ``id``, content, ``vector`` and
+    ``norm``; cosine search divides by the stored norm.  Re-sending the same
+    documents rewrites the same ids, so the collection never duplicates.
+    """
+    bad = updates.where(F.size("vector") != F.lit(dim)).limit(1).count()
+    if bad:
+        raise ValueError(f"collection dimension is {dim}")
+    return upsert_snapshot(updates, collection_path, ["id"], version)
+
+
+def preview(df: DataFrame, rows: int = 20):
+    """Show a stream's rows on the console (or a batch's first rows)."""
+    if df.isStreaming:
+        return df.writeStream.format("console").option("numRows", rows).start()
+    df.show(rows, truncate=False)
+    return None
 
 
 def topic_frame(df: DataFrame, key: str, value_cols: Sequence[str] | None = None,
