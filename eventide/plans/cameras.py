@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.times import NS_PER_DAY
+from eventide.functions.times import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE
 from eventide.operators.ordered import previous_row, running, time_chunk
 from eventide.operators.trailing import trailing_max
 from eventide.sources.tables import read_table
@@ -63,24 +63,25 @@ def camera_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_water(camera_counts(spark, data_dir))
 
 
-def fleet_totals(df: DataFrame, block_ns: int = NS_PER_DAY) -> DataFrame:
+def fleet_totals(df: DataFrame, camera_chunk_ns: int = NS_PER_HOUR, time_chunk_ns: int = NS_PER_MINUTE) -> DataFrame:
     """After each distinct timestamp, the sum over cameras of each class's high water.
 
-    Per camera, the high water is a running maximum; its increments are
-    summed per timestamp and prefix-summed over time.  Both scans are
-    chunked by day, so neither a hot camera nor the global time order lands
-    in one task.
+    Per camera, the high water is a running maximum (chunked by hour); its
+    increments are summed per timestamp and prefix-summed over all cameras'
+    time in minute chunks, so neither a hot camera nor the global time order
+    lands in one task.
     """
     classes = list(FLEET_CLASSES)
     per_ts = (df.dropDuplicates().groupBy("key", "timestamp")
               .agg(*[F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in classes]))
-    chunk = time_chunk("timestamp", block_ns)
+    chunk = time_chunk("timestamp", camera_chunk_ns)
     hw = running(per_ts, ["key"], ["timestamp"], chunk, {f"_hw_{c}": ("max", c) for c in classes})
     hw = running(hw, ["key"], ["timestamp"], chunk, {f"_pv_{c}": ("max", c) for c in classes}, inclusive=False)
     inc = hw.select("timestamp", *[(_floor0(F.col(f"_hw_{c}")) - _floor0(F.col(f"_pv_{c}"))).alias(c)
                                    for c in classes])
     per_time = inc.groupBy("timestamp").agg(*[F.sum(c).alias(c) for c in classes])
-    total = running(per_time.withColumn("_all", F.lit(0)), ["_all"], ["timestamp"], chunk,
+    total = running(per_time.withColumn("_all", F.lit(0)), ["_all"], ["timestamp"],
+                    time_chunk("timestamp", time_chunk_ns),
                     {f"_t_{c}": ("sum", c) for c in classes})
     cols = {c: F.col(f"_t_{c}") for c in classes}
     combined = cols["bus"] + cols["car"] + cols["truck"] + cols["motorcycle"]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.times import floor_timestamp, parse_event_time
-from eventide.plans import books, gauges, ticks, topics
+from eventide.functions.text import censor_words
+from eventide.plans import books, chat, gauges, ticks, topics
 from eventide.streaming import sinks, stateful
 
 GAUGE_SCHEMA = "stream_id string, seq bigint, ts timestamp, parameter string, value double"
@@ -27,6 +28,9 @@ TRACK_SCHEMA = "id bigint, latitude double, longitude double, track_id int, time
 MACHINE_SCHEMA = ("received_at timestamp, time_recorded string, machineId string, barcode string, "
                   "provider string, temperature double, load double, power double, vibration double")
 TICK_LINE_SCHEMA = "line_no bigint, line string"
+CHAT_SCHEMA = ("topic string, timestamp bigint, room string, role string, name string, profilePic string, "
+               "profilePicColor string, draft_id string, message string")
+SCORED_SCHEMA = "room string, timestamp bigint, name string, label string, score double"
 BOOK_SCHEMA = ("Timestamp bigint, load_no int, doc_id bigint, doc_uuid string, doc_name string, doc_descr string, "
                "doc_author string, doc_year int, embeddings array<float>")
 
@@ -144,7 +148,8 @@ def downsample_stream_job(spark: SparkSession, source: str, output_path: str, ch
 # -- game tick load -----------------------------------------------------------
 
 def tick_load_stream(spark: SparkSession, source: str, table_path: str, quarantine_path: str, audit_path: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     checkpoint: str, max_files_per_trigger: int | None = None,
+                     retry_delay_seconds: float = 60.0) -> StreamingQuery:
     """Load JSON lines into the typed tick table, one atomic append per micro-batch.
 
     Each batch is written as its own partition, replaced on replay, so the
@@ -157,10 +162,12 @@ def tick_load_stream(spark: SparkSession, source: str, table_path: str, quaranti
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         typed = ticks.typed_ticks(batch, keep_given_time=True)
-        sinks.append_batch(typed.drop("given_ts"), table_path, batch_id)
+        sinks.with_retries(lambda: sinks.append_batch(typed.drop("given_ts"), table_path, batch_id),
+                           delay_seconds=retry_delay_seconds)
         sinks.append_batch(ticks.quarantine(batch), quarantine_path, batch_id)
+        processed = batch.count()
         audit = typed.agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
-                          F.max("timestamp").alias("last_ts"))
+                          F.max("timestamp").alias("last_ts")).withColumn("messages", F.lit(processed))
         sinks.append_batch(audit, audit_path, batch_id)
         batch.unpersist()
 
@@ -220,3 +227,35 @@ def read_shipped_hosts(spark: SparkSession, topic_path: str) -> DataFrame:
     """The reading side: key as text and the host of each shipped log line."""
     recs = spark.read.parquet(topic_path)
     return recs.select(F.decode("key", "UTF-8").alias("key"), topics.log_host(F.col("value")).alias("host"))
+
+
+# -- chat moderation and running sentiment --------------------------------------
+
+def moderation_stream(spark: SparkSession, source: str, words: list[str], sanitized_path: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Censor every message and publish it to the sanitized topic, one record per input message.
+
+    The query is stateless and ends when its input ends (``availableNow``),
+    which closes the sanitized output with it.
+    """
+    ev = file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger)
+    clean = ev.where(F.col("topic") == F.lit("messages")).withColumn(
+        "message", censor_words(F.col("message"), words))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        out = batch.withColumn("topic", F.lit("messages-sanitized"))
+        sinks.append_batch(out, sanitized_path, batch_id)
+
+    return _start(clean, sink, checkpoint)
+
+
+def running_sentiment_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Scored messages with signed sentiment and the room's running mean, state kept per room."""
+    scored = chat.with_signed(file_topic(spark, source, SCORED_SCHEMA, max_files_per_trigger))
+    out = stateful.running_mean_stream(scored)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, output_path, batch_id)
+
+    return _start(out, sink, checkpoint)

@@ -80,6 +80,24 @@ def upsert_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], ver
     return version
 
 
+def with_retries(write: Callable[[], None], attempts: int = 3, delay_seconds: float = 60.0) -> None:
+    """Run a batch write, retrying after ``delay_seconds`` when it fails.
+
+    The writes here commit per job (files become visible only on success),
+    so a failed attempt leaves nothing behind and retrying is safe.
+    """
+    import time
+
+    for attempt in range(attempts):
+        try:
+            write()
+            return
+        except Exception:
+            if attempt == attempts - 1:
+                raise
+            time.sleep(delay_seconds)
+
+
 def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], order: Sequence[str],
                    version: int) -> DataFrame:
     """Write version ``version``: per key, the row with the greatest ``order`` among stored and new rows.

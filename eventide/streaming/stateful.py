@@ -143,3 +143,34 @@ def downsample_stream(readings: DataFrame) -> DataFrame:
     return (readings.select("machineId", "received_at", "window_end", "value").groupBy("machineId")
             .applyInPandasWithState(_downsample, DOWNSAMPLE_OUT, DOWNSAMPLE_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+MEAN_OUT = "room string, timestamp long, name string, label string, score double, sentiment double, " \
+           "average_sentiment double"
+MEAN_STATE = "last_ts long, last_name string, total double, n long"
+
+
+def _running_mean(key, pdfs, state: GroupState):
+    rows = _gather(pdfs, ["timestamp", "name"])
+    last_ts, last_name, total, n = state.get if state.exists else (None, None, 0.0, 0)
+    out = []
+    for ts, name, label, score, s in zip(rows.get("timestamp", []), rows.get("name", []), rows.get("label", []),
+                                         rows.get("score", []), rows.get("sentiment", [])):
+        if last_ts is not None and (ts, name) <= (last_ts, last_name):
+            continue
+        last_ts, last_name = int(ts), name
+        if s is None or (isinstance(s, float) and np.isnan(s)):
+            continue
+        total, n = total + float(s), n + 1
+        out.append((key[0], ts, name, label, score, s, total / n))
+    if last_ts is not None:
+        state.update((last_ts, last_name, float(total), int(n)))
+    if out:
+        yield pd.DataFrame(out, columns=["room", "timestamp", "name", "label", "score", "sentiment",
+                                         "average_sentiment"])
+
+
+def running_mean_stream(scored: DataFrame) -> DataFrame:
+    """Per room, in (timestamp, name) order, the mean of all signed scores so far, this one included."""
+    return (scored.select("room", "timestamp", "name", "label", "score", "sentiment").groupBy("room")
+            .applyInPandasWithState(_running_mean, MEAN_OUT, MEAN_STATE, "append", GroupStateTimeout.NoTimeout))

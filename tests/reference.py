@@ -105,3 +105,18 @@ def assert_same(df, con, sql: str, digits: int = 9) -> None:
         only_d = list((d_rows - s_rows).items())[:5]
         raise AssertionError(
             f"{sum(s_rows.values())} vs {sum(d_rows.values())} rows; only in Spark: {only_s}; only in SQL: {only_d}")
+
+
+def assert_close(got, want, key: list[str], rel: float = 1e-9) -> None:
+    """Row sets equal by ``key``; float columns within a relative tolerance, others exactly."""
+    g = {tuple(r[k] for k in key): r for r in got.collect()}
+    w = {tuple(r[k] for k in key): r for r in want.collect()}
+    assert set(g) == set(w), f"keys differ: {sorted(set(g) ^ set(w))[:5]}"
+    for k, wr in w.items():
+        gr = g[k]
+        for c in want.columns:
+            a, b = gr[c], wr[c]
+            if isinstance(b, float) and a is not None:
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), (k, c, a, b)
+            else:
+                assert a == b, (k, c, a, b)

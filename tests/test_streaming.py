@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.plans import gauges, machines, ticks, tracks
 from eventide.streaming import jobs, sinks
 
-from .reference import spark_rows
+from .reference import assert_close, spark_rows
 
 
 def _split(df, path, order_col, parts):
@@ -141,3 +141,28 @@ def test_webhook_sender_posts_json_text(spark, n):
     sender = sinks.webhook_sender(lambda url, body: posted.append((url, body)) or 200, "http://hook.invalid")
     assert sender(__import__("pandas").DataFrame({"text": ["a"] * n})) == ["200"] * n
     assert posted == [("http://hook.invalid", {"text": "a"})] * n
+
+
+def test_running_sentiment_stream_and_moderation(spark, sf001, tmp_path):
+    from eventide.plans import chat
+    from eventide.sources.files import read_words
+    from eventide.sources.tables import read_table
+
+    h = chat.history(chat.messages_of(chat.chat_events(spark, sf001)), chat.chat_scores(spark, sf001))
+    best = chat.best_score_per_key(chat.chat_scores(spark, sf001))
+    scored = h.where("_scored").select("room", "timestamp", "name").join(best, ["room", "timestamp", "name"])
+    src = str(tmp_path / "scored")
+    _split(scored, src, "timestamp", 3)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _run(jobs.running_sentiment_stream(spark, src, out, ckpt, max_files_per_trigger=1))
+    got = jobs.read_batches(spark, out).select("room", "timestamp", "name", "sentiment", "average_sentiment")
+    # Sums are added in a different order than in the batch plan.
+    assert_close(got, chat.room_running_sentiment(spark, sf001), ["room", "timestamp", "name"])
+
+    ev_src = str(tmp_path / "events")
+    _split(chat.chat_events(spark, sf001), ev_src, "timestamp", 2)
+    words = read_words(read_table(spark, sf001, "word_list"))
+    _run(jobs.moderation_stream(spark, ev_src, words, str(tmp_path / "san"), str(tmp_path / "ckpt2")))
+    san = jobs.read_batches(spark, str(tmp_path / "san")).drop("batch_id").drop("topic")
+    want = chat.chat_moderation_job(spark, sf001).drop("topic")
+    assert spark_rows(san.select(*want.columns))[1] == spark_rows(want)[1]
