@@ -30,6 +30,8 @@ MACHINE_SCHEMA = ("received_at timestamp, time_recorded string, machineId string
 TICK_LINE_SCHEMA = "line_no bigint, line string"
 CHAT_SCHEMA = ("topic string, timestamp bigint, room string, role string, name string, profilePic string, "
                "profilePicColor string, draft_id string, message string")
+CAMERA_SCHEMA = ("key string, timestamp bigint, vehicles double, bus double, car double, truck double, "
+                 "motorcycle double")
 SCORED_SCHEMA = "room string, timestamp bigint, name string, label string, score double"
 BOOK_SCHEMA = ("Timestamp bigint, load_no int, doc_id bigint, doc_uuid string, doc_name string, doc_descr string, "
                "doc_author string, doc_year int, embeddings array<float>")
@@ -259,3 +261,21 @@ def running_sentiment_stream(spark: SparkSession, source: str, output_path: str,
         sinks.append_batch(batch, output_path, batch_id)
 
     return _start(out, sink, checkpoint)
+
+
+# -- vehicle peaks --------------------------------------------------------------
+
+def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str, high_water_path: str,
+                            checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish each camera's trailing 24 h maximum when it changes, keyed by camera, and its high waters."""
+    counts = file_topic(spark, source, CAMERA_SCHEMA, max_files_per_trigger)
+    peaks = stateful.vehicle_peak_stream(counts)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        changes = batch.where(F.col("changed")).select("key", "timestamp", "max_vehicles")
+        sinks.append_batch(changes, changes_path, batch_id)
+        sinks.append_batch(batch.drop("changed", "max_vehicles"), high_water_path, batch_id)
+        batch.unpersist()
+
+    return _start(peaks, sink, checkpoint)

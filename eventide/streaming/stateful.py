@@ -174,3 +174,68 @@ def running_mean_stream(scored: DataFrame) -> DataFrame:
     """Per room, in (timestamp, name) order, the mean of all signed scores so far, this one included."""
     return (scored.select("room", "timestamp", "name", "label", "score", "sentiment").groupBy("room")
             .applyInPandasWithState(_running_mean, MEAN_OUT, MEAN_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+PEAK_OUT = "key string, timestamp long, max_vehicles double, max_bus double, max_car double, " \
+           "max_truck double, max_motorcycle double, changed boolean"
+PEAK_STATE = "last_ts long, queue_ts array<long>, queue_v array<double>, last_emitted double, " \
+             "hw array<double>"
+PEAK_CLASSES = ["bus", "car", "truck", "motorcycle"]
+
+
+def _clean(v):
+    return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
+
+
+def _peaks(span_ns: int):
+    def fn(key, pdfs, state: GroupState):
+        rows = _gather(pdfs, "timestamp")
+        if state.exists:
+            last_ts, q_ts, q_v, emitted, hw = state.get
+            q_ts, q_v, hw = list(q_ts), list(q_v), list(hw)
+        else:
+            last_ts, q_ts, q_v, emitted, hw = None, [], [], 0.0, [0.0] * len(PEAK_CLASSES)
+        if len(rows):
+            if last_ts is not None:
+                rows = rows[rows["timestamp"] > last_ts]
+            cols = ["vehicles", *PEAK_CLASSES]
+            per_ts = rows.groupby("timestamp", sort=True)[cols].max()
+        else:
+            per_ts = pd.DataFrame()
+        out = []
+        for ts, r in per_ts.iterrows():
+            ts = int(ts)
+            v = _clean(r["vehicles"])
+            if v is not None:
+                while q_v and q_v[-1] <= v:
+                    q_ts.pop()
+                    q_v.pop()
+                q_ts.append(ts)
+                q_v.append(v)
+            while q_ts and q_ts[0] < ts - span_ns:
+                q_ts.pop(0)
+                q_v.pop(0)
+            current = max(0.0, q_v[0]) if q_v else 0.0
+            for i, c in enumerate(PEAK_CLASSES):
+                x = _clean(r[c])
+                if x is not None and x > hw[i]:
+                    hw[i] = x
+            out.append((key[0], ts, current, *hw, current != emitted))
+            emitted = current
+            last_ts = ts
+        if last_ts is not None:
+            state.update((last_ts, q_ts, q_v, float(emitted), hw))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "timestamp", "max_vehicles",
+                                             *[f"max_{c}" for c in PEAK_CLASSES], "changed"])
+    return fn
+
+
+def vehicle_peak_stream(counts: DataFrame, span_ns: int = 86_400_000_000_000) -> DataFrame:
+    """Per camera and new timestamp: trailing maximum of vehicles, class high waters and a change flag.
+
+    The trailing window is a monotonic queue of (time, value) in state, so
+    each row costs O(1) amortised; the high waters never fall.
+    """
+    return (counts.select("key", "timestamp", "vehicles", *PEAK_CLASSES).groupBy("key")
+            .applyInPandasWithState(_peaks(span_ns), PEAK_OUT, PEAK_STATE, "append", GroupStateTimeout.NoTimeout))

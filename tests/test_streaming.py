@@ -166,3 +166,18 @@ def test_running_sentiment_stream_and_moderation(spark, sf001, tmp_path):
     san = jobs.read_batches(spark, str(tmp_path / "san")).drop("batch_id").drop("topic")
     want = chat.chat_moderation_job(spark, sf001).drop("topic")
     assert spark_rows(san.select(*want.columns))[1] == spark_rows(want)[1]
+
+
+def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
+    from eventide.plans import cameras
+
+    src = str(tmp_path / "cams")
+    _split(cameras.camera_counts(spark, sf001), src, "timestamp", 3)
+    changes, hw, ckpt = str(tmp_path / "changes"), str(tmp_path / "hw"), str(tmp_path / "ckpt")
+    _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1))
+    got = jobs.read_batches(spark, changes).drop("batch_id")
+    assert spark_rows(got)[1] == spark_rows(cameras.vehicle_peak_job(spark, sf001))[1]
+    last = jobs.read_batches(spark, hw).groupBy("key").agg(
+        *[F.max(f"max_{c}").alias(f"max_{c}") for c in ["bus", "car", "truck", "motorcycle"]])
+    want = cameras.camera_high_water(spark, sf001).drop("max_vehicles")
+    assert spark_rows(last)[1] == spark_rows(want)[1]
