@@ -58,6 +58,28 @@ def chat_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return censor_messages(msgs, words).select(*EVENT_COLUMNS)
 
 
+def moderation_stats(events: DataFrame, words: list[str]) -> DataFrame:
+    """Per room and UTC day: messages, messages with a masked word, and masked words.
+
+    A masked word is a run of asterisks that censoring added (runs already
+    in the text are not counted).
+    """
+    msgs = messages_of(events, ["messages"])
+    censored = censor_words(F.col("message"), words)
+    runs = F.regexp_count(F.coalesce(censored, F.lit("")), F.lit(r"\*+")) - \
+        F.regexp_count(F.coalesce(F.col("message"), F.lit("")), F.lit(r"\*+"))
+    t = msgs.select("room", F.to_date(ns_to_timestamp(F.col("timestamp"))).alias("day"),
+                    (censored != F.col("message")).alias("_hit"), runs.alias("_runs"))
+    return t.groupBy("room", "day").agg(F.count(F.lit(1)).alias("messages"),
+                                        F.count_if(F.col("_hit")).alias("censored_messages"),
+                                        F.sum("_runs").cast("long").alias("masked_words"))
+
+
+def chat_room_moderation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    words = read_words(read_table(spark, data_dir, "word_list"))
+    return moderation_stats(chat_events(spark, data_dir), words)
+
+
 # -- sentiment ----------------------------------------------------------------
 
 def with_signed(scores: DataFrame) -> DataFrame:

@@ -253,3 +253,23 @@ def flatten_readings(nested: DataFrame) -> DataFrame:
     meta = nested.schema["metadata"].dataType.fieldNames()
     return nested.select(*[F.col(f"metadata.{m}").alias(m) for m in meta],
                          *[F.try_element_at(merged, F.lit(f)).alias(f) for f in FIELDS])
+
+
+def downsample_all_fields(df: DataFrame) -> DataFrame:
+    """One-minute means of every measured field per machine, each field with its own late rule.
+
+    A reading counts for a field when that field has a value; lateness is
+    judged per field exactly as in ``downsample``.  Fields are combined on
+    ``(machineId, window_end)`` with outer joins, so a window appears when
+    any field has a kept reading there.
+    """
+    out = None
+    for f in FIELDS:
+        d = downsample(df, f).select("machineId", "window_end", F.col("value").alias(f"mean_{f}"),
+                                     F.col("readings").alias(f"{f}_readings"))
+        out = d if out is None else out.join(d, ["machineId", "window_end"], "full")
+    return out
+
+
+def machine_downsample_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return downsample_all_fields(machine_readings(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import jsonx
 from eventide.functions.text import feed_post_text
+from eventide.operators.ordered import next_row, time_chunk
 from eventide.sources.tables import read_table
 
 ACCESS_LOGS = "access-logs"
@@ -86,6 +87,24 @@ def topic_processed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("offset").alias("max_offset")))
 
 
+def offset_gaps(records: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
+    """Missing offset ranges per topic and partition between the smallest and greatest offset seen.
+
+    Each record's next offset comes from a chunked ``lead``; a gap is where
+    it is more than one ahead.  ``missing`` is the gap's length.
+    """
+    offs = records.select("topic", "partition", "offset").distinct()
+    nxt = next_row(offs, ["topic", "partition"], ["offset"], time_chunk("offset", chunk_width), ["offset"], out="_n")
+    gaps = nxt.where(F.col("_n.offset") > F.col("offset") + 1)
+    return gaps.select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
+                       (F.col("_n.offset") - 1).alias("gap_end"),
+                       (F.col("_n.offset") - F.col("offset") - 1).alias("missing"))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offset_gaps(topic_records(spark, data_dir))
+
+
 def read_until(records: DataFrame, limit: F.Column) -> DataFrame:
     """Per partition, records up to ``limit`` plus the first record past it."""
     first_past = (records.where(F.col("offset") > limit).groupBy("partition")
@@ -146,6 +165,13 @@ SELECT topic, partition, count(*) AS records, min("offset") AS min_offset, max("
 FROM topic_records GROUP BY topic, partition
 """
 
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM o)
+SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
 READ_UNTIL_SQL = """
 WITH f AS (SELECT * FROM topic_records WHERE topic = 'feed-matches'),
 lim AS (SELECT min("offset") + 49 AS lim FROM f),

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from eventide.plans import books, chat, emails, gauges, machines, retail, ticks, topics, tracks
 from eventide.streaming import sinks
 
+from .reference import assert_close
+
 DIRS = ["sf0.01", "odd"]
 
 
@@ -282,3 +284,38 @@ def test_catalog_csv_round_trip(spark, sf001, tmp_path):
     sinks.write_csv_export(rows, str(tmp_path / "csv"))
     back = spark.read.option("header", "true").schema(rows.schema).csv(str(tmp_path / "csv"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("folder", DIRS)
+def test_all_field_downsample_matches_single_fields(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    both = machines.machine_downsample_all_fields(spark, d)
+    raw = machines.machine_readings(spark, d)
+    for f in machines.FIELDS:
+        got = both.where(F.col(f"mean_{f}").isNotNull()).select(
+            "machineId", "window_end", F.col(f"mean_{f}").alias("value"), F.col(f"{f}_readings").alias("readings"))
+        # Means are summed in whatever order the tasks meet the rows.
+        assert_close(got, machines.downsample(raw, f), ["machineId", "window_end"])
+
+
+@pytest.mark.parametrize("folder", DIRS)
+def test_room_moderation_stats(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    words = _words(_pd(data_root, folder, "word_list"))
+    ev = _pd(data_root, folder, "chat_events")
+    msgs = ev[ev.topic == "messages"]
+    want = {}
+    for r in msgs.itertuples():
+        text = r.message
+        runs = 0
+        if text is not None:
+            before = len(re.findall(r"\*+", text))
+            for w in words:
+                text = re.sub(rf"(?<![\w]){re.escape(w)}(?![\w])", "*" * len(w), text, flags=re.IGNORECASE)
+            runs = len(re.findall(r"\*+", text)) - before
+        day = pd.Timestamp(r.timestamp // 1000, unit="us").date()
+        m, c, k = want.get((r.room, day), (0, 0, 0))
+        want[(r.room, day)] = (m + 1, c + (text != r.message and r.message is not None), k + runs)
+    got = {(r.room, r.day): (r.messages, r.censored_messages, r.masked_words)
+           for r in chat.chat_room_moderation_stats(spark, d).collect()}
+    assert got == want

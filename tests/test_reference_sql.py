@@ -62,6 +62,7 @@ CASES = {
     "feed_notify_job": (topics.feed_notify_job, topics.FEED_NOTIFY_SQL),
     "topic_processed_counts": (topics.topic_processed_counts, topics.PROCESSED_COUNTS_SQL),
     "topic_read_until": (topics.topic_read_until, topics.READ_UNTIL_SQL),
+    "topic_offset_gaps": (topics.topic_offset_gaps, topics.OFFSET_GAPS_SQL),
     "vector_incremental_ingest": (books.vector_incremental_ingest, books.INCREMENTAL_INGEST_SQL),
     "semantic_search_top10": (books.semantic_search_top10, books.SEARCH_TOP10_SQL),
     "book_neighbors_top10": (books.book_neighbors_top10, books.NEIGHBOURS_TOP10_SQL),
