@@ -64,23 +64,32 @@ def _topk_block_pairs(k: int):
     return fn
 
 
-def group_top_k(docs: DataFrame, group: list[str], k: int, block_rows: int = 2048) -> DataFrame:
-    """Per group, each document's ``k`` most cosine-similar other documents of the group.
-
-    ``docs`` has ``id``, ``vector`` and ``norm`` plus the group columns.
-    Returns ``(q_id, n_id, score)`` with ties at the ``k``-th score kept.
+def group_top_k(docs: DataFrame, group: list[str], k: int, block_rows: int = 2048,
+                queries: DataFrame | None = None) -> DataFrame:
+    """Per group, each query document's ``k`` most cosine-similar other documents of the group.
+
+    ``docs`` (the candidates) and ``queries`` (default: the same documents)
+    have ``id``, ``vector`` and ``norm`` plus the group columns.  Each side
+    of a group is cut into sub-blocks of at most ``block_rows`` rows, and
+    every (query block, candidate block) pair is one task.  Returns
+    ``(q_id, n_id, score)`` with ties at the ``k``-th score kept.
     """
-    sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    d = docs.join(sizes, group, "inner")
-    d = d.withColumn("_nsub", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("int"))
-    d = d.withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_nsub")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("_nsub") - 1)
-    q = d.select(*group, "id", "vector", "norm", F.col("_sub").alias("_qs"),
-                 F.explode(others).alias("_cs"), F.lit(0).alias("_side"))
-    c = d.select(*group, "id", "vector", "norm", F.explode(others).alias("_qs"),
-                 F.col("_sub").alias("_cs"), F.lit(1).alias("_side"))
-    pairs = q.unionByName(c)
-    return (pairs.groupBy(*group, "_qs", "_cs")
+    queries = docs if queries is None else queries
+    c_sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_c_size"))
+    q_sizes = queries.groupBy(*group).agg(F.count(F.lit(1)).alias("_q_size"))
+    sizes = c_sizes.join(q_sizes, group, "inner")
+
+    def nsub(c: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(c) / F.lit(block_rows))).cast("int")
+
+    sizes = sizes.select(*group, nsub("_c_size").alias("_c_n"), nsub("_q_size").alias("_q_n"))
+    q = queries.join(sizes, group, "inner")
+    c = docs.join(sizes, group, "inner")
+    q = q.select(*group, "id", "vector", "norm", F.pmod(F.xxhash64("id"), F.col("_q_n")).cast("int").alias("_qs"),
+                 F.explode(F.sequence(F.lit(0), F.col("_c_n") - 1)).alias("_cs"), F.lit(0).alias("_side"))
+    c = c.select(*group, "id", "vector", "norm", F.explode(F.sequence(F.lit(0), F.col("_q_n") - 1)).alias("_qs"),
+                 F.pmod(F.xxhash64("id"), F.col("_c_n")).cast("int").alias("_cs"), F.lit(1).alias("_side"))
+    return (q.unionByName(c).groupBy(*group, "_qs", "_cs")
             .applyInPandas(_topk_block_pairs(k), "q_id string, n_id string, score double"))
 
 
@@ -139,4 +148,14 @@ def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits:
     signed = docs.mapInPandas(_lsh_buckets(planes, tables, bits), schema)
     exploded = signed.select("id", "vector", "norm",
                              F.posexplode("_buckets").alias("_table", "_bucket"))
-    return rank_neighbours(group_top_k(exploded, ["_table", "_bucket"], k, block_rows), coll, k)
+    cands = group_top_k(exploded, ["_table", "_bucket"], k, block_rows)
+    # Documents that met fewer than k distinct others in their buckets are
+    # searched exactly against the whole collection, so nobody gets fewer
+    # than k neighbours unless the collection is smaller.
+    want = F.least(F.lit(k), coll.select((F.count(F.lit(1)) - 1).alias("n")).scalar())
+    met = cands.groupBy("q_id").agg(F.count_distinct("n_id").alias("_met"))
+    short = (docs.join(met, docs["id"] == met["q_id"], "left")
+             .where(F.coalesce(F.col("_met"), F.lit(0)) < want).select("id", "vector", "norm"))
+    g = F.lit(0).alias("_g")
+    exact = group_top_k(docs.select("*", g), ["_g"], k, block_rows, queries=short.select("*", g))
+    return rank_neighbours(cands.unionByName(exact), coll, k)

@@ -166,3 +166,18 @@ def test_geodesic_reference_values():
     hav = 2 * 6371008.8 * math.asin(math.sqrt(math.sin((la2 - la1) / 2) ** 2
                                               + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2))
     assert abs(ab - hav) / hav < 0.005
+
+
+def test_ann_fills_lonely_documents_exactly(spark):
+    from eventide.operators.vectors import approximate_neighbours
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    # Invented vectors for the test: a tight cluster plus points far from it.
+    vecs = [rng.normal(size=8) * 0.01 + np.eye(8)[0] for _ in range(30)] + [rng.normal(size=8) for _ in range(6)]
+    rows = [(f"d{i}", [float(x) for x in v], float(np.linalg.norm(v)), f"d{i}", None, None, None)
+            for i, v in enumerate(vecs)]
+    coll = spark.createDataFrame(rows, "id string, vector array<float>, norm double, doc_name string, "
+                                       "doc_descr string, doc_author string, doc_year int")
+    got = approximate_neighbours(coll, k=10, tables=2, bits=6).groupBy("q_name").count().collect()
+    assert len(got) == 36 and all(r["count"] == 10 for r in got)
