@@ -77,6 +77,14 @@ def feed_notifications(records: DataFrame) -> DataFrame:
                         feed_post_text(F.col("title"), F.col("tag_match"), F.col("link")).alias("text"))
 
 
+def feed_outbox(records: DataFrame) -> DataFrame:
+    """Webhook outbox: one ``{"text": ...}`` body per post, idempotent on topic, partition and offset."""
+    n = feed_notifications(records)
+    return n.select(F.concat_ws(":", F.lit(FEED), F.col("partition").cast("string"),
+                                F.col("offset").cast("string")).alias("idem_key"),
+                    "text", F.to_json(F.struct("text")).alias("body"))
+
+
 def feed_notify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_notifications(topic_records(spark, data_dir))
 

@@ -131,8 +131,14 @@ def distance_table(spark: SparkSession, table_path: str) -> DataFrame:
 # -- machine downsampling -----------------------------------------------------
 
 def downsample_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str,
-                          field: str = "temperature", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """One-minute means per machine on event time, each window emitted once when it closes."""
+                          field: str = "temperature", max_files_per_trigger: int | None = None,
+                          points_path: str | None = None, rejected_path: str | None = None) -> StreamingQuery:
+    """One-minute means per machine on event time, each window emitted once when it closes.
+
+    With ``points_path``, each closed window is also stored as a measurement
+    point (``machineId`` as tag, the mean as field, millisecond time);
+    points that cannot be stored go to ``rejected_path``.
+    """
     raw = file_topic(spark, source, MACHINE_SCHEMA, max_files_per_trigger)
     t = raw.withColumn("event_time", parse_event_time(F.col("time_recorded")))
     t = t.where(F.col("event_time").isNotNull() & F.col(field).isNotNull() & ~F.isnan(field))
@@ -142,7 +148,16 @@ def downsample_stream_job(spark: SparkSession, source: str, output_path: str, ch
     windows = stateful.downsample_stream(t)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         sinks.append_batch(batch, output_path, batch_id)
+        if points_path:
+            points = batch.select(
+                F.lit(f"{field}_1m").alias("measurement"),
+                F.create_map(F.lit("machineId"), F.col("machineId")).alias("tags"),
+                F.map_filter(F.create_map(F.lit(field), F.col("value")), lambda k, v: v.isNotNull()).alias("fields"),
+                F.date_trunc("millisecond", "window_end").alias("time"), F.lit(batch_id).alias("batch"))
+            sinks.write_points(points, points_path, rejected_path or points_path + "_rejected")
+        batch.unpersist()
 
     return _start(windows, sink, checkpoint)
 

@@ -82,3 +82,49 @@ def test_log_shipping_round_trip_gzip(spark, tmp_path):
     assert files and all(".gz" in f for f in files)
     got = sorted((r.key, r.host) for r in jobs.read_shipped_hosts(spark, topic).collect())
     assert got == [("0", "198.51.100.7"), ("1", "Example.INVALID"), ("2", None), ("3", None)]
+
+
+def test_latin1_csv_chunks(spark, tmp_path):
+    from eventide.plans import retail
+    from eventide.sources.files import csv_scan
+
+    path = str(tmp_path / "retail.csv")
+    # Invented invoice lines for the test, in Latin-1 with accented letters and a pound sign.
+    text = ("line_no,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,customer_id,Country\n"
+            "0,489434,85048,CRÈME JAR £,2,2026-03-02 07:45:00,1.5,13085,United Kingdom\n"
+            "1,C489435,85048,CRÈME JAR £,-1,2026-03-02 07:46:00,1.5,,United Kingdom\n")
+    with open(path, "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    schema = ("line_no long, Invoice string, StockCode string, Description string, Quantity long, "
+              "InvoiceDate string, Price double, customer_id long, Country string")
+    df = csv_scan(spark, path, schema, encoding="ISO-8859-1")
+    assert [r.Description for r in df.collect()] == ["CRÈME JAR £", "CRÈME JAR £"]
+    assert [tuple(r) for r in retail.chunk_revenue(df).collect()] == [(0, "85048", 1.5)]
+    typed = retail.typed_lines(df).orderBy("line_no").collect()
+    assert [r.cancelled for r in typed] == [False, True] and typed[1].customer_id is None
+
+
+def test_feed_outbox_delivery(spark, sf001):
+    from eventide.plans import topics
+
+    outbox = topics.feed_outbox(topics.topic_records(spark, sf001))
+    def post(url, body):
+        # The sender runs inside the tasks; its answer is the only thing that comes back.
+        return 200 if url == "http://hook.invalid" and set(body) == {"text"} and body["text"] else 400
+
+    sent = sinks.deliver(outbox.select("idem_key", "text"), sinks.webhook_sender(post, "http://hook.invalid"))
+    rows = sent.collect()
+    assert len(rows) == outbox.count() == outbox.select("idem_key").distinct().count()
+    assert all(r.status == "200" for r in rows)
+
+
+def test_downsample_stream_writes_points(spark, sf0001, tmp_path):
+    raw = machines.machine_readings(spark, sf0001)
+    src = str(tmp_path / "readings")
+    raw.coalesce(1).write.parquet(src)
+    out, pts = str(tmp_path / "out"), str(tmp_path / "points")
+    jobs.downsample_stream_job(spark, src, out, str(tmp_path / "ckpt"), points_path=pts).awaitTermination()
+    windows = jobs.read_batches(spark, out)
+    stored = spark.read.parquet(pts)
+    assert stored.count() == windows.count() > 0
+    assert stored.where(F.col("measurement") != "temperature_1m").count() == 0
