@@ -49,3 +49,24 @@ def test_sequence_numbers_dense(spark):
     got = sequence_numbers(df, ["id"], time_chunk("id", 777))
     pairs = sorted((r.id, r.row_no) for r in got.collect())
     assert [p[1] for p in pairs] == list(range(500))
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 500),
+                               st.one_of(st.none(), st.integers(-9, 9))), min_size=1, max_size=60,
+                     unique_by=lambda r: (r[0], r[1])),
+       width=st.integers(1, 200))
+def test_running_and_previous_equal_plain_window_for_any_chunking(spark, rows, width):
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = running(df, ["k"], ["t"], time_chunk("t", width), {"s": ("sum", "v"), "m": ("max", "v")})
+    got = previous_row(got, ["k"], ["t"], time_chunk("t", width), ["t"], out="p")
+    w = Window.partitionBy("k").orderBy("t")
+    wr = w.rowsBetween(Window.unboundedPreceding, 0)
+    exp = df.select("k", "t", F.sum("v").over(wr).alias("s"), F.max("v").over(wr).alias("m"),
+                    F.lag("t").over(w).alias("p"))
+    assert sorted((r.k, r.t, r.s, r.m, r.p.t if r.p else None) for r in got.collect()) == sorted(
+        tuple(r) for r in exp.collect())
