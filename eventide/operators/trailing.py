@@ -2,15 +2,18 @@
 
 A range frame ``[t - span, t]`` makes Spark re-scan the frame whenever its
 lower bound moves, which is quadratic for dense keys.  Instead, time is cut
-into blocks of ``span``.  A row at ``t`` in block ``b`` sees
+into blocks of ``span / parts``.  For a row at ``t`` in block ``b`` the span
+covers
 
-* the prefix maximum of block ``b`` up to ``t`` (a running window), and
-* the suffix maximum of block ``b - 1`` from ``t - span`` on.
+* the prefix of block ``b`` up to ``t`` (a running maximum),
+* the whole blocks ``b - parts + 1 .. b - 1`` (a range frame over the small
+  table of per-block maxima), and
+* the suffix of block ``b - parts`` from ``t - span`` on: suffix maxima of
+  that block are shifted by ``span`` into block ``b`` and looked up as of
+  ``t`` with a running ``last`` over the union in descending time.
 
-The suffix maxima of block ``b - 1`` are shifted by ``span`` into block
-``b`` and looked up as of ``t`` with a running ``last`` over the union in
-descending time.  Every window is partitioned by ``(key, block)``, so a hot
-key is spread over as many tasks as it has blocks.
+Every window over rows is partitioned by ``(key, block)``, so a dense key is
+spread over as many tasks as it has blocks, and each task holds one block.
 """
 
 from __future__ import annotations
@@ -21,22 +24,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing_max(df: DataFrame, key: str, ts: str, values: Sequence[str], span: int,
-                 prefix: str = "max_") -> DataFrame:
+def trailing_max(df: DataFrame, key: str, ts: str, values: Sequence[str], span: int, prefix: str = "max_",
+                 parts: int = 24) -> DataFrame:
     """Per distinct ``(key, ts)``: the greatest non-null value of each column in ``[ts - span, ts]``.
 
     ``ts`` is numeric (for example epoch nanoseconds); both bounds are
     inclusive and rows with equal ``ts`` are included.  Null and NaN values
-    are ignored; a span without values gives null.
+    are ignored; a span without values gives null.  ``span`` must be a
+    multiple of ``parts``.
     """
+    if span % parts:
+        raise ValueError("span must be a multiple of parts")
+    width = span // parts
     clean = [F.when(~F.isnan(v), F.col(v)).alias(v) for v in values]
     base = (df.select(key, ts, *clean).groupBy(key, ts)
             .agg(*[F.max(v).alias(v) for v in values])
-            .withColumn("_blk", F.floor(F.col(ts) / F.lit(span)).cast("long")))
+            .withColumn("_blk", F.floor(F.col(ts) / F.lit(width)).cast("long")))
 
     w_desc = (Window.partitionBy(key, "_blk").orderBy(F.col(ts).desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    suffix = base.select(key, (F.col("_blk") + 1).alias("_blk"), (F.col(ts) + F.lit(span)).alias("_at"),
+    suffix = base.select(key, (F.col("_blk") + parts).alias("_blk"), (F.col(ts) + F.lit(span)).alias("_at"),
                          F.lit(0).alias("_kind"),
                          *[F.max(v).over(w_desc).alias(f"_c_{v}") for v in values],
                          *[F.lit(None).cast("double").alias(v) for v in values])
@@ -48,8 +55,15 @@ def trailing_max(df: DataFrame, key: str, ts: str, values: Sequence[str], span:
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_pre = (Window.partitionBy(key, "_blk").orderBy(F.col("_at").asc(), F.col("_kind").asc())
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = u.select(key, "_at", "_kind",
-                   *[F.greatest(F.max(v).over(w_pre), F.last(f"_c_{v}", ignorenulls=True).over(w_look))
-                     .alias(prefix + v) for v in values])
-    return out.where(F.col("_kind") == 1).select(F.col(key), F.col("_at").alias(ts),
-                                                 *[prefix + v for v in values])
+    partial = u.select(key, "_blk", "_at", "_kind",
+                       *[F.greatest(F.max(v).over(w_pre), F.last(f"_c_{v}", ignorenulls=True).over(w_look))
+                         .alias(f"_p_{v}") for v in values]).where(F.col("_kind") == 1)
+
+    out = partial
+    if parts > 1:
+        w_full = Window.partitionBy(key).orderBy("_blk").rangeBetween(-(parts - 1), -1)
+        blocks = (base.groupBy(key, "_blk").agg(*[F.max(v).alias(v) for v in values])
+                  .select(key, "_blk", *[F.max(v).over(w_full).alias(f"_f_{v}") for v in values]))
+        out = partial.join(blocks, [key, "_blk"], "inner")
+    cols = [F.greatest(F.col(f"_p_{v}"), F.col(f"_f_{v}")) if parts > 1 else F.col(f"_p_{v}") for v in values]
+    return out.select(F.col(key), F.col("_at").alias(ts), *[c.alias(prefix + v) for c, v in zip(cols, values)])

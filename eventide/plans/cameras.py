@@ -46,7 +46,7 @@ def emit_on_change(df: DataFrame, key: str, order: str, value: str, chunk: F.Col
 
 def vehicle_peaks(df: DataFrame, span_ns: int = NS_PER_DAY) -> DataFrame:
     tm = trailing_maxima(df.dropDuplicates(), span_ns).select("key", "timestamp", "max_vehicles")
-    return emit_on_change(tm, "key", "timestamp", "max_vehicles", time_chunk("timestamp", span_ns))
+    return emit_on_change(tm, "key", "timestamp", "max_vehicles", time_chunk("timestamp", NS_PER_HOUR))
 
 
 def vehicle_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,3 +181,22 @@ def test_ann_fills_lonely_documents_exactly(spark):
                                        "doc_descr string, doc_author string, doc_year int")
     got = approximate_neighbours(coll, k=10, tables=2, bits=6).groupBy("q_name").count().collect()
     assert len(got) == 36 and all(r["count"] == 10 for r in got)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 24])
+def test_trailing_max_any_block_split_matches_brute_force(spark, parts):
+    import random
+    from eventide.operators.trailing import trailing_max
+
+    rnd = random.Random(parts)
+    rows, t = [], 0
+    for _ in range(250):
+        t += rnd.choice([1, 5, 60, 600, 3600, 7200, 40_000]) * S
+        rows.append((rnd.choice(["k", "k", "j"]), t, None if rnd.random() < 0.1 else float(rnd.randint(0, 99))))
+    rows += [(k, ts, 5.0) for k, ts, _ in rows[::7]]
+    df = spark.createDataFrame(rows, "key string, timestamp long, vehicles double")
+    got = {(r.key, r.timestamp): r.max_vehicles for r in trailing_max(df, "key", "timestamp", ["vehicles"],
+                                                                        86_400 * S, parts=parts).collect()}
+    for key, ts, _ in rows:
+        vals = [v for k, t2, v in rows if k == key and ts - 86_400 * S <= t2 <= ts and v is not None]
+        assert got[(key, ts)] == (max(vals) if vals else None)
