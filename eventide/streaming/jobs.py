@@ -45,6 +45,27 @@ def file_topic(spark: SparkSession, path: str, schema: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def kafka_topic(spark: SparkSession, servers: str, topic: str, value_schema: str,
+                starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """A Kafka topic as a stream of its JSON values with record metadata.
+
+    ``startingOffsets=earliest`` under a new checkpoint replays everything the
+    topic retains; a restart on the same checkpoint resumes after the last
+    committed offsets.  Needs the Spark Kafka connector on the cluster.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select("topic", "partition", "offset", "timestamp", F.decode("key", "UTF-8").alias("key"),
+                      F.from_json(F.decode("value", "UTF-8"), value_schema).alias("v"), "headers").select(
+        "topic", "partition", "offset", "timestamp", "key", "v.*", "headers")
+
+
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, name: str | None = None,
            output_mode: str = "append") -> StreamingQuery:
     w = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode(output_mode)
@@ -294,3 +315,34 @@ def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str,
         batch.unpersist()
 
     return _start(peaks, sink, checkpoint)
+
+
+# -- release batches ----------------------------------------------------------
+
+def point_batch_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str, size: int = 5,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Release each track's points five at a time, in id order, as soon as five have arrived."""
+    pts = file_topic(spark, source, TRACK_SCHEMA, max_files_per_trigger)
+    out = stateful.count_batch_stream(pts, size)
+    return _start(out, lambda b, i: sinks.append_batch(b, output_path, i), checkpoint)
+
+
+def chat_time_batch_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str,
+                               batch_ms: int = 200, delay: str = "1 second",
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Group each room's messages into epoch-aligned ``batch_ms`` windows, emitted once each closes.
+
+    Event time is the nanosecond ``timestamp`` (truncated to microseconds for
+    the window); the watermark delay bounds how late a message may arrive.
+    """
+    from eventide.functions.times import ns_to_timestamp
+
+    ev = file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger)
+    msgs = ev.where(F.col("topic") == F.lit("messages")).withColumn("_et", ns_to_timestamp(F.col("timestamp")))
+    win = (msgs.withWatermark("_et", delay)
+           .groupBy("room", F.window("_et", f"{batch_ms} milliseconds").alias("w"))
+           .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
+                F.max("timestamp").alias("last_ts")))
+    out = win.select("room", (F.unix_micros(F.col("w.start")) * F.lit(1000)).alias("batch_start"),
+                     "rows", "first_ts", "last_ts")
+    return _start(out, lambda b, i: sinks.append_batch(b, output_path, i), checkpoint)

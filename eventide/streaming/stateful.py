@@ -239,3 +239,36 @@ def vehicle_peak_stream(counts: DataFrame, span_ns: int = 86_400_000_000_000) ->
     """
     return (counts.select("key", "timestamp", "vehicles", *PEAK_CLASSES).groupBy("key")
             .applyInPandasWithState(_peaks(span_ns), PEAK_OUT, PEAK_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+BATCHES_OUT = "track_id int, batch_no long, ids array<long>, points int"
+BATCHES_STATE = "last_id long, released long, pending array<long>"
+
+
+def _count_batches(size: int):
+    def fn(key, pdfs, state: GroupState):
+        rows = _gather(pdfs, "id")
+        last_id, released, pending = state.get if state.exists else (None, 0, [])
+        pending = list(pending)
+        ids = rows["id"].drop_duplicates().tolist() if len(rows) else []
+        if last_id is not None:
+            ids = [i for i in ids if i > last_id]
+        pending += [int(i) for i in ids]
+        out = []
+        while len(pending) >= size:
+            out.append((key[0], int(released), pending[:size], size))
+            pending, released = pending[size:], released + 1
+        if ids:
+            last_id = int(ids[-1])
+        if last_id is not None:
+            state.update((last_id, int(released), pending))
+        if out:
+            yield pd.DataFrame(out, columns=["track_id", "batch_no", "ids", "points"])
+    return fn
+
+
+def count_batch_stream(points: DataFrame, size: int = 5) -> DataFrame:
+    """Release each track's points ``size`` at a time in id order; a short tail waits in state."""
+    return (points.select("track_id", "id").groupBy("track_id")
+            .applyInPandasWithState(_count_batches(size), BATCHES_OUT, BATCHES_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))

@@ -181,3 +181,27 @@ def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
         *[F.max(f"max_{c}").alias(f"max_{c}") for c in ["bus", "car", "truck", "motorcycle"]])
     want = cameras.camera_high_water(spark, sf001).drop("max_vehicles")
     assert spark_rows(last)[1] == spark_rows(want)[1]
+
+
+def test_point_batches_and_chat_time_batches_streams(spark, sf001, tmp_path):
+    from eventide.plans import chat
+
+    src = str(tmp_path / "pts")
+    _split(tracks.track_points(spark, sf001), src, "id", 3)
+    out = str(tmp_path / "batches")
+    _run(jobs.point_batch_stream_job(spark, src, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
+    got = jobs.read_batches(spark, out).drop("batch_id")
+    full = tracks.track_point_batches(spark, sf001).where("points = 5")
+    assert spark_rows(got)[1] == spark_rows(full)[1]
+
+    ev_src = str(tmp_path / "chat")
+    events = chat.chat_events(spark, sf001)
+    _split(events, ev_src, "timestamp", 3)
+    # A made-up message far in the future moves the watermark past every real window.
+    late = spark.createDataFrame([("messages", 4_000_000_000_000_000_000, "zz-sentinel", "r", "n", None, None, None,
+                                   "x")], events.schema)
+    late.write.mode("append").parquet(ev_src)
+    tb = str(tmp_path / "tb")
+    _run(jobs.chat_time_batch_stream_job(spark, ev_src, tb, str(tmp_path / "ckpt2"), max_files_per_trigger=1))
+    got = jobs.read_batches(spark, tb).drop("batch_id").where("room <> 'zz-sentinel'")
+    assert spark_rows(got)[1] == spark_rows(chat.chat_time_batches(spark, sf001))[1]
