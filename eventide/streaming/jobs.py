@@ -55,7 +55,8 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, value_schema: str
     committed offsets.  Needs the Spark Kafka connector on the cluster.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("includeHeaders", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
