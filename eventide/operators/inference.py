@@ -43,3 +43,23 @@ def positive_probability(model: PipelineModel, df: DataFrame, text: Column) -> D
     scored = model.transform(df.withColumn(TEXT, F.coalesce(text, F.lit(""))))
     keep = [c for c in df.columns]
     return scored.select(*keep, vector_to_array(F.col("_prob"))[1].alias("p_positive"))
+
+
+def hashed_embedding(df: DataFrame, text: Column, dim: int = 48, out: str = "embeddings") -> DataFrame:
+    """Embed text as an L2-normalised hashed bag of words of ``dim`` components (``array<float>``).
+
+    A deterministic text model with no fitted state: documents and queries
+    embedded with the same ``dim`` live in the same space, so a query text
+    can be searched against a collection built with it.  Text without words
+    gives the zero vector, which collection ingest rejects.
+    """
+    from pyspark.ml.feature import Normalizer
+
+    tok = RegexTokenizer(inputCol=TEXT, outputCol="_tok", pattern=r"(?U)\w+", gaps=False, toLowercase=True)
+    tf = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=dim)
+    norm = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0)
+    staged = df.withColumn(TEXT, F.coalesce(text, F.lit("")))
+    vec = norm.transform(tf.transform(tok.transform(staged)))
+    arr = vector_to_array(F.col("_unit"), "float32")
+    zero = F.array_repeat(F.lit(0.0).cast("float"), dim)
+    return vec.select(*df.columns, F.when(F.size(F.col("_tok")) > 0, arr).otherwise(zero).alias(out))

@@ -84,6 +84,15 @@ def search(coll: DataFrame, query: list[float], k: int = TOP_K) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *CONTENT, "score")
 
 
+def search_text(coll: DataFrame, query: str, k: int = TOP_K, dim: int = DIM) -> DataFrame:
+    """Search a collection embedded with ``hashed_embedding`` by a query text embedded the same way."""
+    from eventide.operators.inference import hashed_embedding
+
+    spark = coll.sparkSession
+    q = hashed_embedding(spark.createDataFrame([(query,)], "q string"), F.col("q"), dim, "v").first().v
+    return search(coll, [float(x) for x in q], k)
+
+
 def semantic_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(vector_ingest_job(spark, data_dir), [1.0] * DIM)
 

@@ -37,6 +37,16 @@ BOOK_SCHEMA = ("Timestamp bigint, load_no int, doc_id bigint, doc_uuid string, d
                "doc_author string, doc_year int, embeddings array<float>")
 
 
+def with_lineage(df: DataFrame, key: str, parent_topic: str, name: str) -> DataFrame:
+    """Tag output records with their stream name and parent stream (``<topic>/<key>``).
+
+    An output stream keeps its input's key, so a consumer can follow each
+    record back to the stream it came from.
+    """
+    return df.withColumn("stream_name", F.lit(name)).withColumn(
+        "parent_keys", F.array(F.concat(F.lit(parent_topic + "/"), F.col(key).cast("string"))))
+
+
 def file_topic(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of an append-only Parquet folder with a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -282,7 +292,8 @@ def moderation_stream(spark: SparkSession, source: str, words: list[str], saniti
         "message", censor_words(F.col("message"), words))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("topic", F.lit("messages-sanitized"))
+        out = with_lineage(batch.withColumn("topic", F.lit("messages-sanitized")), "room", "messages",
+                           "sanitized messages")
         sinks.append_batch(out, sanitized_path, batch_id)
 
     return _start(clean, sink, checkpoint)

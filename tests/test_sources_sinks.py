@@ -128,3 +128,26 @@ def test_downsample_stream_writes_points(spark, sf0001, tmp_path):
     stored = spark.read.parquet(pts)
     assert stored.count() == windows.count() > 0
     assert stored.where(F.col("measurement") != "temperature_1m").count() == 0
+
+
+def test_hashed_embedding_search_finds_its_own_text(spark, sf001):
+    from eventide.operators.inference import hashed_embedding
+
+    docs = books.book_docs(spark, sf001).where("load_no = 1").drop("embeddings")
+    embedded = hashed_embedding(docs, F.col("doc_descr"), 48)
+    coll = books.collection(embedded)
+    target = coll.orderBy("id").first()
+    top = books.search_text(coll, target.doc_descr, 10).collect()
+    assert top[0].score == pytest.approx(1.0, abs=1e-6)
+    assert target.doc_descr in {r.doc_descr for r in top if r.score > 1 - 1e-6}
+
+
+def test_conform_schema(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    from eventide.operators.records import conform
+
+    schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
+    df = spark.createDataFrame([("7",), ("x",)], "a string")
+    assert [tuple(r) for r in conform(df, schema).collect()] == [(7, None), (None, None)]
+    with pytest.raises(ValueError):
+        conform(spark.createDataFrame([(1, 2)], "a int, z int"), schema)
