@@ -74,17 +74,20 @@ def group_top_k(docs: DataFrame, group: list[str], k: int, block_rows: int = 204
     every (query block, candidate block) pair is one task.  Returns
     ``(q_id, n_id, score)`` with ties at the ``k``-th score kept.
     """
-    queries = docs if queries is None else queries
-    c_sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_c_size"))
-    q_sizes = queries.groupBy(*group).agg(F.count(F.lit(1)).alias("_q_size"))
-    sizes = c_sizes.join(q_sizes, group, "inner")
-
     def nsub(c: str) -> Column:
         return F.greatest(F.lit(1), F.ceil(F.col(c) / F.lit(block_rows))).cast("int")
 
-    sizes = sizes.select(*group, nsub("_c_size").alias("_c_n"), nsub("_q_size").alias("_q_n"))
-    q = queries.join(sizes, group, "inner")
-    c = docs.join(sizes, group, "inner")
+    if queries is None:
+        sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+        sizes = sizes.select(*group, nsub("_size").alias("_c_n"), nsub("_size").alias("_q_n"))
+        q = c = docs.join(sizes, group, "inner")
+    else:
+        c_sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_c_size"))
+        q_sizes = queries.groupBy(*group).agg(F.count(F.lit(1)).alias("_q_size"))
+        sizes = c_sizes.join(q_sizes, group, "inner").select(*group, nsub("_c_size").alias("_c_n"),
+                                                              nsub("_q_size").alias("_q_n"))
+        q = queries.join(sizes, group, "inner")
+        c = docs.join(sizes, group, "inner")
     q = q.select(*group, "id", "vector", "norm", F.pmod(F.xxhash64("id"), F.col("_q_n")).cast("int").alias("_qs"),
                  F.explode(F.sequence(F.lit(0), F.col("_c_n") - 1)).alias("_cs"), F.lit(0).alias("_side"))
     c = c.select(*group, "id", "vector", "norm", F.explode(F.sequence(F.lit(0), F.col("_q_n") - 1)).alias("_qs"),
@@ -149,13 +152,14 @@ def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits:
     exploded = signed.select("id", "vector", "norm",
                              F.posexplode("_buckets").alias("_table", "_bucket"))
     cands = group_top_k(exploded, ["_table", "_bucket"], k, block_rows)
-    # Documents that met fewer than k distinct others in their buckets are
+    # A document with a bucket of more than k members met at least k
+    # others.  The rest (a superset of those that met fewer than k) are
     # searched exactly against the whole collection, so nobody gets fewer
     # than k neighbours unless the collection is smaller.
-    want = F.least(F.lit(k), coll.select((F.count(F.lit(1)) - 1).alias("n")).scalar())
-    met = cands.groupBy("q_id").agg(F.count_distinct("n_id").alias("_met"))
-    short = (docs.join(met, docs["id"] == met["q_id"], "left")
-             .where(F.coalesce(F.col("_met"), F.lit(0)) < want).select("id", "vector", "norm"))
+    biggest = (exploded.groupBy("_table", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .join(exploded.select("id", "_table", "_bucket"), ["_table", "_bucket"])
+               .groupBy("id").agg(F.max("_n").alias("_biggest")))
+    short = docs.join(biggest.where(F.col("_biggest") > F.lit(k)), "id", "left_anti")
     g = F.lit(0).alias("_g")
     exact = group_top_k(docs.select("*", g), ["_g"], k, block_rows, queries=short.select("*", g))
     return rank_neighbours(cands.unionByName(exact), coll, k)
