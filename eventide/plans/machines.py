@@ -255,20 +255,33 @@ def flatten_readings(nested: DataFrame) -> DataFrame:
                          *[F.try_element_at(merged, F.lit(f)).alias(f) for f in FIELDS])
 
 
-def downsample_all_fields(df: DataFrame) -> DataFrame:
+def downsample_all_fields(df: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """One-minute means of every measured field per machine, each field with its own late rule.
 
     A reading counts for a field when that field has a value; lateness is
-    judged per field exactly as in ``downsample``.  Fields are combined on
-    ``(machineId, window_end)`` with outer joins, so a window appears when
+    judged per field exactly as in ``downsample``.  One chunked scan keeps a
+    running maximum of window ends per field (masked to that field's
+    readings), and one aggregation forms all means; a window appears when
     any field has a kept reading there.
     """
-    out = None
+    t = with_event_time(df).where(F.col("event_time").isNotNull())
+    t = t.withColumn("window_end", F.timestamp_micros(
+        F.unix_micros(floor_timestamp(F.col("event_time"), MINUTE_US)) + F.lit(MINUTE_US)))
+    valid = {f: F.col(f).isNotNull() & ~F.isnan(f) for f in FIELDS}
+    t = running(t, ["machineId"], ["received_at"], ts_chunk("received_at", chunk_seconds),
+                {f"_closed_{f}": ("max", F.when(valid[f], F.col("window_end"))) for f in FIELDS},
+                inclusive=False)
+    kept = {f: valid[f] & (F.col(f"_closed_{f}").isNull() | (F.col("window_end") >= F.col(f"_closed_{f}")))
+            for f in FIELDS}
+    aggs = []
     for f in FIELDS:
-        d = downsample(df, f).select("machineId", "window_end", F.col("value").alias(f"mean_{f}"),
-                                     F.col("readings").alias(f"{f}_readings"))
-        out = d if out is None else out.join(d, ["machineId", "window_end"], "full")
-    return out
+        aggs += [F.avg(F.when(kept[f], F.col(f))).alias(f"mean_{f}"), F.count_if(kept[f]).alias(f"{f}_readings")]
+    out = t.groupBy("machineId", "window_end").agg(*aggs)
+    out = out.where(sum((F.col(f"{f}_readings") for f in FIELDS), F.lit(0)) > 0)
+    return out.select("machineId", "window_end",
+                      *[x for f in FIELDS for x in (F.col(f"mean_{f}"),
+                                                    F.when(F.col(f"{f}_readings") > 0, F.col(f"{f}_readings"))
+                                                    .alias(f"{f}_readings"))])
 
 
 def machine_downsample_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
