@@ -20,7 +20,7 @@ TEXT = "_text"
 LABEL = "_label"
 
 
-def text_pipeline(num_features: int = 1 << 18, reg: float = 0.0, max_iter: int = 30) -> Pipeline:
+def text_pipeline(num_features: int = 1 << 18, reg: float = 0.0, max_iter: int = 20) -> Pipeline:
     """Tokenize (Unicode words, lower case), hash unigrams and bigrams, IDF, logistic regression."""
     tok = RegexTokenizer(inputCol=TEXT, outputCol="_tok", pattern=r"(?U)\w+", gaps=False, toLowercase=True)
     bi = NGram(n=2, inputCol="_tok", outputCol="_bi")
