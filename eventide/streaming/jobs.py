@@ -313,9 +313,52 @@ def running_sentiment_stream(spark: SparkSession, source: str, output_path: str,
 
 # -- vehicle peaks --------------------------------------------------------------
 
+FLEET = {"bus": "buses", "car": "cars", "truck": "trucks", "motorcycle": "motorbikes"}
+
+
+def fleet_step(batch: DataFrame, state_path: str, version: int) -> DataFrame:
+    """Fleet totals for one micro-batch of per-camera high waters, continuing from stored state.
+
+    ``state_path`` holds each camera's latest high waters (versioned).  A
+    camera's increments are taken against its previous row, or the stored
+    value, and their per-timestamp sums are prefix-summed over time on top
+    of the stored fleet total.  Batches must arrive in event-time order.
+    """
+    from eventide.operators.ordered import previous_row, running, time_chunk
+
+    spark = batch.sparkSession
+    classes = list(FLEET)
+    hw = batch.select("key", "timestamp", *[F.col(f"max_{c}").alias(c) for c in classes])
+    prior = [v for v in sinks.committed_versions(spark, state_path) if v < version]
+    stored = spark.read.parquet(f"{state_path}/{sinks.VERSION_PREFIX}{prior[-1]}") if prior else \
+        spark.createDataFrame([], "key string, timestamp bigint, " + ", ".join(f"{c} double" for c in classes))
+    p = previous_row(hw, ["key"], ["timestamp"], time_chunk("timestamp", 3_600_000_000_000), classes, out="_p")
+    p = p.join(stored.select("key", *[F.col(c).alias(f"_s_{c}") for c in classes]), "key", "left")
+    inc = p.select("timestamp", *[(F.col(c) - F.coalesce(F.col(f"_p.{c}"), F.col(f"_s_{c}"), F.lit(0.0))).alias(c)
+                                  for c in classes])
+    per_ts = inc.groupBy("timestamp").agg(*[F.sum(c).alias(c) for c in classes]).withColumn("_all", F.lit(0))
+    base = stored.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"_b_{c}") for c in classes]).first()
+    tot = running(per_ts, ["_all"], ["timestamp"], time_chunk("timestamp", 60_000_000_000),
+                  {f"_t_{c}": ("sum", c) for c in classes})
+    cols = {c: F.col(f"_t_{c}") + F.lit(float(base[f"_b_{c}"])) for c in classes}
+    out = tot.select("timestamp", (cols["bus"] + cols["car"] + cols["truck"] + cols["motorcycle"])
+                     .alias("combined_max_vehicles_for_all_cameras"),
+                     *[cols[c].alias(f"combined_max_{FLEET[c]}_for_all_cameras") for c in classes])
+    latest = hw.groupBy("key").agg(F.max_by(F.struct("timestamp", *classes), "timestamp").alias("_l")).select(
+        "key", "_l.*")
+    sinks.upsert_snapshot(latest, state_path, ["key"], version)
+    return out
+
+
 def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str, high_water_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Publish each camera's trailing 24 h maximum when it changes, keyed by camera, and its high waters."""
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            aggregated_path: str | None = None, fleet_state_path: str | None = None
+                            ) -> StreamingQuery:
+    """Publish each camera's trailing 24 h maximum when it changes, keyed by camera, and its high waters.
+
+    With ``aggregated_path``, the totals over all cameras after each input
+    timestamp are published there too (the ``aggregated_data`` stream).
+    """
     counts = file_topic(spark, source, CAMERA_SCHEMA, max_files_per_trigger)
     peaks = stateful.vehicle_peak_stream(counts)
 
@@ -324,6 +367,9 @@ def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str,
         changes = batch.where(F.col("changed")).select("key", "timestamp", "max_vehicles")
         sinks.append_batch(changes, changes_path, batch_id)
         sinks.append_batch(batch.drop("changed", "max_vehicles"), high_water_path, batch_id)
+        if aggregated_path:
+            state = fleet_state_path or aggregated_path + "_state"
+            sinks.append_batch(fleet_step(batch, state, batch_id), aggregated_path, batch_id)
         batch.unpersist()
 
     return _start(peaks, sink, checkpoint)

@@ -174,7 +174,10 @@ def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "cams")
     _split(cameras.camera_counts(spark, sf001), src, "timestamp", 3)
     changes, hw, ckpt = str(tmp_path / "changes"), str(tmp_path / "hw"), str(tmp_path / "ckpt")
-    _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1))
+    agg = str(tmp_path / "aggregated_data")
+    _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1, aggregated_path=agg))
+    totals = jobs.read_batches(spark, agg).drop("batch_id")
+    assert_close(totals, cameras.camera_fleet_totals(spark, sf001), ["timestamp"])
     got = jobs.read_batches(spark, changes).drop("batch_id")
     assert spark_rows(got)[1] == spark_rows(cameras.vehicle_peak_job(spark, sf001))[1]
     last = jobs.read_batches(spark, hw).groupBy("key").agg(
