@@ -28,11 +28,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def read_cursor(spark: SparkSession, cursor_path: str) -> dict | None:
-    """The stored cursor ``{"poll_no": k, "hi": iso-time}``, or None before the first poll."""
+    """The stored cursor ``{"poll_no": k, "hi": iso-time}``, or None before the first poll.
+
+    The cursor is a folder with one small file per completed poll
+    (``poll-<k>.json``); the one with the highest ``k`` is current.
+    """
     fs, p = _fs(spark, cursor_path)
     if not fs.exists(p):
         return None
-    stream = fs.open(p)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    polls = sorted(int(n[5:-5]) for n in names if n.startswith("poll-") and n.endswith(".json"))
+    if not polls:
+        return None
+    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"poll-{polls[-1]}.json"))
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
@@ -41,17 +49,16 @@ def read_cursor(spark: SparkSession, cursor_path: str) -> dict | None:
 
 
 def write_cursor(spark: SparkSession, cursor_path: str, cursor: dict) -> None:
-    """Replace the cursor file: write a new file, then rename it over the old one."""
+    """Store the cursor after poll ``cursor["poll_no"]`` as a new file; nothing is overwritten."""
     fs, p = _fs(spark, cursor_path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(cursor_path + ".next")
-    out = fs.create(tmp, True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"poll-{cursor['poll_no']}.json")
+    if fs.exists(target):
+        return
+    out = fs.create(target, False)
     try:
         out.write(bytearray(json.dumps(cursor).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 class IncrementalPoller:

@@ -1,13 +1,13 @@
 """Replay-safe sinks for micro-batches and batch jobs.
 
 A streaming query replays its last micro-batch after a failure, so every
-sink here is idempotent in the batch id:
+sink here is idempotent in the batch id, and none of them deletes anything:
 
-* ``append_batch`` replaces the batch's own partition (dynamic partition
-  overwrite), so writing batch 7 twice leaves one copy of batch 7;
+* ``append_batch`` writes the batch as its own partition unless that
+  partition is already committed, so writing batch 7 twice leaves one copy;
 * ``upsert_snapshot`` writes a new version of a keyed table, numbered by
-  the batch id, from the latest committed version; a replay rewrites the
-  same version from the same base;
+  the batch id, from the latest committed version; a replay of a committed
+  version is skipped;
 * ``deliver`` hands an outbox to a sender and records a status per row,
   keyed by an idempotency key the sender can honour.
 
@@ -40,6 +40,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers of ``table_path`` whose write finished (a ``_SUCCESS`` marker exists)."""
     fs, root = _fs(spark, table_path)
@@ -70,13 +75,18 @@ def upsert_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], ver
     table is never overwritten in place while it is read.
     """
     spark = updates.sparkSession
-    base_versions = [v for v in committed_versions(spark, table_path) if v < version]
+    committed = committed_versions(spark, table_path)
+    if version in committed:
+        return version
+    base_versions = [v for v in committed if v < version]
     if base_versions:
         base = spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{base_versions[-1]}")
         result = upsert(base, updates.select(*base.columns), key)
     else:
         result = updates
-    result.write.mode("overwrite").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
+    # Append into the version folder: an earlier failed attempt left only
+    # uncommitted temporary files there, which readers ignore.
+    result.write.mode("append").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
     return version
 
 
@@ -108,26 +118,31 @@ def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], orde
     from eventide.operators.records import latest_per_key
 
     spark = updates.sparkSession
-    base_versions = [v for v in committed_versions(spark, table_path) if v < version]
+    committed = committed_versions(spark, table_path)
+    base_versions = [v for v in committed if v < version]
     if base_versions:
         stored = spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{base_versions[-1]}")
         added = updates.join(stored.select(*key), list(key), "left_anti")
         merged = latest_per_key(stored.unionByName(updates.select(*stored.columns)), key, order)
     else:
         added, merged = updates, latest_per_key(updates, key, order)
-    merged.write.mode("overwrite").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
+    if version not in committed:
+        merged.write.mode("append").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
     return added
 
 
 def append_batch(df: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet",
                  compression: str | None = None) -> None:
-    """Append one micro-batch as partition ``batch_id``; writing the same batch again replaces it.
+    """Append one micro-batch as partition ``batch_id``, unless that batch is already committed.
 
-    ``compression`` (for example ``"gzip"``) compresses the written files;
-    readers decompress transparently and see the same records.
+    A partition folder only appears when its write job commits, so an
+    existing ``batch_id=<n>`` folder means batch ``n`` is complete and a
+    replay of it writes nothing.  ``compression`` (for example ``"gzip"``)
+    compresses the files; readers decompress transparently.
     """
-    w = (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+    if _exists(df.sparkSession, f"{table_path}/batch_id={batch_id}"):
+        return
+    w = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
     if compression:
         w = w.option("compression", compression)
     w.partitionBy("batch_id").format(fmt).save(table_path)
@@ -199,8 +214,8 @@ def webhook_sender(post: Callable[[str, dict], int], url: str, text_col: str = "
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a CSV export with a header row; nulls become empty fields."""
-    df.write.mode("overwrite").option("header", "true").option("nullValue", "").csv(path)
+    """Write a CSV export with a header row to a new folder; nulls become empty fields."""
+    df.write.mode("errorifexists").option("header", "true").option("nullValue", "").csv(path)
 
 
 def write_points(points: DataFrame, path: str, rejected_path: str) -> None:
@@ -208,7 +223,8 @@ def write_points(points: DataFrame, path: str, rejected_path: str) -> None:
 
     A point that cannot be stored (no time, or no field at all) is not
     dropped silently: it goes to ``rejected_path`` with a reason, and the
-    rest of the write goes on.
+    rest of the write goes on.  Points are stored at least once; a point is
+    identified by measurement, tags and time, so a reader can drop repeats.
     """
     ok = F.col("time").isNotNull() & (F.size("fields") > 0)
     reason = F.when(F.col("time").isNull(), F.lit("no_time")).otherwise(F.lit("no_fields"))

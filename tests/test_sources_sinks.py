@@ -16,7 +16,7 @@ from .reference import spark_rows
 def test_poller_fetches_every_row_once_and_retries_without_moving(spark, sf0001, tmp_path):
     base = machines.with_event_time(machines.machine_readings(spark, sf0001)).where(F.col("event_time").isNotNull())
     base = base.select("received_at", "machineId", "event_time").cache()
-    out, cursor = str(tmp_path / "polled"), str(tmp_path / "cursor.json")
+    out, cursor = str(tmp_path / "polled"), str(tmp_path / "cursor")
     calls = {"n": 0}
 
     def flaky():
