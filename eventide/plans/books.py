@@ -24,6 +24,7 @@ NS_PER_DAY = 86_400_000_000_000
 
 
 def book_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embedded book records of both loads."""
     return read_table(spark, data_dir, "book_docs")
 
 
@@ -56,6 +57,7 @@ def collection_entries(docs: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def vector_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector collection: one entry per content identity, with its latest valid vector, norm and content id."""
     return collection(book_docs(spark, data_dir))
 
 
@@ -67,6 +69,7 @@ def added_by_second_load(docs: DataFrame, dim: int = DIM) -> DataFrame:
 
 
 def vector_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents a second load adds to a collection that already holds the first load."""
     return added_by_second_load(book_docs(spark, data_dir))
 
 
@@ -94,14 +97,17 @@ def search_text(coll: DataFrame, query: str, k: int = TOP_K, dim: int = DIM) ->
 
 
 def semantic_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten collection documents most cosine-similar to the all-ones query vector."""
     return search(vector_ingest_job(spark, data_dir), [1.0] * DIM)
 
 
 def book_neighbors_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ten nearest neighbours by cosine for every document of the collection."""
     return exact_neighbours(vector_ingest_job(spark, data_dir), TOP_K)
 
 
 def semantic_search_ann(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest neighbours for every document (LSH with an exact fill-in), exact scores."""
     return approximate_neighbours(vector_ingest_job(spark, data_dir), TOP_K)
 
 
@@ -114,6 +120,7 @@ def envelopes(docs: DataFrame) -> DataFrame:
 
 
 def book_doc_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book record's message key (A + zero-padded id) for publishing, with its uuid."""
     return envelopes(book_docs(spark, data_dir)).select("doc_uuid", "load_no", "doc_id", "key")
 
 
@@ -124,6 +131,7 @@ def catalog_rows(docs: DataFrame) -> DataFrame:
 
 
 def book_catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book catalogue rows to export as CSV, indexed from 0 in (Timestamp, doc_uuid) order."""
     return catalog_rows(book_docs(spark, data_dir))
 
 

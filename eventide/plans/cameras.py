@@ -19,6 +19,7 @@ FLEET_CLASSES = {"bus": "buses", "car": "cars", "truck": "trucks", "motorcycle":
 
 
 def camera_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-frame vehicle counts of all traffic cameras."""
     return read_table(spark, data_dir, "camera_counts")
 
 
@@ -33,6 +34,7 @@ def trailing_maxima(df: DataFrame, span_ns: int = NS_PER_DAY) -> DataFrame:
 
 
 def camera_trailing_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and reading time, the trailing 24-hour maximum of every vehicle class."""
     return trailing_maxima(camera_counts(spark, data_dir))
 
 
@@ -50,6 +52,7 @@ def vehicle_peaks(df: DataFrame, span_ns: int = NS_PER_DAY) -> DataFrame:
 
 
 def vehicle_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each camera's trailing 24-hour vehicle maximum, one row whenever it changes."""
     return vehicle_peaks(camera_counts(spark, data_dir))
 
 
@@ -60,6 +63,7 @@ def high_water(df: DataFrame) -> DataFrame:
 
 
 def camera_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each camera's all-time highest trailing maximum per vehicle class."""
     return high_water(camera_counts(spark, data_dir))
 
 
@@ -92,6 +96,7 @@ def fleet_totals(df: DataFrame, camera_chunk_ns: int = NS_PER_HOUR, time_chunk_n
 
 
 def camera_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every reading time, the per-class high waters summed over all cameras."""
     return fleet_totals(camera_counts(spark, data_dir))
 
 

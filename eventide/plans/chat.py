@@ -30,10 +30,12 @@ EVENT_COLUMNS = ["topic", "timestamp", "room", "role", "name", "profilePic", "pr
 
 
 def chat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat messages, drafts and channel messages of all rooms."""
     return read_table(spark, data_dir, "chat_events")
 
 
 def chat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment model output for messages and drafts."""
     return read_table(spark, data_dir, "chat_scores")
 
 
@@ -44,6 +46,7 @@ def messages_of(events: DataFrame, topics=MESSAGE_TOPICS) -> DataFrame:
 # -- moderation ---------------------------------------------------------------
 
 def word_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banned words of the Latin-1 word list, numbered in list order."""
     return parse_word_list(read_table(spark, data_dir, "word_list"))
 
 
@@ -53,6 +56,7 @@ def censor_messages(events: DataFrame, words: list[str]) -> DataFrame:
 
 
 def chat_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat messages with banned words masked, as published to the sanitized topic."""
     words = read_words(read_table(spark, data_dir, "word_list"))
     msgs = messages_of(chat_events(spark, data_dir), ["messages"])
     return censor_messages(msgs, words).select(*EVENT_COLUMNS)
@@ -76,6 +80,7 @@ def moderation_stats(events: DataFrame, words: list[str]) -> DataFrame:
 
 
 def chat_room_moderation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and day: messages, censored messages and masked words."""
     words = read_words(read_table(spark, data_dir, "word_list"))
     return moderation_stats(chat_events(spark, data_dir), words)
 
@@ -87,6 +92,7 @@ def with_signed(scores: DataFrame) -> DataFrame:
 
 
 def signed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sentiment score as one signed value (negative for a NEGATIVE label)."""
     return with_signed(chat_scores(spark, data_dir)).select(
         "topic", "room", "timestamp", "name", "label", "score", "sentiment")
 
@@ -111,6 +117,7 @@ def attach_sentiment(messages: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat message with the sentiment score produced for it, if any."""
     msgs = messages_of(chat_events(spark, data_dir))
     return attach_sentiment(msgs, chat_scores(spark, data_dir)).select(
         "room", "timestamp", "name", "message", "label", "score", "sentiment")
@@ -129,6 +136,7 @@ def history(messages: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A room's message history: one entry per timestamp and sender, sentiment attached (0 if none)."""
     return history(messages_of(chat_events(spark, data_dir)), chat_scores(spark, data_dir)).drop("_scored")
 
 
@@ -141,6 +149,7 @@ def running_sentiment(history_rows: DataFrame, chunk_ns: int = NS_PER_HOUR) -> D
 
 
 def room_running_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored message with its room's running mean of signed sentiment."""
     h = history(messages_of(chat_events(spark, data_dir)), chat_scores(spark, data_dir))
     return running_sentiment(h)
 
@@ -155,6 +164,7 @@ def room_sentiment_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_bucket_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first message of each room in each fixed-width time bucket."""
     msgs = messages_of(chat_events(spark, data_dir), ["messages"])
     first = (msgs.groupBy("room", floor_ns(F.col("timestamp"), BUCKET_NS).alias("bucket_start"))
              .agg(F.min(F.struct("timestamp", "name", "message")).alias("_f")))
@@ -170,6 +180,7 @@ def ordered_history(messages: DataFrame, chunk_ns: int = NS_PER_HOUR) -> DataFra
 
 
 def room_ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's messages numbered from 0 in time order."""
     return ordered_history(messages_of(chat_events(spark, data_dir)))
 
 
@@ -217,6 +228,7 @@ def room_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and day: messages, senders, drafts, scored messages and mean sentiment."""
     ev = chat_events(spark, data_dir)
     best = with_signed(best_score_per_key(chat_scores(spark, data_dir))).select(*MATCH_KEY, "sentiment")
     is_msg = F.col("topic").isin(*MESSAGE_TOPICS)
@@ -231,6 +243,7 @@ def room_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's messages grouped into 200 ms release batches."""
     msgs = messages_of(chat_events(spark, data_dir), ["messages"])
     return (msgs.groupBy("room", floor_ns(F.col("timestamp"), BATCH_NS).alias("batch_start"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
@@ -244,10 +257,12 @@ def packets(events: DataFrame) -> DataFrame:
 
 
 def chat_packet_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat rows packed as parameter packets of parallel arrays per topic, room and second."""
     return packets(chat_events(spark, data_dir))
 
 
 def chat_packet_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameter packets unpacked back into one chat row per timestamp entry."""
     rows = unpack_packets(packets(chat_events(spark, data_dir)), ["topic", "room"], "timestamp", PACKET_COLUMNS)
     return rows.select(*EVENT_COLUMNS)
 
@@ -277,16 +292,19 @@ def score_texts(events: DataFrame, scores: DataFrame, model=None) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentiment label and confidence for the uncensored text of every message and draft."""
     return score_texts(chat_events(spark, data_dir), chat_scores(spark, data_dir))
 
 
 # -- typing -------------------------------------------------------------------
 
 def drafts_and_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draft and message rows that typing analytics work on."""
     return messages_of(chat_events(spark, data_dir), ["drafts", "messages"])
 
 
 def typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's typing sessions, opened and extended by drafts and ended by sending."""
     return sess.typing_sessions(drafts_and_messages(spark, data_dir))
 
 
@@ -300,16 +318,19 @@ def session_sentiment(sessions: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def typing_user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typing session's latest non-zero draft sentiment."""
     return session_sentiment(typing_sessions(spark, data_dir), chat_scores(spark, data_dir))
 
 
 def _sessions_with_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typing sessions with their draft sentiment (null when unscored)."""
     s = typing_sessions(spark, data_dir)
     mood = session_sentiment(s, chat_scores(spark, data_dir))
     return s.join(mood, ["room", "name", "session_start"], "left")
 
 
 def mood_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, typing sessions counted as happy, neutral and unhappy."""
     s = _sessions_with_mood(spark, data_dir)
     v = F.col("sentiment")
     return s.groupBy("room").agg(
@@ -320,12 +341,14 @@ def mood_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_mood_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, the mean draft sentiment over typing sessions, unscored counting as 0."""
     s = _sessions_with_mood(spark, data_dir)
     return s.groupBy("room").agg(F.count(F.lit(1)).alias("sessions"),
                                  F.avg(F.coalesce("sentiment", F.lit(0.0))).alias("mean_mood"))
 
 
 def distinct_typers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, the distinct users who drafted with positive and with negative sentiment."""
     drafts = messages_of(chat_events(spark, data_dir), ["drafts"])
     keys = drafts.select(*MATCH_KEY).distinct()
     ds = with_signed(chat_scores(spark, data_dir).where(F.col("topic") == F.lit("drafts-sentiment")))
@@ -355,10 +378,12 @@ def room_typing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled draft edits: none within 300 ms after, and not the echo of a just-sent message."""
     return sess.settled_drafts(drafts_and_messages(spark, data_dir))
 
 
 def draft_edit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each draft's edit group, which rises after every message and every cleared draft."""
     return sess.edit_groups(drafts_and_messages(spark, data_dir))
 
 

@@ -11,6 +11,7 @@ from eventide.sources.tables import read_table
 
 
 def emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emails to score, with the spam label where known."""
     return read_table(spark, data_dir, "emails")
 
 
@@ -35,6 +36,7 @@ def score_spam(df: DataFrame, model=None) -> DataFrame:
 
 
 def spam_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 0/1 spam flag and the inference time for every distinct email."""
     return score_spam(emails(spark, data_dir))
 
 
@@ -45,5 +47,6 @@ def apply_flags(mails: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def emails_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct email with its label as read and the flag returned for it."""
     mails = emails(spark, data_dir)
     return apply_flags(mails, score_spam(mails))

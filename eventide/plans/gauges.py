@@ -22,6 +22,7 @@ ROUTES = {"ON": "UP", "OFF": "DOWN"}
 
 
 def gauge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU and pressure parameter readings in delivery order."""
     return read_table(spark, data_dir, "gauge_readings")
 
 
@@ -43,6 +44,7 @@ def cpu_alerts(readings: DataFrame, threshold: float = CPU_THRESHOLD) -> DataFra
 
 
 def cpu_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warning message for every CPU reading strictly above 50."""
     return cpu_alerts(readings_of(gauge_readings(spark, data_dir), CPU))
 
 
@@ -53,6 +55,7 @@ def alert_outbox(alerts: DataFrame, channel: str = "sms") -> DataFrame:
 
 
 def cpu_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SMS outbox of CPU alerts, one message per alert with an idempotency key."""
     return alert_outbox(cpu_alert_job(spark, data_dir))
 
 
@@ -65,6 +68,7 @@ def hourly_alert_counts(readings: DataFrame, threshold: float = CPU_THRESHOLD) -
 
 
 def cpu_alert_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CPU stream and hour: readings, alerts and the highest load."""
     return hourly_alert_counts(readings_of(gauge_readings(spark, data_dir), CPU))
 
 
@@ -78,15 +82,18 @@ def first_in_batch(readings: DataFrame, batch_ms: int = 100, threshold: float =
 
 
 def cpu_first_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts judged on the first reading of each 100 ms delivery batch only."""
     return first_in_batch(readings_of(gauge_readings(spark, data_dir), CPU))
 
 
 def pressure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure ON/OFF state changes with episode numbers, means and lengths."""
     readings = readings_of(gauge_readings(spark, data_dir), PRESSURE)
     return episode_changes(readings, key="stream_id", order="seq", value="value")
 
 
 def pressure_episode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure ON/OFF state changes per stream and the mean of each closed episode."""
     return pressure_changes(spark, data_dir).select(
         "stream_id", "seq", "ts", "state", "episode_no", "episode_mean")
 
@@ -104,6 +111,7 @@ def episode_stats(changes: DataFrame) -> DataFrame:
 
 
 def pressure_episode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pressure stream: closed episodes, whether one is open, mean of means, longest."""
     return episode_stats(pressure_changes(spark, data_dir))
 
 
@@ -116,6 +124,7 @@ def route_events(changes: DataFrame, routes: dict[str, str] | None = None, value
 
 
 def pressure_event_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pressure state changes dispatched through the ON->UP, OFF->DOWN route table."""
     return route_events(pressure_changes(spark, data_dir)).select("stream_id", "seq", "state", "route")
 
 

@@ -21,6 +21,7 @@ POLL_ORIGIN = "2026-03-02 00:00:00"
 
 
 def machine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine health readings as polled from the time-series table."""
     return read_table(spark, data_dir, "machine_readings")
 
 
@@ -40,6 +41,7 @@ def normalize_times(df: DataFrame) -> DataFrame:
 
 
 def machine_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's parsed event time, epoch milliseconds, arrival lag and usability."""
     return normalize_times(machine_readings(spark, data_dir))
 
 
@@ -56,6 +58,7 @@ def dedup_redeliveries(df: DataFrame) -> DataFrame:
 
 
 def machine_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without redeliveries: the first delivery of each payload and its copy count."""
     return dedup_redeliveries(machine_readings(spark, data_dir))
 
 
@@ -71,6 +74,7 @@ def minute_stats(df: DataFrame) -> DataFrame:
 
 
 def machine_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine and event-time minute: count and mean, min and max of every field."""
     deduped = dedup_redeliveries(machine_readings(spark, data_dir)).drop("copies")
     return minute_stats(deduped)
 
@@ -101,6 +105,7 @@ def downsample(df: DataFrame, field: str = "temperature") -> DataFrame:
 
 
 def machine_downsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute mean temperature per machine on event time, late readings dropped."""
     return downsample(machine_readings(spark, data_dir))
 
 
@@ -115,6 +120,7 @@ def downsample_interim(df: DataFrame, field: str = "temperature") -> DataFrame:
 
 
 def machine_downsample_interim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each kept reading, the running mean of its open one-minute window."""
     return downsample_interim(machine_readings(spark, data_dir))
 
 
@@ -124,6 +130,7 @@ def late_readings(df: DataFrame, field: str = "temperature") -> DataFrame:
 
 
 def machine_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings the downsampling drops as late, with the window that closed them out."""
     return late_readings(machine_readings(spark, data_dir))
 
 
@@ -143,6 +150,7 @@ def poll_numbers(df: DataFrame, origin: str = POLL_ORIGIN, interval_seconds: int
 
 
 def machine_incremental_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which 30-second poll fetches each reading under half-open event-time ranges."""
     return poll_numbers(machine_readings(spark, data_dir))
 
 
@@ -160,6 +168,7 @@ def to_points(df: DataFrame, measurement: str = "machine_data",
 
 
 def machine_points_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as measurement points with tag and field maps at millisecond time."""
     return to_points(machine_readings(spark, data_dir))
 
 
@@ -285,4 +294,5 @@ def downsample_all_fields(df: DataFrame, chunk_seconds: int = 3600) -> DataFrame
 
 
 def machine_downsample_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute means of all four fields per machine, each with its own late rule."""
     return downsample_all_fields(machine_readings(spark, data_dir))

@@ -28,6 +28,7 @@ PACKED = StructType([
 
 
 def retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retail invoice lines in file order."""
     return read_table(spark, data_dir, "retail_lines")
 
 
@@ -45,6 +46,7 @@ def typed_lines(df: DataFrame) -> DataFrame:
 
 
 def retail_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice lines: parsed time, cancellation flag and line revenue."""
     return typed_lines(retail_lines(spark, data_dir))
 
 
@@ -55,6 +57,7 @@ def stock_totals(df: DataFrame) -> DataFrame:
 
 
 def stock_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock code over the whole file: lines, quantity and revenue."""
     return stock_totals(retail_lines(spark, data_dir))
 
 
@@ -66,6 +69,7 @@ def daily_revenue(typed: DataFrame) -> DataFrame:
 
 
 def retail_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice day and country: invoices, lines, cancellations and revenue."""
     return daily_revenue(typed_lines(retail_lines(spark, data_dir)))
 
 
@@ -82,6 +86,7 @@ def chunk_revenue(df: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
 
 
 def retail_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per stock code within each ten-row chunk of the file, as the producer sends them."""
     return chunk_revenue(retail_lines(spark, data_dir))
 
 
@@ -92,10 +97,12 @@ def chunk_messages(df: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
 
 
 def retail_chunk_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ten lines packed into one column-keyed JSON message."""
     return chunk_messages(retail_lines(spark, data_dir))
 
 
 def retail_chunk_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column-keyed chunk messages unpacked back into retail rows."""
     msgs = chunk_messages(retail_lines(spark, data_dir))
     return unpack_columns(msgs, "message", PACKED, "row_no", carry=["chunk_id"])
 

@@ -33,6 +33,7 @@ _READ_SCHEMA = ", ".join(f"`{n}` {'string' if n == 'timestamp' else t}" for n, t
 
 
 def game_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game telemetry JSON lines."""
     return read_table(spark, data_dir, "game_ticks")
 
 
@@ -48,6 +49,7 @@ def quarantine(df: DataFrame) -> DataFrame:
 
 
 def game_ticks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry lines the load rejects, with the reason."""
     return quarantine(game_ticks(spark, data_dir))
 
 
@@ -65,6 +67,7 @@ def typed_ticks(df: DataFrame, load_time: F.Column | None = None, keep_given_tim
 
 
 def game_tick_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed tick table: every valid JSON line typed by name, missing times set to load time."""
     return typed_ticks(game_ticks(spark, data_dir))
 
 
@@ -77,6 +80,7 @@ def chunk_audit(ticks: DataFrame, size: int = AUDIT_CHUNK) -> DataFrame:
 
 
 def tick_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk of 1,000 loaded rows: count and earliest and latest given time."""
     return chunk_audit(typed_ticks(game_ticks(spark, data_dir), keep_given_time=True))
 
 
@@ -92,6 +96,7 @@ def player_round_summary(ticks: DataFrame) -> DataFrame:
 
 
 def tick_player_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and round: distinct ticks, health, ping and last place."""
     return player_round_summary(typed_ticks(game_ticks(spark, data_dir)))
 
 

@@ -20,6 +20,7 @@ READ_LIMIT_SPAN = 49
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw topic records as a reader sees them."""
     return read_table(spark, data_dir, "topic_records")
 
 
@@ -41,10 +42,12 @@ def shipped_logs(records: DataFrame) -> DataFrame:
 
 
 def log_shipping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipped access-log record with its decoded key and extracted host."""
     return shipped_logs(topic_records(spark, data_dir)).drop("timestamp")
 
 
 def host_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log requests per lower-cased host and hour."""
     logs = shipped_logs(topic_records(spark, data_dir))
     return (logs.groupBy(F.lower("host").alias("host"), F.date_trunc("hour", "timestamp").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("requests")))
@@ -68,6 +71,7 @@ def feed_posts(records: DataFrame) -> DataFrame:
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched feed posts decoded into typed fields with their uuid header."""
     return feed_posts(topic_records(spark, data_dir)).drop("_obj")
 
 
@@ -86,10 +90,12 @@ def feed_outbox(records: DataFrame) -> DataFrame:
 
 
 def feed_notify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The webhook notification text for every matched feed post."""
     return feed_notifications(topic_records(spark, data_dir))
 
 
 def topic_processed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records handled per topic and partition, with the offset range seen."""
     return (topic_records(spark, data_dir).groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset")))
@@ -110,6 +116,7 @@ def offset_gaps(records: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offset ranges per topic and partition."""
     return offset_gaps(topic_records(spark, data_dir))
 
 
@@ -122,6 +129,7 @@ def read_until(records: DataFrame, limit: F.Column) -> DataFrame:
 
 
 def topic_read_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records up to a limit offset, plus the record that crosses it, per partition."""
     feed = of_topic(topic_records(spark, data_dir), FEED)
     limit = feed.select(F.min("offset") + F.lit(READ_LIMIT_SPAN)).scalar()
     return read_until(feed, limit).select("partition", "offset", jsonx.utf8(F.col("value")).alias("value"))

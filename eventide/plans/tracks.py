@@ -23,6 +23,7 @@ FIRST_LOAD_BEFORE = "2026-03-05 12:00:00"
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GPS points of all tracks."""
     return read_table(spark, data_dir, "track_points")
 
 
@@ -35,6 +36,7 @@ def typed_points(df: DataFrame) -> DataFrame:
 
 
 def track_points_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed track points with parsed time and the device key."""
     return typed_points(track_points(spark, data_dir))
 
 
@@ -51,6 +53,7 @@ def legs(df: DataFrame, chunk_width: int = ID_CHUNK) -> DataFrame:
 
 
 def track_step_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ellipsoidal length of every leg of every track, in km and miles."""
     return legs(track_points(spark, data_dir))
 
 
@@ -62,6 +65,7 @@ def cumulative_distance(df: DataFrame, chunk_width: int = ID_CHUNK) -> DataFrame
 
 
 def track_cumulative_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point after a track's first: previous point, leg and running km."""
     return cumulative_distance(track_points(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ def distance_totals(df: DataFrame, unit: str = "km") -> DataFrame:
 
 
 def gps_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's kept points and total geodesic distance in km."""
     t = distance_totals(track_points(spark, data_dir), "km")
     return t.select("track_id", "points", F.col("distance").alias("distance_km"))
 
@@ -98,6 +103,7 @@ def change_kinds(stored: DataFrame, incoming: DataFrame, key: list[str]) -> Data
 
 
 def distance_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's new total marked as an insert or an update of the stored table."""
     pts = track_points(spark, data_dir)
     cutoff = F.to_timestamp(F.lit(FIRST_LOAD_BEFORE))
     first = pts.where(parse_pattern(F.col("time"), TIME_PATTERN) < cutoff)
@@ -116,10 +122,12 @@ def point_batches(df: DataFrame, size: int = 5, chunk_width: int = ID_CHUNK) ->
 
 
 def track_point_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's points released five at a time in id order."""
     return point_batches(track_points(spark, data_dir))
 
 
 def track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per track: points, kept points, time span and total distance."""
     pts = track_points(spark, data_dir)
     typed = typed_points(pts)
     summary = typed.groupBy("track_id").agg(
