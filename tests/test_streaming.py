@@ -208,3 +208,25 @@ def test_point_batches_and_chat_time_batches_streams(spark, sf001, tmp_path):
     _run(jobs.chat_time_batch_stream_job(spark, ev_src, tb, str(tmp_path / "ckpt2"), max_files_per_trigger=1))
     got = jobs.read_batches(spark, tb).drop("batch_id").where("room <> 'zz-sentinel'")
     assert spark_rows(got)[1] == spark_rows(chat.chat_time_batches(spark, sf001))[1]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cuts=st.lists(st.floats(0.05, 0.95), min_size=1, max_size=4, unique=True))
+def test_episode_stream_equals_batch_at_random_split_points(spark, sf0001, tmp_path_factory, cuts):
+    src_root = tmp_path_factory.mktemp("episodes")
+    readings = gauges.gauge_readings(spark, sf0001)
+    bounds = readings.approxQuantile("seq", sorted(cuts), 0.0)
+    edges = [float("-inf"), *bounds, float("inf")]
+    src = str(src_root / "src")
+    for lo, hi in zip(edges, edges[1:]):
+        readings.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.mode("append").parquet(src)
+    q = jobs.episode_events_stream(spark, src, str(src_root / "states"), str(src_root / "avgs"),
+                                   str(src_root / "ckpt"), max_files_per_trigger=1)
+    _run(q)
+    got = jobs.read_batches(spark, str(src_root / "states")).select(
+        "stream_id", "seq", "ts", "state", "episode_no", "episode_mean")
+    assert_close(got, gauges.pressure_episode_job(spark, sf0001), ["stream_id", "seq"])
