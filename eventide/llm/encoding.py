@@ -2,56 +2,97 @@
 
 Both supported kinds of vocabulary split a text at white space before they merge anything, so the ids of a
 text are the ids of its space-separated parts, one after another.  Words repeat; each worker keeps the ids of
-the words it has met and encodes new ones only.  The rare texts for which this does not hold are encoded whole.
+the parts it has met and encodes new ones only.  The rare texts for which this does not hold are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from array import array
+from collections.abc import Callable
 
-import numpy as np
-
-#: Words whose ids a worker keeps; beyond it, the store starts anew.  It bounds memory and changes no result.
-KEPT_WORDS = 600_000
-#: Words sent to the tokenizer at once.
-SENT_WORDS = 20_000
+#: Text parts whose ids a worker keeps; beyond it, the store starts anew.  It bounds memory and changes no result.
+KEPT_PARTS = 900_000
 #: A space followed by more white space can fall into one token with it; special tokens start with "<|".
-IRREGULAR = re.compile(r" \s|<\|")
+IRREGULAR = re.compile(r" \s|<\||\0")
+
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+SPACE = chr(_BYTE_CHARS[32])
 
 _encoders: dict[str, TextEncoder] = {}
 
 
 class TextEncoder:
-    """Encodes texts by the tokenizer file at ``path``, without special tokens."""
+    """Encodes texts by the tokenizer file at ``path``, without special tokens.
+
+    ``spaces_count`` tells whether the vocabulary has tokens for white space; one without also ignores case.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        self.spaces_count = bool(self._whole(" "))
+        self.known = _KnownParts(self._part)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Every text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        parts = [self._parts(text or "") for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-            new = list(set().union(*parts))
-        for at in range(0, len(new), SENT_WORDS):
-            some = new[at : at + SENT_WORDS]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        look = self.known.__getitem__
-        return [b"".join(map(look, p)) for p in parts]
-
-    @staticmethod
-    def _parts(text: str) -> list[str]:
-        if IRREGULAR.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+        out = []
+        for text in texts:
+            text = text or ""
+            if IRREGULAR.search(text):
+                out.append(self._whole(text))
+                continue
+            raw = text.encode()
+            parts = raw.replace(b" ", b"\0 ").split(b"\0") if self.spaces_count else raw.lower().split(b" ")
+            out.append(b"".join(map(self.known.__getitem__, parts)))
+            if len(self.known) > KEPT_PARTS:
+                self.known.clear()
+        return out
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: bytes) -> bytes:
+        """The ids of a part, put together from those of its words, line ends and final marks where it has any."""
+        text = part.decode()
+        letters = text[1:] if self.spaces_count and text[:1] == " " else text
+        if letters.isalpha():
+            return self._letters(part, text, letters)
+        if text[-1:] in (".", ",") and text[-2:-1].isalnum():
+            return self.known[part[:-1]] + self.known[part[-1:]]
+        head, line_end, tail = text.partition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return self.known[head.encode()] + self.known[b"\n"] + self.known[tail.encode()]
+        return self._whole(text)
+
+    def _letters(self, part: bytes, text: str, letters: str) -> bytes:
+        """One run of letters goes straight to the merge rules, unless its characters have to be changed first."""
+        if text.isascii():
+            written = SPACE + letters if len(letters) < len(text) else text
+        elif self.spaces_count or letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
+            written = part.decode("latin-1").translate(_BYTE_CHARS)
+        else:
+            return self._whole(text)
+        return array("I", [token.id for token in self.merge(written)]).tobytes()
+
+
+class _KnownParts(dict):
+    """Ids by text part; works out those it lacks."""
+
+    def __init__(self, work_out: Callable[[bytes], bytes]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, part: bytes) -> bytes:
+        self[part] = ids = self.work_out(part)
+        return ids
 
 
 def encoder(path: str) -> TextEncoder:

@@ -25,8 +25,8 @@ MAGIC = b"WVM1"
 HEADER = struct.Struct("<4sIQQI")  # magic, planes, tokens, documents, bytes of the document table
 #: Bits between two rank counts.
 BLOCK = 512
-#: Text characters of one shard, on average.
-SHARD_CHARS = 16_000_000
+#: Bytes of text in one shard, on average.
+SHARD_BYTES = 16_000_000
 #: The id appended to every document.
 END_ID = 2
 
@@ -45,12 +45,7 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, width: int) -> WaveletMatrix:
-        ids, planes = ids.astype(np.uint16 if width <= 16 else np.uint32), []
-        for bit in reversed(range(width)):
-            ones = (ids >> bit & 1).astype(bool)
-            planes.append(np.packbits(ones, bitorder="little"))
-            ids = np.concatenate([ids[~ones], ids[ones]])
-        return cls(planes, len(ids))
+        return cls(bit_planes(ids, width), len(ids))
 
     def _rank(self, level: int, at: int) -> int:
         """Ones before position ``at`` of a plane."""
@@ -101,6 +96,16 @@ class WaveletMatrix:
         return out
 
 
+def bit_planes(ids: np.ndarray, width: int) -> list[np.ndarray]:
+    """The planes of a wavelet matrix over ``ids``, highest bit first."""
+    ids, planes = ids.astype(np.uint16 if width <= 16 else np.uint32), []
+    for bit in reversed(range(width)):
+        ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
+        planes.append(np.packbits(ones, bitorder="little"))
+        ids = np.concatenate([ids[~ones], ids[ones]])
+    return planes
+
+
 def _block_counts(plane: np.ndarray) -> np.ndarray:
     """Ones before each block of a plane, and in all of it at the end."""
     padded = np.zeros(-(-len(plane) * 8 // BLOCK) * BLOCK // 8, np.uint8)
@@ -113,7 +118,7 @@ def pack_shard(doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> bytes
     """One shard as the bytes of its file."""
     width = max(1, int(ids.max(initial=0)).bit_length())
     table = zlib.compress(np.array([doc_ids, lengths], "<i8").tobytes(), 1)
-    planes = [zlib.compress(p.tobytes(), 1) for p in WaveletMatrix.build(ids, width).planes]
+    planes = [pa.compress(p, "zstd", asbytes=True) for p in bit_planes(ids, width)]
     sizes = struct.pack(f"<{width}Q", *map(len, planes))
     return b"".join([HEADER.pack(MAGIC, width, len(ids), len(doc_ids), len(table)), sizes, table, *planes])
 
@@ -127,7 +132,7 @@ def open_shard(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     docs, lengths = np.frombuffer(zlib.decompress(data[at : at + n_table]), "<i8").reshape(2, n_docs)
     at, planes = at + n_table, []
     for n in sizes:
-        planes.append(np.frombuffer(zlib.decompress(data[at : at + n]), np.uint8))
+        planes.append(np.frombuffer(pa.decompress(data[at : at + n], -(-size // 8), "zstd"), np.uint8))
         at += n
     return docs, lengths, WaveletMatrix(planes, size)
 
@@ -152,10 +157,10 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             yield pa.RecordBatch.from_pydict({"shard": pa.array([pack_shard(doc_ids, lengths, np.concatenate(found))],
                                                                 pa.binary())})
 
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = (
         docs.select("doc_id", "text")
-        .repartitionByRange(1 + chars // SHARD_CHARS, "doc_id").sortWithinPartitions("doc_id")
+        .repartitionByRange(1 + size // SHARD_BYTES, "doc_id").sortWithinPartitions("doc_id")
         .mapInArrow(encode, "shard binary")
     )
     # The text writer puts out a string's bytes as they are; the line feed after them is no part of the shard.
