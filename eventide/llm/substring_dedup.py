@@ -24,7 +24,7 @@ from eventide.sources.tables import read_table
 WINDOW = 13
 PREFIX_BYTES = 16
 #: Bytes of text in one block, on average; a block is held in a task's memory.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 
 
 def _suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
