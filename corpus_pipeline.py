@@ -16,7 +16,7 @@ from eventide.llm.benchmark_leaks import find_leaks
 from eventide.llm.encoding import tokenizer_file
 from eventide.llm.near_duplicates import duplicate_classes
 from eventide.llm.packing import pack_documents
-from eventide.llm.quality_votes import judge_quality, text_counts
+from eventide.llm.quality_votes import judged_documents
 from eventide.llm.substring_dedup import drop_repeated_passages
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -24,7 +24,8 @@ from eventide.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the weighted votes of the quality rules keep."""
-    return judge_quality(text_counts(docs)).where("kept").select(*docs.columns)
+    kept = judged_documents(docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Both supported kinds of vocabulary split a text at white space before they merge anything, so the ids of a
 text are the ids of its space-separated parts, one after another.  Words repeat; each worker keeps the ids of
-the parts it has met and encodes new ones only.  The rare texts for which this does not hold, and those with "<|", which begins special tokens, are encoded whole.
+the parts it has met and encodes new ones only.  The rare texts for which this does not hold, and those with
+"<|", which begins special tokens, are encoded whole.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from array import array
 from collections.abc import Callable
 
 #: Text parts whose ids a worker keeps; beyond it, the store starts anew.  It bounds memory and changes no result.
-KEPT_PARTS = 1_500_000
+KEPT_PARTS = 700_000
 #: A space followed by more white space can fall into one token with it; zero bytes are used to part a text.
 IRREGULAR = re.compile(r" \s|\0")
 

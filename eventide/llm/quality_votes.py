@@ -133,10 +133,14 @@ def judge_quality(counted: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame
     )
 
 
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and all that ``text_counts`` and ``judge_quality`` find; each text is read once."""
+    checkpoint_root(docs.sparkSession)
+    counted = text_counts(docs.select("doc_id", "text")).drop("text").checkpoint()  # a few numbers per document
+    return judge_quality(counted)
+
+
 def document_quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and whether the rules' weighted votes keep it."""
-    checkpoint_root(spark)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = text_counts(docs).drop("text").checkpoint()  # a few numbers per document, read twice
-    return judge_quality(counted).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                         "n_repeat_words", "base_failed", "kept", "good")
+    return judged_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
