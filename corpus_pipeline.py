@@ -48,7 +48,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of all documents, each piece with its training sequence and offset."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), release=True)
 
 
 STAGES = [

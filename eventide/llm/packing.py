@@ -81,12 +81,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
-               with_ids: bool = False) -> DataFrame:
+               with_ids: bool = False, release: bool = False) -> DataFrame:
     """Tokenise ``text`` and cut what is longer than ``capacity``; the first piece takes the odd rest.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``,
     ``ids_crc32``, and with ``with_ids`` the ids as little-endian unsigned 32-bit integers.  ``task`` and
     ``nth`` number the pieces of each length within the task.  A null or empty text is its end id alone.
+    With ``release``, workers give back the memory of known words after each task, for stages that follow.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, nth long"
 
@@ -111,6 +112,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  names=[f.split()[0] for f in schema.split(", ")])
+        if release:
+            encode_texts.known.clear()
 
     pieces = docs.select("doc_id", "text").mapInArrow(cut, schema)
     return pieces if with_ids else pieces.drop("ids")
@@ -151,11 +154,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True,
+                   release: bool = False) -> DataFrame:
     """Tokenise, cut and pack all documents; returns their pieces, by default with their token ids."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "pieces")
-    cut_pieces(docs, tokenizer, capacity, with_ids=with_ids).write.parquet(folder)
+    cut_pieces(docs, tokenizer, capacity, with_ids=with_ids, release=release).write.parquet(folder)
     return pack_pieces(spark.read.parquet(folder), capacity)
 
 
