@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the text, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value.  Text after it would break an array and an object around it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:
@@ -31,8 +36,8 @@ def field_text(v: Column, name: str) -> Column:
 
 
 def utf8(b: Column) -> Column:
-    """Binary to text, decoding UTF-8."""
-    return F.decode(b, "UTF-8")
+    """Binary to text; bytes that are not UTF-8 become replacement characters, so no record ends a job."""
+    return F.make_valid_utf8(b.cast("string"))
 
 
 def header_text(headers: Column, key: str) -> Column:

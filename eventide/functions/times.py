@@ -31,9 +31,15 @@ def parse_pattern(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
+def floor_div(value: Column, width: int) -> Column:
+    """Whole number of times ``width`` goes into an integer, rounded down, without passing through a double."""
+    width = F.lit(width).cast("long")
+    return F.call_function("div", value - F.pmod(value, width), width)
+
+
 def ns_to_timestamp(ns: Column) -> Column:
     """Epoch nanoseconds to a timestamp, truncating below the microsecond."""
-    return F.timestamp_micros(F.floor(ns / F.lit(NS_PER_US)).cast("long"))
+    return F.timestamp_micros(floor_div(ns, NS_PER_US))
 
 
 def floor_ns(ns: Column, width_ns: int) -> Column:

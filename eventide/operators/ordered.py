@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.times import floor_div
+
 _CHUNK = "_chunk"
 
 
@@ -34,13 +36,13 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 def time_chunk(col: str | Column, width: int) -> Column:
     """Chunk id of a numeric order column: ``floor(col / width)``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width)).cast("long")
+    return floor_div(c, width)
 
 
 def ts_chunk(col: str | Column, width_seconds: int = 3600) -> Column:
     """Chunk id of a timestamp column, in units of ``width_seconds``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(F.unix_micros(c) / F.lit(width_seconds * 1_000_000)).cast("long")
+    return floor_div(F.unix_micros(c), width_seconds * 1_000_000)
 
 
 _COMBINE = {

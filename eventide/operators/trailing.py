@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.times import floor_div
+
 
 def trailing_max(df: DataFrame, key: str, ts: str, values: Sequence[str], span: int, prefix: str = "max_",
                  parts: int = 24) -> DataFrame:
@@ -39,7 +41,7 @@ def trailing_max(df: DataFrame, key: str, ts: str, values: Sequence[str], span:
     clean = [F.when(~F.isnan(v), F.col(v)).alias(v) for v in values]
     base = (df.select(key, ts, *clean).groupBy(key, ts)
             .agg(*[F.max(v).alias(v) for v in values])
-            .withColumn("_blk", F.floor(F.col(ts) / F.lit(width)).cast("long")))
+            .withColumn("_blk", floor_div(F.col(ts), width)))
 
     w_desc = (Window.partitionBy(key, "_blk").orderBy(F.col(ts).desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

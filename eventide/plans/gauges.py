@@ -45,7 +45,8 @@ def cpu_alerts(readings: DataFrame, threshold: float = CPU_THRESHOLD) -> DataFra
 
 def cpu_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning message for every CPU reading strictly above 50."""
-    return cpu_alerts(readings_of(gauge_readings(spark, data_dir), CPU))
+    high = gauge_readings(spark, data_dir).where(above(F.col("value"), CPU_THRESHOLD))  # before copies are shuffled
+    return cpu_alerts(readings_of(high, CPU))
 
 
 def alert_outbox(alerts: DataFrame, channel: str = "sms") -> DataFrame:

@@ -91,7 +91,7 @@ def player_round_summary(ticks: DataFrame) -> DataFrame:
     return t.groupBy("steamid", "round").agg(
         F.count_distinct("tick").alias("ticks"), F.min("health").alias("min_health"),
         F.max("ping").alias("max_ping"), F.avg("ping").alias("mean_ping"),
-        F.min_by(place, F.when(place.isNotNull(), F.struct((-F.col("tick")).alias("t"), place.alias("p"))))
+        F.min_by(place, F.when(place.isNotNull() & F.col("tick").isNotNull(), F.struct((-F.col("tick")).alias("t"), place.alias("p"))))
         .alias("last_place"))
 
 

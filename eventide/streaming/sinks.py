@@ -214,8 +214,12 @@ def webhook_sender(post: Callable[[str, dict], int], url: str, text_col: str = "
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a CSV export with a header row to a new folder; nulls become empty fields."""
-    df.write.mode("errorifexists").option("header", "true").option("nullValue", "").csv(path)
+    """Write a CSV export with a header row to a new folder; nulls become empty fields.
+
+    Text keeps its outer spaces, and a quote inside it is doubled.
+    """
+    as_read = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    df.write.mode("errorifexists").options(header=True, nullValue="", **as_read).csv(path)
 
 
 def write_points(points: DataFrame, path: str, rejected_path: str) -> None:
