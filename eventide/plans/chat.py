@@ -99,8 +99,12 @@ def signed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_score_per_key(scores: DataFrame, topic: str = "sentiment") -> DataFrame:
     """One score per (room, timestamp, name): the greatest score, POSITIVE first on ties."""
-    s = scores.where(F.col("topic") == F.lit(topic)).dropDuplicates()
-    best = s.groupBy(*MATCH_KEY).agg(
+    return greatest_score(scores.where(F.col("topic") == F.lit(topic)))
+
+
+def greatest_score(scores: DataFrame) -> DataFrame:
+    """The greatest score of each (room, timestamp, name), POSITIVE first on ties."""
+    best = scores.groupBy(*MATCH_KEY).agg(
         F.max_by(F.struct("label", "score"),
                  F.struct("score", (F.col("label") == F.lit("POSITIVE")).alias("p"))).alias("_b"))
     return best.select(*MATCH_KEY, F.col("_b.label").alias("label"), F.col("_b.score").alias("score"))
@@ -242,14 +246,18 @@ def room_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg(msg_sent).alias("mean_sentiment")))
 
 
-def chat_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's messages grouped into 200 ms release batches."""
-    msgs = messages_of(chat_events(spark, data_dir), ["messages"])
-    return (msgs.groupBy("room", floor_ns(F.col("timestamp"), BATCH_NS).alias("batch_start"))
+def time_batches(messages: DataFrame, width_ns: int = BATCH_NS) -> DataFrame:
+    """Row count, first and last time of each room's tumbling windows, aligned to the epoch."""
+    return (messages.groupBy("room", floor_ns(F.col("timestamp"), width_ns).alias("batch_start"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
                  F.max("timestamp").alias("last_ts")))
 
 
+def chat_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's messages grouped into 200 ms release batches."""
+    return time_batches(messages_of(chat_events(spark, data_dir), ["messages"]))
+
+
 def packets(events: DataFrame) -> DataFrame:
     """Parameter packets per topic, room and second: sorted timestamps and aligned string arrays."""
     ev = events.withColumn("bucket_start", floor_ns(F.col("timestamp"), 1_000_000_000))

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.times import floor_timestamp, parse_event_time
+from eventide.functions.times import NS_PER_HOUR, floor_div, floor_timestamp, parse_event_time
 from eventide.functions.text import censor_words
+from eventide.operators.ordered import running
+from eventide.operators.records import latest_per_key
 from eventide.plans import books, chat, gauges, ticks, topics
 from eventide.streaming import sinks, stateful
 
@@ -89,17 +91,17 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, nam
 # -- CPU alerts ---------------------------------------------------------------
 
 def cpu_alerts_stream(spark: SparkSession, source: str, alerts_path: str, outbox_path: str, checkpoint: str,
-                      dedup_delay: str = "10 minutes", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Alert on every CPU reading above 50; publish alerts keyed by stream and queue the outbox.
 
-    Redeliveries are dropped within the watermark delay; both outputs are
-    written per batch id, so a replayed batch replaces itself and a restart
-    on the checkpoint neither repeats nor skips alerts.
+    Readings may arrive in any order and however late.  The state holds the
+    key of each alert, not of each reading, and drops redelivered ones.  Both
+    outputs are written per batch id and a replayed batch is skipped, so a
+    restart on the checkpoint neither repeats nor skips alerts.
     """
     readings = file_topic(spark, source, GAUGE_SCHEMA, max_files_per_trigger)
-    cpu = (readings.where(F.col("parameter") == F.lit(gauges.CPU))
-           .withWatermark("ts", dedup_delay).dropDuplicatesWithinWatermark(["stream_id", "seq"]))
-    alerts = gauges.cpu_alerts(cpu)
+    alerts = gauges.cpu_alerts(readings.where(F.col("parameter") == F.lit(gauges.CPU))).dropDuplicates(
+        ["stream_id", "seq"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -114,7 +116,10 @@ def cpu_alerts_stream(spark: SparkSession, source: str, alerts_path: str, outbox
 
 def episode_events_stream(spark: SparkSession, source: str, states_path: str, averages_path: str,
                           checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """PressureState changes on the stream's key and PressureAverage rows on a separate output."""
+    """PressureState changes on the stream's key and PressureAverage rows on a separate output.
+
+    Readings may arrive in any order; one that comes before its predecessors waits for them in state.
+    """
     readings = file_topic(spark, source, GAUGE_SCHEMA, max_files_per_trigger)
     changes = stateful.episode_stream(readings.where(F.col("parameter") == F.lit(gauges.PRESSURE)))
 
@@ -187,8 +192,8 @@ def downsample_stream_job(spark: SparkSession, source: str, output_path: str, ch
                 F.lit(f"{field}_1m").alias("measurement"),
                 F.create_map(F.lit("machineId"), F.col("machineId")).alias("tags"),
                 F.map_filter(F.create_map(F.lit(field), F.col("value")), lambda k, v: v.isNotNull()).alias("fields"),
-                F.date_trunc("millisecond", "window_end").alias("time"), F.lit(batch_id).alias("batch"))
-            sinks.write_points(points, points_path, rejected_path or points_path + "_rejected")
+                F.date_trunc("millisecond", "window_end").alias("time"))
+            sinks.write_points(points, points_path, rejected_path or points_path + "_rejected", batch_id)
         batch.unpersist()
 
     return _start(windows, sink, checkpoint)
@@ -201,7 +206,7 @@ def tick_load_stream(spark: SparkSession, source: str, table_path: str, quaranti
                      retry_delay_seconds: float = 60.0) -> StreamingQuery:
     """Load JSON lines into the typed tick table, one atomic append per micro-batch.
 
-    Each batch is written as its own partition, replaced on replay, so the
+    Each batch is written as its own partition, skipped on replay, so the
     table holds every valid line exactly once however often the load stops
     and restarts.  Malformed lines go to the quarantine with their reason;
     the audit records each batch's row count and time range.
@@ -223,11 +228,6 @@ def tick_load_stream(spark: SparkSession, source: str, table_path: str, quaranti
     return _start(lines, sink, checkpoint)
 
 
-def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All committed batches of an append-by-batch table."""
-    return spark.read.parquet(table_path)
-
-
 # -- vector collection ingest -------------------------------------------------
 
 def vector_ingest_stream(spark: SparkSession, source: str, collection_path: str, added_path: str,
@@ -274,7 +274,7 @@ def ship_log_lines(lines: DataFrame, topic_path: str, batch_id: int = 0, compres
 
 def read_shipped_hosts(spark: SparkSession, topic_path: str) -> DataFrame:
     """The reading side: key as text and the host of each shipped log line."""
-    recs = spark.read.parquet(topic_path)
+    recs = sinks.read_batches(spark, topic_path)
     return recs.select(F.decode("key", "UTF-8").alias("key"), topics.log_host(F.col("value")).alias("host"))
 
 
@@ -301,14 +301,48 @@ def moderation_stream(spark: SparkSession, source: str, words: list[str], saniti
 
 def running_sentiment_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Scored messages with signed sentiment and the room's running mean, state kept per room."""
+    """Publish scored messages with signed sentiment and the room's running mean, whatever order they arrive in.
+
+    A late score changes the means of all later messages of its room, so each
+    micro-batch publishes a room anew from the hour of its earliest new score
+    on.  Everything before that hour enters as one sum and count per room and
+    hour, kept beside the scores.  ``running_sentiment_table`` gives the
+    latest value of every message.
+    """
     scored = chat.with_signed(file_topic(spark, source, SCORED_SCHEMA, max_files_per_trigger))
-    out = stateful.running_mean_stream(scored)
+    scores_path, hours_path = output_path + "_scores", output_path + "_hours"
+    hours_schema = "room string, hour bigint, total double, n bigint"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, output_path, batch_id)
-
-    return _start(out, sink, checkpoint)
+        hour = floor_div(F.col("timestamp"), NS_PER_HOUR)
+        new = (batch.where("sentiment is not null").withColumn("hour", hour)
+               .withColumn("day", floor_div(F.col("hour"), 24)))
+        sinks.append_batch(new, scores_path, batch_id, partition_by=["day"])
+        first_day = new.agg(F.min("day")).first()[0]
+        if first_day is None:
+            return
+        changed = new.groupBy("room").agg(F.min("hour").alias("_from"))
+        known = sinks.read_batches(spark, scores_path).where(F.col("day") >= first_day)
+        rows = chat.with_signed(chat.greatest_score(
+            known.join(changed, "room").where("hour >= _from"))).withColumn("hour", hour)
+        rows = rows.persist()
+        before = (sinks.read_latest(spark, hours_path, hours_schema, below=batch_id).join(changed, "room")
+                  .where("hour < _from").groupBy("room").agg(F.sum("total").alias("_total"), F.sum("n").alias("_n")))
+        sums = running(rows, ["room"], ["timestamp", "name"], F.col("hour"),
+                       {"_s": ("sum", "sentiment"), "_c": ("count", "sentiment")}).join(before, "room", "left")
+        mean = (F.col("_s") + F.coalesce("_total", F.lit(0.0))) / (F.col("_c") + F.coalesce("_n", F.lit(0)))
+        sinks.append_batch(sums.select(*chat.MATCH_KEY, "label", "score", "sentiment",
+                                       mean.alias("average_sentiment")), output_path, batch_id)
+        hours = rows.groupBy("room", "hour").agg(F.sum("sentiment").alias("total"), F.count("sentiment").alias("n"))
+        sinks.upsert_snapshot(hours, hours_path, ["room", "hour"], batch_id)
+        rows.unpersist()
+
+    return _start(scored, sink, checkpoint)
+
+
+def running_sentiment_table(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every scored message with its running mean as last published."""
+    return latest_per_key(sinks.read_batches(spark, output_path), chat.MATCH_KEY, ["batch_id"]).drop("batch_id")
 
 
 # -- vehicle peaks --------------------------------------------------------------
@@ -324,14 +358,13 @@ def fleet_step(batch: DataFrame, state_path: str, version: int) -> DataFrame:
     value, and their per-timestamp sums are prefix-summed over time on top
     of the stored fleet total.  Batches must arrive in event-time order.
     """
-    from eventide.operators.ordered import previous_row, running, time_chunk
+    from eventide.operators.ordered import previous_row, time_chunk
 
     spark = batch.sparkSession
     classes = list(FLEET)
     hw = batch.select("key", "timestamp", *[F.col(f"max_{c}").alias(c) for c in classes])
-    prior = [v for v in sinks.committed_versions(spark, state_path) if v < version]
-    stored = spark.read.parquet(f"{state_path}/{sinks.VERSION_PREFIX}{prior[-1]}") if prior else \
-        spark.createDataFrame([], "key string, timestamp bigint, " + ", ".join(f"{c} double" for c in classes))
+    stored = sinks.read_latest(spark, state_path, "key string, timestamp bigint, " + ", ".join(
+        f"{c} double" for c in classes), below=version)
     p = previous_row(hw, ["key"], ["timestamp"], time_chunk("timestamp", 3_600_000_000_000), classes, out="_p")
     p = p.join(stored.select("key", *[F.col(c).alias(f"_s_{c}") for c in classes]), "key", "left")
     inc = p.select("timestamp", *[(F.col(c) - F.coalesce(F.col(f"_p.{c}"), F.col(f"_s_{c}"), F.lit(0.0))).alias(c)
@@ -386,21 +419,19 @@ def point_batch_stream_job(spark: SparkSession, source: str, output_path: str, c
 
 
 def chat_time_batch_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str,
-                               batch_ms: int = 200, delay: str = "1 second",
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Group each room's messages into epoch-aligned ``batch_ms`` windows, emitted once each closes.
+                               batch_ms: int = 200, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Group each room's messages into epoch-aligned ``batch_ms`` windows.
 
-    Event time is the nanosecond ``timestamp`` (truncated to microseconds for
-    the window); the watermark delay bounds how late a message may arrive.
+    Every micro-batch publishes its share of each window at once.  A message
+    that arrives late adds another share, and ``time_batch_table`` puts the
+    shares together, so none is dropped and no window has to be kept in state.
     """
-    from eventide.functions.times import ns_to_timestamp
+    msgs = chat.messages_of(file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger), ["messages"])
+    return _start(msgs, lambda b, i: sinks.append_batch(chat.time_batches(b, batch_ms * 1_000_000), output_path, i),
+                  checkpoint)
 
-    ev = file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger)
-    msgs = ev.where(F.col("topic") == F.lit("messages")).withColumn("_et", ns_to_timestamp(F.col("timestamp")))
-    win = (msgs.withWatermark("_et", delay)
-           .groupBy("room", F.window("_et", f"{batch_ms} milliseconds").alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"),
-                F.max("timestamp").alias("last_ts")))
-    out = win.select("room", (F.unix_micros(F.col("w.start")) * F.lit(1000)).alias("batch_start"),
-                     "rows", "first_ts", "last_ts")
-    return _start(out, lambda b, i: sinks.append_batch(b, output_path, i), checkpoint)
+
+def time_batch_table(spark: SparkSession, output_path: str) -> DataFrame:
+    """All release batches published so far, one row each."""
+    return (sinks.read_batches(spark, output_path).groupBy("room", "batch_start")
+            .agg(F.sum("rows").alias("rows"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))

@@ -1,13 +1,17 @@
 """Replay-safe sinks for micro-batches and batch jobs.
 
 A streaming query replays its last micro-batch after a failure, so every
-sink here is idempotent in the batch id, and none of them deletes anything:
-
-* ``append_batch`` writes the batch as its own partition unless that
-  partition is already committed, so writing batch 7 twice leaves one copy;
-* ``upsert_snapshot`` writes a new version of a keyed table, numbered by
-  the batch id, from the latest committed version; a replay of a committed
-  version is skipped;
+sink here is idempotent in the batch id, and none of them deletes anything.
+Each attempt at a write has a folder of its own and counts once Spark has put
+its ``_SUCCESS`` marker there.  What a crash left half-written is never read,
+and the replay writes the whole batch again beside it.
+
+* ``append_batch`` adds a batch to a table unless that batch is already
+  committed, so writing batch 7 twice leaves one copy; ``read_batches`` reads
+  the committed batches;
+* ``upsert_snapshot`` and ``merge_snapshot`` write a new version of a keyed
+  table, numbered by the batch id.  Keys are spread over hash buckets, and a
+  version holds only the buckets that it changes;
 * ``deliver`` hands an outbox to a sender and records a status per row,
   keyed by an idempotency key the sender can honour.
 
@@ -17,15 +21,22 @@ configuration.
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.records import upsert
+from eventide.operators.records import latest_per_key, upsert
 
-VERSION_PREFIX = "version="
+BATCH = "batch_id"
+VERSION = "version"
+BUCKET = "hash_bucket"
+#: Hash buckets of a keyed table.  The number must stay the same for the life of a table.
+BUCKETS = 64
 BATCH_BITS = 40
 
 
@@ -34,70 +45,107 @@ def version_number(logic_version: int, batch_id: int) -> int:
     return (logic_version << BATCH_BITS) | batch_id
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths below ``folder`` that match a glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(re.sub(r"([\[\]{}*?\\])", r"\\\1", folder) + "/" + pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+
+
+def committed(spark: SparkSession, table_path: str, kind: str = BATCH) -> dict[int, str]:
+    """The folder of each finished write of a table by its batch or version number, ascending."""
+    found = {}
+    for marker in sorted(_matching(spark, table_path, f"{kind}=*/attempt=*/_SUCCESS"), reverse=True):
+        folder = marker.rpartition("/")[0]
+        found[int(folder.rpartition(f"/{kind}=")[2].partition("/")[0])] = folder
+    return dict(sorted(found.items()))
+
+
+def _write_attempt(df: DataFrame, table_path: str, kind: str, number: int, partition_by: Sequence[str] = (),
+                   **options: str) -> None:
+    folder = f"{table_path}/{kind}={number}/attempt=run-{uuid.uuid4().hex}"
+    df.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def append_batch(df: DataFrame, table_path: str, batch_id: int, compression: str = "snappy",
+                 partition_by: Sequence[str] = ()) -> None:
+    """Append one micro-batch as batch ``batch_id``, unless that batch is already committed."""
+    if batch_id not in committed(df.sparkSession, table_path):
+        _write_attempt(df, table_path, BATCH, batch_id, partition_by, compression=compression)
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers of ``table_path`` whose write finished (a ``_SUCCESS`` marker exists)."""
-    fs, root = _fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """All committed batches of an append-by-batch table, with their ``batch_id``."""
+    folders = committed(spark, table_path).values()
+    return spark.read.option("basePath", table_path).parquet(*folders).drop("attempt")
 
 
-def read_latest(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None (or an empty frame) if none."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
+def _latest_buckets(spark: SparkSession, table_path: str, below: int | None = None) -> dict[int, str]:
+    """The newest folder of each hash bucket, among versions before ``below``."""
+    attempts = {folder: v for v, folder in committed(spark, table_path, VERSION).items() if below is None or v < below}
+    newest: dict[int, tuple[int, str]] = {}
+    for path in _matching(spark, table_path, f"{VERSION}=*/attempt=*/{BUCKET}=*"):
+        folder, _, bucket = path.rpartition(f"/{BUCKET}=")
+        if folder in attempts:
+            newest[int(bucket)] = max(newest.get(int(bucket), (-1, "")), (attempts[folder], path))
+    return {bucket: path for bucket, (_, path) in newest.items()}
+
+
+def read_latest(spark: SparkSession, table_path: str, schema: str | None = None,
+                below: int | None = None) -> DataFrame | None:
+    """A keyed table as of its latest version, or that before ``below``.
+
+    Without any row yet it is an empty frame of ``schema``, or None if no schema is given.
+    """
+    buckets = _latest_buckets(spark, table_path, below)
+    if not buckets:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{versions[-1]}")
+    return spark.read.parquet(*buckets.values())
+
+
+def _write_version(updates: DataFrame, table_path: str, key: Sequence[str], version: int,
+                   merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write the hash buckets that ``updates`` touch, merged with what earlier versions hold in them."""
+    spark = updates.sparkSession
+    if version in committed(spark, table_path, VERSION):
+        return
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+    touched = {row[0] for row in updates.select(bucket).distinct().collect()}  # at most BUCKETS numbers
+    stored = [path for b, path in _latest_buckets(spark, table_path, version).items() if b in touched]
+    base = spark.read.parquet(*stored) if stored else updates.limit(0)
+    merged = merge(base, updates.select(*base.columns)).withColumn(BUCKET, bucket)
+    _write_attempt(merged.repartition(BUCKET), table_path, VERSION, version, [BUCKET])
 
 
 def upsert_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], version: int) -> int:
     """Write version ``version`` of a keyed table: the latest earlier version upserted with ``updates``.
 
     Only versions below ``version`` serve as the base, so replaying the
-    same batch id gives the same result.  The old versions are kept; the
-    table is never overwritten in place while it is read.
+    same batch id gives the same result.  Old versions are kept; the table is
+    never overwritten in place while it is read.
     """
-    spark = updates.sparkSession
-    committed = committed_versions(spark, table_path)
-    if version in committed:
-        return version
-    base_versions = [v for v in committed if v < version]
-    if base_versions:
-        base = spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{base_versions[-1]}")
-        result = upsert(base, updates.select(*base.columns), key)
-    else:
-        result = updates
-    # Append into the version folder: an earlier failed attempt left only
-    # uncommitted temporary files there, which readers ignore.
-    result.write.mode("append").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
+    _write_version(updates, table_path, key, version, lambda stored, new: upsert(stored, new, key))
     return version
 
 
+def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], order: Sequence[str],
+                   version: int) -> DataFrame:
+    """Write version ``version``: per key, the row with the greatest ``order`` among stored and new rows.
+
+    Returns the rows of ``updates`` whose key was not stored before (what
+    this version adds).  Re-running the same version gives the same table.
+    """
+    _write_version(updates, table_path, key, version,
+                   lambda stored, new: latest_per_key(stored.unionByName(new), key, order))
+    stored = read_latest(updates.sparkSession, table_path, below=version)
+    return updates if stored is None else updates.join(stored.select(*key), list(key), "left_anti")
+
+
 def with_retries(write: Callable[[], None], attempts: int = 3, delay_seconds: float = 60.0) -> None:
     """Run a batch write, retrying after ``delay_seconds`` when it fails.
 
-    The writes here commit per job (files become visible only on success),
-    so a failed attempt leaves nothing behind and retrying is safe.
+    Meant for the writes of this module, which never read what a failed attempt left behind.
     """
-    import time
-
     for attempt in range(attempts):
         try:
             write()
@@ -108,46 +156,6 @@ def with_retries(write: Callable[[], None], attempts: int = 3, delay_seconds: fl
             time.sleep(delay_seconds)
 
 
-def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], order: Sequence[str],
-                   version: int) -> DataFrame:
-    """Write version ``version``: per key, the row with the greatest ``order`` among stored and new rows.
-
-    Returns the rows of ``updates`` whose key was not stored before (what
-    this version adds).  Re-running the same version gives the same table.
-    """
-    from eventide.operators.records import latest_per_key
-
-    spark = updates.sparkSession
-    committed = committed_versions(spark, table_path)
-    base_versions = [v for v in committed if v < version]
-    if base_versions:
-        stored = spark.read.parquet(f"{table_path}/{VERSION_PREFIX}{base_versions[-1]}")
-        added = updates.join(stored.select(*key), list(key), "left_anti")
-        merged = latest_per_key(stored.unionByName(updates.select(*stored.columns)), key, order)
-    else:
-        added, merged = updates, latest_per_key(updates, key, order)
-    if version not in committed:
-        merged.write.mode("append").parquet(f"{table_path}/{VERSION_PREFIX}{version}")
-    return added
-
-
-def append_batch(df: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet",
-                 compression: str | None = None) -> None:
-    """Append one micro-batch as partition ``batch_id``, unless that batch is already committed.
-
-    A partition folder only appears when its write job commits, so an
-    existing ``batch_id=<n>`` folder means batch ``n`` is complete and a
-    replay of it writes nothing.  ``compression`` (for example ``"gzip"``)
-    compresses the files; readers decompress transparently.
-    """
-    if _exists(df.sparkSession, f"{table_path}/batch_id={batch_id}"):
-        return
-    w = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
-    if compression:
-        w = w.option("compression", compression)
-    w.partitionBy("batch_id").format(fmt).save(table_path)
-
-
 def upsert_vectors(updates: DataFrame, collection_path: str, version: int, dim: int) -> int:
     """Upsert collection entries by ``id`` as a new version; wrong-dimension vectors are refused.
 
@@ -222,18 +230,17 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(header=True, nullValue="", **as_read).csv(path)
 
 
-def write_points(points: DataFrame, path: str, rejected_path: str) -> None:
-    """Store measurement points partitioned by measurement and UTC date.
+def write_points(points: DataFrame, path: str, rejected_path: str, batch_id: int) -> None:
+    """Store a batch of measurement points, partitioned by measurement and UTC date.
 
     A point that cannot be stored (no time, or no field at all) is not
     dropped silently: it goes to ``rejected_path`` with a reason, and the
-    rest of the write goes on.  Points are stored at least once; a point is
-    identified by measurement, tags and time, so a reader can drop repeats.
+    rest of the write goes on.  A replayed batch is stored once.
     """
     ok = F.col("time").isNotNull() & (F.size("fields") > 0)
     reason = F.when(F.col("time").isNull(), F.lit("no_time")).otherwise(F.lit("no_fields"))
     points.persist()
-    (points.where(ok).withColumn("date", F.to_date("time"))
-     .write.mode("append").partitionBy("measurement", "date").parquet(path))
-    points.where(~ok).withColumn("reason", reason).write.mode("append").parquet(rejected_path)
+    append_batch(points.where(ok).withColumn("date", F.to_date("time")), path, batch_id,
+                 partition_by=["measurement", "date"])
+    append_batch(points.where(~ok).withColumn("reason", reason), rejected_path, batch_id)
     points.unpersist()

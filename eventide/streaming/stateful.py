@@ -3,10 +3,15 @@
 Spark rejects ordered window functions on streaming DataFrames, so the
 streaming forms keep what crosses a micro-batch in per-key state with
 ``applyInPandasWithState``.  Rows of one key reach the function unsorted
-and possibly in several Arrow batches; each function gathers and sorts
-them, keeps the last order value in state and skips rows at or behind it
-(replays and redeliveries), so results do not depend on how the input was
-cut into micro-batches.  State per key is a few numbers.
+and possibly in several Arrow batches; each function gathers and sorts them, so
+results do not depend on how the input was cut into micro-batches.
+
+Gauge readings carry gap-free positions and may arrive in any order: one
+that is ahead of its turn waits in state.  The other streams arrive in order
+within a key, apart from redeliveries.  They keep the last order value and
+skip rows at or behind it, and their state is a few numbers per key.  Limit
+the files per trigger when a long history is replayed, since one task holds
+a key's rows of one micro-batch.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.geo import vincenty_m
 
 EPISODE_OUT = "stream_id string, seq long, ts timestamp, state string, episode_no int, episode_mean double"
-EPISODE_STATE = "last_seq long, active boolean, episode_no int, total double, n long"
+EPISODE_STATE = ("next_seq long, active boolean, episode_no int, total double, n long, "
+                 "waiting array<struct<seq: long, ts: timestamp, value: double>>")
 
 
 def _gather(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
@@ -32,14 +38,16 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
 
 
 def _episodes(key, pdfs, state: GroupState):
-    rows = _gather(pdfs, "seq")
-    last_seq, active, ep, total, n = state.get if state.exists else (None, False, 0, 0.0, 0)
+    next_seq, active, ep, total, n, waiting = state.get if state.exists else (0, False, 0, 0.0, 0, [])
+    waiting = {seq: (ts, value) for seq, ts, value in waiting}
+    for rows in pdfs:
+        rows = rows[rows["seq"] >= next_seq]
+        waiting.update(zip(rows["seq"].tolist(), zip(rows["ts"], rows["value"].tolist())))
     out = []
-    for seq, ts, value in zip(rows.get("seq", []), rows.get("ts", []), rows.get("value", [])):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        last_seq = int(seq)
-        if value is None or (isinstance(value, float) and np.isnan(value)):
+    while next_seq in waiting:
+        seq, (ts, value) = next_seq, waiting.pop(next_seq)
+        next_seq += 1
+        if value is None or np.isnan(value):
             continue
         now = value > 0
         if active:
@@ -50,15 +58,18 @@ def _episodes(key, pdfs, state: GroupState):
             total, n = 0.0, 0
         elif active and not now:
             out.append((key[0], seq, ts, "OFF", ep, total / n))
-        active = bool(now)
-    if last_seq is not None:
-        state.update((last_seq, active, ep, float(total), int(n)))
+        active = now
+    state.update((next_seq, active, ep, total, n, [(seq, ts, value) for seq, (ts, value) in waiting.items()]))
     if out:
         yield pd.DataFrame(out, columns=["stream_id", "seq", "ts", "state", "episode_no", "episode_mean"])
 
 
 def episode_stream(readings: DataFrame) -> DataFrame:
-    """Streaming ON/OFF changes and closed-episode means per ``stream_id``, ordered by ``seq``."""
+    """Streaming ON/OFF changes and closed-episode means per ``stream_id``, ordered by ``seq``.
+
+    ``seq`` counts a stream's readings from 0.  A reading is judged once all before it have arrived; until
+    then it waits in state, and those behind a reading that never comes are not judged at all.
+    """
     return (readings.select("stream_id", "seq", "ts", "value").groupBy("stream_id")
             .applyInPandasWithState(_episodes, EPISODE_OUT, EPISODE_STATE, "append", GroupStateTimeout.NoTimeout))
 
@@ -145,37 +156,6 @@ def downsample_stream(readings: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
-MEAN_OUT = "room string, timestamp long, name string, label string, score double, sentiment double, " \
-           "average_sentiment double"
-MEAN_STATE = "last_ts long, last_name string, total double, n long"
-
-
-def _running_mean(key, pdfs, state: GroupState):
-    rows = _gather(pdfs, ["timestamp", "name"])
-    last_ts, last_name, total, n = state.get if state.exists else (None, None, 0.0, 0)
-    out = []
-    for ts, name, label, score, s in zip(rows.get("timestamp", []), rows.get("name", []), rows.get("label", []),
-                                         rows.get("score", []), rows.get("sentiment", [])):
-        if last_ts is not None and (ts, name) <= (last_ts, last_name):
-            continue
-        last_ts, last_name = int(ts), name
-        if s is None or (isinstance(s, float) and np.isnan(s)):
-            continue
-        total, n = total + float(s), n + 1
-        out.append((key[0], ts, name, label, score, s, total / n))
-    if last_ts is not None:
-        state.update((last_ts, last_name, float(total), int(n)))
-    if out:
-        yield pd.DataFrame(out, columns=["room", "timestamp", "name", "label", "score", "sentiment",
-                                         "average_sentiment"])
-
-
-def running_mean_stream(scored: DataFrame) -> DataFrame:
-    """Per room, in (timestamp, name) order, the mean of all signed scores so far, this one included."""
-    return (scored.select("room", "timestamp", "name", "label", "score", "sentiment").groupBy("room")
-            .applyInPandasWithState(_running_mean, MEAN_OUT, MEAN_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
 PEAK_OUT = "key string, timestamp long, max_vehicles double, max_bus double, max_car double, " \
            "max_truck double, max_motorcycle double, changed boolean"
 PEAK_STATE = "last_ts long, queue_ts array<long>, queue_v array<double>, last_emitted double, " \

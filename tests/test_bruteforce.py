@@ -155,9 +155,10 @@ def test_points_maps_and_sink(spark, data_root, folder, tmp_path):
         fields = {k: src[k] for k in ("temperature", "load", "power", "vibration")
                   if src[k] is not None and not (isinstance(src[k], float) and math.isnan(src[k]))}
         assert r.tags == tags and r.fields == pytest.approx(fields)
-    sinks.write_points(pts, str(tmp_path / "points"), str(tmp_path / "rejected"))
-    stored = spark.read.parquet(str(tmp_path / "points"))
-    rejected = spark.read.parquet(str(tmp_path / "rejected")).count() if os.path.exists(tmp_path / "rejected") else 0
+    for _ in range(2):  # the second write is a replay
+        sinks.write_points(pts, str(tmp_path / "points"), str(tmp_path / "rejected"), 0)
+    stored = sinks.read_batches(spark, str(tmp_path / "points"))
+    rejected = sinks.read_batches(spark, str(tmp_path / "rejected")).count()
     assert stored.count() + rejected == pts.count()
     assert set(stored.columns) >= {"measurement", "date", "tags", "fields", "time"}
 

@@ -30,7 +30,7 @@ def test_poller_fetches_every_row_once_and_retries_without_moving(spark, sf0001,
     last = base.agg(F.max("event_time")).first()[0]
     polls = poller.poll_until((last + __import__("datetime").timedelta(seconds=1)).isoformat())
     assert polls >= 2 and read_cursor(spark, cursor)["poll_no"] == polls - 1
-    got = spark.read.parquet(out)
+    got = sinks.read_batches(spark, out)
     assert got.count() == base.count()
     assert got.select("received_at").distinct().count() == base.count()
     want = machines.poll_numbers(machines.machine_readings(spark, sf0001), interval_seconds=6 * 3600)
@@ -55,14 +55,14 @@ def test_vector_stream_two_loads(spark, sf001, tmp_path):
     coll, added, quar, ckpt = (str(tmp_path / n) for n in ("coll", "added", "quar", "ckpt"))
     docs.where("load_no = 1").coalesce(1).write.parquet(src)
     jobs.vector_ingest_stream(spark, src, coll, added, quar, ckpt).awaitTermination()
-    first_added = jobs.read_batches(spark, added).count()
+    first_added = sinks.read_batches(spark, added).count()
     docs.where("load_no = 2").coalesce(1).write.mode("append").parquet(src)
     jobs.vector_ingest_stream(spark, src, coll, added, quar, ckpt).awaitTermination()
     table = jobs.collection_table(spark, coll)
     want = books.vector_ingest_job(spark, sf001)
     cols = ["id", "doc_name", "doc_descr", "doc_author", "doc_year", "vector"]
     assert spark_rows(table.select(*cols))[1] == spark_rows(want.select(*cols))[1]
-    second = jobs.read_batches(spark, added).where(F.col("batch_id") == 1).select(*books.CONTENT)
+    second = sinks.read_batches(spark, added).where(F.col("batch_id") == 1).select(*books.CONTENT)
     assert spark_rows(second)[1] == spark_rows(books.vector_incremental_ingest(spark, sf001))[1]
     assert first_added == books.collection(docs.where("load_no = 1")).count()
     with pytest.raises(ValueError):
@@ -124,8 +124,8 @@ def test_downsample_stream_writes_points(spark, sf0001, tmp_path):
     raw.coalesce(1).write.parquet(src)
     out, pts = str(tmp_path / "out"), str(tmp_path / "points")
     jobs.downsample_stream_job(spark, src, out, str(tmp_path / "ckpt"), points_path=pts).awaitTermination()
-    windows = jobs.read_batches(spark, out)
-    stored = spark.read.parquet(pts)
+    windows = sinks.read_batches(spark, out)
+    stored = sinks.read_batches(spark, pts)
     assert stored.count() == windows.count() > 0
     assert stored.where(F.col("measurement") != "temperature_1m").count() == 0
 

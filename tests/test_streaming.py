@@ -1,7 +1,9 @@
 """Stream forms equal the batch plans, across micro-batch splits, restarts and replays."""
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,18 +13,19 @@ from eventide.streaming import jobs, sinks
 from .reference import assert_close, spark_rows
 
 
-def _split(df, path, order_col, parts):
-    """Write ``df`` as ``parts`` files in ``order_col`` ranges, each a later arrival."""
-    bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
-    edges = [None, *bounds, None]
+def _arrivals(rows, path, parts):
+    """Write the rows of a pyarrow table as ``parts`` files in their stored order, each a later arrival."""
+    os.makedirs(path)
+    size = -(-len(rows) // parts)
     for i in range(parts):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order_col) > lo)
-        if hi is not None:
-            cond = cond & (F.col(order_col) <= hi)
-        df.where(cond).coalesce(1).write.mode("append").parquet(path)
+        name = os.path.join(path, f"part-{i:03}.parquet")
+        pq.write_table(rows.slice(i * size, size), name)
+        os.utime(name, (1_000_000 + i, 1_000_000 + i))
+
+
+def _deliver(folder, table, path, parts):
+    """A table's rows in delivery order, as files that arrive one after another."""
+    _arrivals(pq.read_table(os.path.join(folder, f"{table}.parquet")), path, parts)
 
 
 def _run(query):
@@ -32,15 +35,15 @@ def _run(query):
 
 def test_episode_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "gauges")
-    _split(gauges.gauge_readings(spark, sf001), src, "seq", 4)
+    _deliver(sf001, "gauge_readings", src, 4)
     q = jobs.episode_events_stream(spark, src, str(tmp_path / "states"), str(tmp_path / "avgs"),
                                    str(tmp_path / "ckpt"), max_files_per_trigger=1)
     _run(q)
-    got = jobs.read_batches(spark, str(tmp_path / "states")).select(
+    got = sinks.read_batches(spark, str(tmp_path / "states")).select(
         "stream_id", "seq", "ts", "state", "episode_no", "episode_mean")
     want = gauges.pressure_episode_job(spark, sf001)
     assert spark_rows(got)[1] == spark_rows(want)[1]
-    avgs = jobs.read_batches(spark, str(tmp_path / "avgs"))
+    avgs = sinks.read_batches(spark, str(tmp_path / "avgs"))
     assert avgs.count() == want.where(F.col("state") == "OFF").count()
 
 
@@ -78,12 +81,12 @@ def test_tick_load_restart_and_replay_is_exactly_once(spark, sf001, tmp_path):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     _run(jobs.tick_load_stream(spark, src, table, quar, audit, ckpt, max_files_per_trigger=1))
-    got = jobs.read_batches(spark, table)
+    got = sinks.read_batches(spark, table)
     assert got.count() == got.select("line_no").distinct().count()
     want = ticks.game_tick_load_job(spark, sf001)
     cols = ["line_no", "steamid", "tick", "round"]
     assert spark_rows(got.select(*cols))[1] == spark_rows(want.select(*cols))[1]
-    q = jobs.read_batches(spark, quar).select("line_no", "line", "reason")
+    q = sinks.read_batches(spark, quar).select("line_no", "line", "reason")
     assert spark_rows(q)[1] == spark_rows(ticks.game_ticks_quarantine(spark, sf001))[1]
 
 
@@ -98,7 +101,7 @@ def test_downsample_stream_closed_windows_equal_batch(spark, sf001, tmp_path):
             .write.mode("append").parquet(src)
     _run(jobs.downsample_stream_job(spark, src, str(tmp_path / "out"), str(tmp_path / "ckpt"),
                                     max_files_per_trigger=1))
-    got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id")
+    got = sinks.read_batches(spark, str(tmp_path / "out")).drop("batch_id")
     batch = machines.machine_downsample_job(spark, sf001)
     # The newest window of each machine is still open at the end of the stream.
     last = batch.groupBy("machineId").agg(F.max("window_end").alias("_last"))
@@ -108,12 +111,12 @@ def test_downsample_stream_closed_windows_equal_batch(spark, sf001, tmp_path):
 
 def test_cpu_alert_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "gauges")
-    _split(gauges.gauge_readings(spark, sf001), src, "seq", 3)
+    _deliver(sf001, "gauge_readings", src, 8)
     alerts, outbox, ckpt = str(tmp_path / "alerts"), str(tmp_path / "outbox"), str(tmp_path / "ckpt")
-    _run(jobs.cpu_alerts_stream(spark, src, alerts, outbox, ckpt, dedup_delay="1000 days", max_files_per_trigger=1))
-    got = jobs.read_batches(spark, outbox).select("idem_key", "text", "channel")
+    _run(jobs.cpu_alerts_stream(spark, src, alerts, outbox, ckpt, max_files_per_trigger=1))
+    got = sinks.read_batches(spark, outbox).select("idem_key", "text", "channel")
     assert spark_rows(got)[1] == spark_rows(gauges.cpu_alert_outbox(spark, sf001))[1]
-    topic = jobs.read_batches(spark, alerts)
+    topic = sinks.read_batches(spark, alerts)
     assert topic.where(F.decode("key", "UTF-8").startswith("host-")).count() == got.count()
 
 
@@ -127,6 +130,36 @@ def test_upsert_snapshot_replay(spark, tmp_path):
     assert got == [(1, 3.0), (2, 1.0)]
 
 
+def _leave_partial(path, source):
+    """What a crash in the middle of a commit leaves: some of the files and no marker."""
+    os.makedirs(path)
+    name = next(n for n in os.listdir(source) if n.endswith(".parquet"))
+    shutil.copy(os.path.join(source, name), path)
+
+
+def test_half_written_attempts_are_never_read(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "made"))
+    table, keyed = tmp_path / "batches", tmp_path / "keyed"
+    _leave_partial(table / "batch_id=0" / "attempt=run-0", tmp_path / "made")
+    _leave_partial(keyed / "version=0" / "attempt=run-0" / "hash_bucket=3", tmp_path / "made")
+    for _ in range(2):
+        sinks.append_batch(rows, str(table), 0)
+        sinks.upsert_snapshot(rows, str(keyed), ["k"], 0)
+    assert sinks.read_batches(spark, str(table)).drop("batch_id").exceptAll(rows).count() == 0
+    assert sinks.read_batches(spark, str(table)).count() == sinks.read_latest(spark, str(keyed)).count() == 100
+
+
+def test_update_of_one_key_writes_one_bucket(spark, tmp_path):
+    table = str(tmp_path / "keyed")
+    sinks.upsert_snapshot(spark.range(500).selectExpr("id k", "0 v"), table, ["k"], 0)
+    sinks.upsert_snapshot(spark.range(7, 8).selectExpr("id k", "1 v"), table, ["k"], 1)
+    folder = sinks.committed(spark, table, sinks.VERSION)[1]
+    assert len([n for n in os.listdir(folder.removeprefix("file:")) if n.startswith("hash_bucket=")]) == 1
+    got = {r.k: r.v for r in sinks.read_latest(spark, table).collect()}
+    assert got == {k: int(k == 7) for k in range(500)}
+
+
 def test_deliver_records_sender_status(spark):
     outbox = spark.createDataFrame([("s:1", "hi"), ("s:2", "yo")], "idem_key string, text string")
     off = sinks.deliver(outbox)
@@ -152,18 +185,20 @@ def test_running_sentiment_stream_and_moderation(spark, sf001, tmp_path):
     best = chat.best_score_per_key(chat.chat_scores(spark, sf001))
     scored = h.where("_scored").select("room", "timestamp", "name").join(best, ["room", "timestamp", "name"])
     src = str(tmp_path / "scored")
-    _split(scored, src, "timestamp", 3)
+    shuffled = scored.orderBy(F.xxhash64("room", "timestamp", "name")).toArrow()
+    _arrivals(shuffled, src, 4)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _run(jobs.running_sentiment_stream(spark, src, out, ckpt, max_files_per_trigger=1))
-    got = jobs.read_batches(spark, out).select("room", "timestamp", "name", "sentiment", "average_sentiment")
+    got = jobs.running_sentiment_table(spark, out).select(
+        "room", "timestamp", "name", "sentiment", "average_sentiment")
     # Sums are added in a different order than in the batch plan.
     assert_close(got, chat.room_running_sentiment(spark, sf001), ["room", "timestamp", "name"])
 
     ev_src = str(tmp_path / "events")
-    _split(chat.chat_events(spark, sf001), ev_src, "timestamp", 2)
+    _deliver(sf001, "chat_events", ev_src, 2)
     words = read_words(read_table(spark, sf001, "word_list"))
     _run(jobs.moderation_stream(spark, ev_src, words, str(tmp_path / "san"), str(tmp_path / "ckpt2")))
-    san = jobs.read_batches(spark, str(tmp_path / "san")).drop("batch_id").drop("topic")
+    san = sinks.read_batches(spark, str(tmp_path / "san")).drop("batch_id").drop("topic")
     want = chat.chat_moderation_job(spark, sf001).drop("topic")
     assert spark_rows(san.select(*want.columns))[1] == spark_rows(want)[1]
 
@@ -172,15 +207,15 @@ def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
     from eventide.plans import cameras
 
     src = str(tmp_path / "cams")
-    _split(cameras.camera_counts(spark, sf001), src, "timestamp", 3)
+    _deliver(sf001, "camera_counts", src, 3)
     changes, hw, ckpt = str(tmp_path / "changes"), str(tmp_path / "hw"), str(tmp_path / "ckpt")
     agg = str(tmp_path / "aggregated_data")
     _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1, aggregated_path=agg))
-    totals = jobs.read_batches(spark, agg).drop("batch_id")
+    totals = sinks.read_batches(spark, agg).drop("batch_id")
     assert_close(totals, cameras.camera_fleet_totals(spark, sf001), ["timestamp"])
-    got = jobs.read_batches(spark, changes).drop("batch_id")
+    got = sinks.read_batches(spark, changes).drop("batch_id")
     assert spark_rows(got)[1] == spark_rows(cameras.vehicle_peak_job(spark, sf001))[1]
-    last = jobs.read_batches(spark, hw).groupBy("key").agg(
+    last = sinks.read_batches(spark, hw).groupBy("key").agg(
         *[F.max(f"max_{c}").alias(f"max_{c}") for c in ["bus", "car", "truck", "motorcycle"]])
     want = cameras.camera_high_water(spark, sf001).drop("max_vehicles")
     assert spark_rows(last)[1] == spark_rows(want)[1]
@@ -190,23 +225,18 @@ def test_point_batches_and_chat_time_batches_streams(spark, sf001, tmp_path):
     from eventide.plans import chat
 
     src = str(tmp_path / "pts")
-    _split(tracks.track_points(spark, sf001), src, "id", 3)
+    _deliver(sf001, "track_points", src, 3)
     out = str(tmp_path / "batches")
     _run(jobs.point_batch_stream_job(spark, src, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
-    got = jobs.read_batches(spark, out).drop("batch_id")
+    got = sinks.read_batches(spark, out).drop("batch_id")
     full = tracks.track_point_batches(spark, sf001).where("points = 5")
     assert spark_rows(got)[1] == spark_rows(full)[1]
 
     ev_src = str(tmp_path / "chat")
-    events = chat.chat_events(spark, sf001)
-    _split(events, ev_src, "timestamp", 3)
-    # A made-up message far in the future moves the watermark past every real window.
-    late = spark.createDataFrame([("messages", 4_000_000_000_000_000_000, "zz-sentinel", "r", "n", None, None, None,
-                                   "x")], events.schema)
-    late.write.mode("append").parquet(ev_src)
+    _deliver(sf001, "chat_events", ev_src, 3)
     tb = str(tmp_path / "tb")
     _run(jobs.chat_time_batch_stream_job(spark, ev_src, tb, str(tmp_path / "ckpt2"), max_files_per_trigger=1))
-    got = jobs.read_batches(spark, tb).drop("batch_id").where("room <> 'zz-sentinel'")
+    got = jobs.time_batch_table(spark, tb)
     assert spark_rows(got)[1] == spark_rows(chat.chat_time_batches(spark, sf001))[1]
 
 
@@ -215,18 +245,14 @@ from hypothesis import strategies as st
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(cuts=st.lists(st.floats(0.05, 0.95), min_size=1, max_size=4, unique=True))
-def test_episode_stream_equals_batch_at_random_split_points(spark, sf0001, tmp_path_factory, cuts):
+@given(parts=st.integers(1, 7))
+def test_episode_stream_equals_batch_however_deliveries_are_cut(spark, sf0001, tmp_path_factory, parts):
     src_root = tmp_path_factory.mktemp("episodes")
-    readings = gauges.gauge_readings(spark, sf0001)
-    bounds = readings.approxQuantile("seq", sorted(cuts), 0.0)
-    edges = [float("-inf"), *bounds, float("inf")]
     src = str(src_root / "src")
-    for lo, hi in zip(edges, edges[1:]):
-        readings.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.mode("append").parquet(src)
+    _deliver(sf0001, "gauge_readings", src, parts)
     q = jobs.episode_events_stream(spark, src, str(src_root / "states"), str(src_root / "avgs"),
                                    str(src_root / "ckpt"), max_files_per_trigger=1)
     _run(q)
-    got = jobs.read_batches(spark, str(src_root / "states")).select(
+    got = sinks.read_batches(spark, str(src_root / "states")).select(
         "stream_id", "seq", "ts", "state", "episode_no", "episode_mean")
     assert_close(got, gauges.pressure_episode_job(spark, sf0001), ["stream_id", "seq"])
