@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -18,6 +19,8 @@ from collections.abc import Callable
 KEPT_PARTS = 1_500_000
 #: A space followed by more white space can fall into one token with it; zero bytes are used to part a text.
 IRREGULAR = re.compile(r" \s|\0")
+#: Marks that are always parted from a word before them; an apostrophe can belong to it.
+MARKS = string.punctuation.replace("'", "")
 
 # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -66,8 +69,9 @@ class TextEncoder:
         letters = text[1:] if self.spaces_count and text[:1] == " " else text
         if letters.isalpha():
             return self._letters(part, text, letters)
-        if text[-1:] in (".", ",") and text[-2:-1].isalnum():
-            return self.known[part[:-1]] + self.known[part[-1:]]
+        word = text.rstrip(MARKS)
+        if word != text and word[-1:].isalnum():
+            return self.known[word.encode()] + self.known[text[len(word):].encode()]
         head, line_end, tail = text.partition("\n")
         if head and tail and not head[-1].isspace() and not tail[0].isspace():
             return self.known[head.encode()] + self.known[b"\n"] + self.known[tail.encode()]

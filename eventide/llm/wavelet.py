@@ -89,10 +89,10 @@ class WaveletMatrix:
         """The whole sequence, read plane by plane from the lowest bit."""
         out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             dealt, out = out, np.empty_like(out)
-            out[~ones] = dealt[: self.zeros[level]]
-            out[ones] = dealt[self.zeros[level] :] | (1 << (len(self.planes) - 1 - level))
+            out[np.flatnonzero(~ones)] = dealt[: self.zeros[level]]
+            out[np.flatnonzero(ones)] = dealt[self.zeros[level] :] | (1 << (len(self.planes) - 1 - level))
         return out
 
 
@@ -102,7 +102,7 @@ def bit_planes(ids: np.ndarray, width: int) -> list[np.ndarray]:
     for bit in reversed(range(width)):
         ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
         planes.append(np.packbits(ones, bitorder="little"))
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
     return planes
 
 
