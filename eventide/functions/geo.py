@@ -3,11 +3,9 @@
 The distance between two points is the length of the shortest path on the
 ellipsoid surface, solved with Vincenty's inverse formula (1975), vectorised
 with NumPy over Arrow batches.  The iteration stops per pair when the
-longitude on the auxiliary sphere moves by less than 1e-12 rad.  Known
-limit: for nearly antipodal pairs (less than about half a degree from
-antipodal) the iteration does not converge and the value of the last of
-200 iterations is returned, which can be off by up to 0.5%; legs of real
-tracks are never near antipodal.
+longitude on the auxiliary sphere moves by less than 1e-12 rad.  It does not
+settle for nearly antipodal points (less than about half a degree from
+antipodal).  Their shortest path is found by its halfway point instead.
 """
 
 from __future__ import annotations
@@ -25,8 +23,36 @@ WGS84_F = 1 / 298.257223563
 KM_PER_MILE = 1.609344
 
 
-def vincenty_m(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12) -> np.ndarray:
+def vincenty_m(lat1, lon1, lat2, lon2) -> np.ndarray:
     """Ellipsoidal distance in metres between arrays of points in degrees."""
+    points = [np.asarray(x, dtype=float) for x in (lat1, lon1, lat2, lon2)]
+    dist, settled = _vincenty(*points)
+    far = ~settled & np.isfinite(dist)
+    if far.any():
+        dist[far] = _by_halfway_point(*[x[far] for x in points])
+    return dist
+
+
+def _by_halfway_point(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Distance of nearly antipodal points: the shortest way over a point a quarter turn from the first.
+
+    Any path between them crosses that circle, and both parts are short enough for the usual formula.  The
+    bearing of the crossing point is searched in all directions, then ever closer to the best one.
+    """
+    lat1, lon1, lat2, lon2 = (x[:, None] for x in (lat1, lon1, lat2, lon2))
+    phi, best, reach = np.radians(lat1), np.zeros_like(lat1), np.pi
+    for _ in range(5):
+        bearing = best + reach * np.linspace(-1, 1, 65)
+        lat = np.degrees(np.arcsin(np.cos(bearing) * np.cos(phi)))
+        lon = lon1 + np.degrees(np.arctan2(np.sin(bearing), -np.cos(bearing) * np.sin(phi)))
+        ways = _vincenty(lat1, lon1, lat, lon)[0] + _vincenty(lat, lon, lat2, lon2)[0]
+        best = np.take_along_axis(bearing, ways.argmin(axis=1)[:, None], axis=1)
+        reach /= 16
+    return ways.min(axis=1)
+
+
+def _vincenty(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and which of them the iteration settled on."""
     a, f = WGS84_A, WGS84_F
     b = a * (1 - f)
     lat1 = np.radians(np.asarray(lat1, dtype=float))
@@ -67,7 +93,7 @@ def vincenty_m(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
     d_sig = big_b * sin_sig * (cos2sm + big_b / 4 * (
         cos_sig * (-1 + 2 * cos2sm ** 2) - big_b / 6 * cos2sm * (-3 + 4 * sin_sig ** 2) * (-3 + 4 * cos2sm ** 2)))
     dist = b * big_a * (sig - d_sig)
-    return np.where(sin_sig == 0, 0.0, dist)
+    return np.where(sin_sig == 0, 0.0, dist), done
 
 
 @pandas_udf(DoubleType())

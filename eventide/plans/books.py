@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.jsonx import doc_key
+from eventide.functions.times import NS_PER_MINUTE
 from eventide.operators.ordered import sequence_numbers, time_chunk
 from eventide.operators.vectors import (CONTENT, approximate_neighbours, content_id, dot, exact_neighbours,
                                         l2_norm, valid_vector)
@@ -20,7 +21,6 @@ from eventide.sources.tables import read_table
 
 DIM = 48
 TOP_K = 10
-NS_PER_DAY = 86_400_000_000_000
 
 
 def book_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def book_doc_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_rows(docs: DataFrame) -> DataFrame:
     """The catalogue in (Timestamp, doc_uuid) order with an index from 0."""
-    n = sequence_numbers(docs, ["Timestamp", "doc_uuid"], time_chunk("Timestamp", NS_PER_DAY), out="index")
+    n = sequence_numbers(docs, ["Timestamp", "doc_uuid"], time_chunk("Timestamp", NS_PER_MINUTE), out="index")
     return n.select("index", "doc_name", "doc_descr", "doc_author", "doc_year", "load_no")
 
 

@@ -47,7 +47,7 @@ def emit_on_change(df: DataFrame, key: str, order: str, value: str, chunk: F.Col
 
 
 def vehicle_peaks(df: DataFrame, span_ns: int = NS_PER_DAY) -> DataFrame:
-    tm = trailing_maxima(df.dropDuplicates(), span_ns).select("key", "timestamp", "max_vehicles")
+    tm = trailing_maxima(df, span_ns).select("key", "timestamp", "max_vehicles")
     return emit_on_change(tm, "key", "timestamp", "max_vehicles", time_chunk("timestamp", NS_PER_HOUR))
 
 
@@ -76,7 +76,7 @@ def fleet_totals(df: DataFrame, camera_chunk_ns: int = NS_PER_HOUR, time_chunk_n
     lands in one task.
     """
     classes = list(FLEET_CLASSES)
-    per_ts = (df.dropDuplicates().groupBy("key", "timestamp")
+    per_ts = (df.groupBy("key", "timestamp")
               .agg(*[F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in classes]))
     chunk = time_chunk("timestamp", camera_chunk_ns)
     hw = running(per_ts, ["key"], ["timestamp"], chunk, {f"_hw_{c}": ("max", c) for c in classes})

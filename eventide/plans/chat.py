@@ -160,8 +160,9 @@ def room_running_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_sentiment_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean running sentiment per room and fixed bucket over the last five minutes."""
-    rs = room_running_sentiment(spark, data_dir)
-    as_of = rs.select(F.max("timestamp")).scalar()
+    h = history(messages_of(chat_events(spark, data_dir)), chat_scores(spark, data_dir))
+    rs = running_sentiment(h)
+    as_of = h.where("_scored").select(F.max("timestamp")).scalar()
     recent = rs.where((F.col("timestamp") >= as_of - F.lit(LOOKBACK_NS)) & (F.col("timestamp") <= as_of))
     return (recent.groupBy("room", floor_ns(F.col("timestamp"), BUCKET_NS).alias("bucket_start"))
             .agg(F.avg("average_sentiment").alias("mean_sentiment")))

@@ -20,19 +20,23 @@ def distinct_emails(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["ID"])
 
 
-def score_spam(df: DataFrame, model=None) -> DataFrame:
-    """ID, 0/1 spam flag (probability strictly above 0.5) and inference time in epoch ms.
+def flag_spam(df: DataFrame, model=None) -> DataFrame:
+    """Each distinct email with a 0/1 ``Spamflag`` (probability strictly above 0.5).
 
-    Without a model, one is fitted on the labelled emails.  The output
-    carries no message text.
+    Without a model, one is fitted on the labelled emails.
     """
     mails = distinct_emails(df)
     if model is None:
         labelled = mails.where(F.col("is_spam").isNotNull())
         model = fit_text_model(labelled, F.col("Message"), F.col("is_spam"))
-    scored = positive_probability(model, mails.select("ID", "Message"), F.col("Message"))
-    return scored.select("ID", probability_flag(F.col("p_positive")).alias("Spamflag"),
-                         F.unix_millis(F.current_timestamp()).alias("TimestampInference"))
+    scored = positive_probability(model, mails.select("ID", "Message", "is_spam"), F.col("Message"))
+    return scored.withColumn("Spamflag", probability_flag(F.col("p_positive"))).drop("p_positive")
+
+
+def score_spam(df: DataFrame, model=None) -> DataFrame:
+    """ID, spam flag and inference time in epoch ms of each distinct email, without its text."""
+    return flag_spam(df, model).select("ID", "Spamflag",
+                                       F.unix_millis(F.current_timestamp()).alias("TimestampInference"))
 
 
 def spam_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +45,11 @@ def spam_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_flags(mails: DataFrame, flags: DataFrame) -> DataFrame:
-    """Each distinct email with its label as read and the returned flag."""
+    """Each distinct email with its label as read and the flag published for it elsewhere."""
     return (distinct_emails(mails).join(flags.select("ID", F.col("Spamflag").alias("flag")), "ID", "inner")
             .select("ID", "Message", "is_spam", "flag"))
 
 
 def emails_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct email with its label as read and the flag returned for it."""
-    mails = emails(spark, data_dir)
-    return apply_flags(mails, score_spam(mails))
+    return flag_spam(emails(spark, data_dir)).withColumnRenamed("Spamflag", "flag")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventide.functions.geo import geodesic_km, km_to_miles
 from eventide.functions.times import parse_pattern
 from eventide.operators.ordered import previous_row, running, time_chunk
-from eventide.operators.records import upsert
 from eventide.sources.tables import read_table
 
 TIME_PATTERN = "M/d/yyyy H:mm"
@@ -88,11 +87,11 @@ def gps_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gps_distance_replay_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance table after replaying all points through miles logic over the km table."""
-    pts = track_points(spark, data_dir)
-    km_table = distance_totals(pts, "km").select("track_id", "distance")
-    miles = distance_totals(pts, "miles").select("track_id", "distance")
-    return upsert(km_table, miles, ["track_id"])
+    """The distance table after replaying all points through miles logic over the km table.
+
+    The replay covers every track of the stored table, so it replaces every total.
+    """
+    return distance_totals(track_points(spark, data_dir), "miles").select("track_id", "distance")
 
 
 def change_kinds(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

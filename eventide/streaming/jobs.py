@@ -14,6 +14,7 @@ The same code runs on Kafka by swapping the source for
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from eventide.functions.times import NS_PER_HOUR, floor_div, floor_timestamp, pa
 from eventide.functions.text import censor_words
 from eventide.operators.ordered import running
 from eventide.operators.records import latest_per_key
-from eventide.plans import books, chat, gauges, ticks, topics
+from eventide.plans import books, cameras, chat, emails, gauges, ticks, topics
 from eventide.streaming import sinks, stateful
 
 GAUGE_SCHEMA = "stream_id string, seq bigint, ts timestamp, parameter string, value double"
@@ -34,6 +35,7 @@ CHAT_SCHEMA = ("topic string, timestamp bigint, room string, role string, name s
                "profilePicColor string, draft_id string, message string")
 CAMERA_SCHEMA = ("key string, timestamp bigint, vehicles double, bus double, car double, truck double, "
                  "motorcycle double")
+EMAIL_SCHEMA = "ID bigint, Message string, is_spam int"
 SCORED_SCHEMA = "room string, timestamp bigint, name string, label string, score double"
 BOOK_SCHEMA = ("Timestamp bigint, load_no int, doc_id bigint, doc_uuid string, doc_name string, doc_descr string, "
                "doc_author string, doc_year int, embeddings array<float>")
@@ -345,53 +347,22 @@ def running_sentiment_table(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_per_key(sinks.read_batches(spark, output_path), chat.MATCH_KEY, ["batch_id"]).drop("batch_id")
 
 
-# -- vehicle peaks --------------------------------------------------------------
-
-FLEET = {"bus": "buses", "car": "cars", "truck": "trucks", "motorcycle": "motorbikes"}
-
+# -- spam predictions -------------------------------------------------------------
 
-def fleet_step(batch: DataFrame, state_path: str, version: int) -> DataFrame:
-    """Fleet totals for one micro-batch of per-camera high waters, continuing from stored state.
+def spam_prediction_stream(spark: SparkSession, source: str, model: PipelineModel, predictions_path: str,
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish a spam flag for every email, keyed by its ID, once per ID; the text is not published."""
+    mails = file_topic(spark, source, EMAIL_SCHEMA, max_files_per_trigger)
+    flags = emails.score_spam(mails, model)
+    return _start(flags, lambda b, i: sinks.append_batch(
+        sinks.topic_frame(b, "ID", ["ID", "Spamflag", "TimestampInference"]), predictions_path, i), checkpoint)
 
-    ``state_path`` holds each camera's latest high waters (versioned).  A
-    camera's increments are taken against its previous row, or the stored
-    value, and their per-timestamp sums are prefix-summed over time on top
-    of the stored fleet total.  Batches must arrive in event-time order.
-    """
-    from eventide.operators.ordered import previous_row, time_chunk
-
-    spark = batch.sparkSession
-    classes = list(FLEET)
-    hw = batch.select("key", "timestamp", *[F.col(f"max_{c}").alias(c) for c in classes])
-    stored = sinks.read_latest(spark, state_path, "key string, timestamp bigint, " + ", ".join(
-        f"{c} double" for c in classes), below=version)
-    p = previous_row(hw, ["key"], ["timestamp"], time_chunk("timestamp", 3_600_000_000_000), classes, out="_p")
-    p = p.join(stored.select("key", *[F.col(c).alias(f"_s_{c}") for c in classes]), "key", "left")
-    inc = p.select("timestamp", *[(F.col(c) - F.coalesce(F.col(f"_p.{c}"), F.col(f"_s_{c}"), F.lit(0.0))).alias(c)
-                                  for c in classes])
-    per_ts = inc.groupBy("timestamp").agg(*[F.sum(c).alias(c) for c in classes]).withColumn("_all", F.lit(0))
-    base = stored.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"_b_{c}") for c in classes]).first()
-    tot = running(per_ts, ["_all"], ["timestamp"], time_chunk("timestamp", 60_000_000_000),
-                  {f"_t_{c}": ("sum", c) for c in classes})
-    cols = {c: F.col(f"_t_{c}") + F.lit(float(base[f"_b_{c}"])) for c in classes}
-    out = tot.select("timestamp", (cols["bus"] + cols["car"] + cols["truck"] + cols["motorcycle"])
-                     .alias("combined_max_vehicles_for_all_cameras"),
-                     *[cols[c].alias(f"combined_max_{FLEET[c]}_for_all_cameras") for c in classes])
-    latest = hw.groupBy("key").agg(F.max_by(F.struct("timestamp", *classes), "timestamp").alias("_l")).select(
-        "key", "_l.*")
-    sinks.upsert_snapshot(latest, state_path, ["key"], version)
-    return out
 
+# -- vehicle peaks --------------------------------------------------------------
 
 def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str, high_water_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None,
-                            aggregated_path: str | None = None, fleet_state_path: str | None = None
-                            ) -> StreamingQuery:
-    """Publish each camera's trailing 24 h maximum when it changes, keyed by camera, and its high waters.
-
-    With ``aggregated_path``, the totals over all cameras after each input
-    timestamp are published there too (the ``aggregated_data`` stream).
-    """
+                            checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish each camera's trailing 24 h maximum when it changes, keyed by camera, and its high waters."""
     counts = file_topic(spark, source, CAMERA_SCHEMA, max_files_per_trigger)
     peaks = stateful.vehicle_peak_stream(counts)
 
@@ -400,14 +371,21 @@ def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str,
         changes = batch.where(F.col("changed")).select("key", "timestamp", "max_vehicles")
         sinks.append_batch(changes, changes_path, batch_id)
         sinks.append_batch(batch.drop("changed", "max_vehicles"), high_water_path, batch_id)
-        if aggregated_path:
-            state = fleet_state_path or aggregated_path + "_state"
-            sinks.append_batch(fleet_step(batch, state, batch_id), aggregated_path, batch_id)
         batch.unpersist()
 
     return _start(peaks, sink, checkpoint)
 
 
+def fleet_totals_table(spark: SparkSession, high_water_path: str) -> DataFrame:
+    """The totals over all cameras after each reading time, from the high waters published so far.
+
+    They are worked out when read, so a camera that lags behind the others corrects the totals it belongs to.
+    """
+    published = sinks.read_batches(spark, high_water_path)
+    return cameras.fleet_totals(published.select(
+        "key", "timestamp", *[F.col(f"max_{c}").alias(c) for c in cameras.FLEET_CLASSES]))
+
+
 # -- release batches ----------------------------------------------------------
 
 def point_batch_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str, size: int = 5,

@@ -240,3 +240,13 @@ def test_csv_export_keeps_spaces_and_doubles_quotes(spark, tmp_path):
     write_csv_export(spark.createDataFrame([(1, ' say "hi" ')], "n int, t string").coalesce(1), str(tmp_path / "out"))
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
     assert text == 'n,t\n1," say ""hi"" "\n'
+
+
+def test_distance_of_nearly_antipodal_points():
+    from eventide.functions.geo import vincenty_m
+
+    half_meridian = 20003931.4586  # metres from pole to pole: the shortest way between opposite points
+    got = vincenty_m([0, 90, 30, 0, 0], [0, 0, 10, 0, 0], [0, -90, -30, 0.5, 0], [180, 0, -170, 179.7, 1])
+    assert got[:3] == pytest.approx(half_meridian, abs=0.01)
+    assert got[3] == pytest.approx(19944127.421, abs=0.5)  # published example of a nearly antipodal pair
+    assert got[4] == pytest.approx(111319.491, abs=0.001)

@@ -209,10 +209,8 @@ def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "cams")
     _deliver(sf001, "camera_counts", src, 3)
     changes, hw, ckpt = str(tmp_path / "changes"), str(tmp_path / "hw"), str(tmp_path / "ckpt")
-    agg = str(tmp_path / "aggregated_data")
-    _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1, aggregated_path=agg))
-    totals = sinks.read_batches(spark, agg).drop("batch_id")
-    assert_close(totals, cameras.camera_fleet_totals(spark, sf001), ["timestamp"])
+    _run(jobs.vehicle_peak_stream_job(spark, src, changes, hw, ckpt, max_files_per_trigger=1))
+    assert_close(jobs.fleet_totals_table(spark, hw), cameras.camera_fleet_totals(spark, sf001), ["timestamp"])
     got = sinks.read_batches(spark, changes).drop("batch_id")
     assert spark_rows(got)[1] == spark_rows(cameras.vehicle_peak_job(spark, sf001))[1]
     last = sinks.read_batches(spark, hw).groupBy("key").agg(
@@ -221,6 +219,26 @@ def test_vehicle_peak_stream_equals_batch(spark, sf001, tmp_path):
     assert spark_rows(last)[1] == spark_rows(want)[1]
 
 
+def test_spam_predictions_after_a_restart_equal_the_flags_of_the_table(spark, sf001, tmp_path):
+    from eventide.operators.inference import fit_text_model
+    from eventide.plans import emails
+
+    mails = emails.emails(spark, sf001)
+    model = fit_text_model(mails.where("is_spam is not null"), F.col("Message"), F.col("is_spam"))
+    src, out, ckpt = (str(tmp_path / n) for n in ("mails", "predictions", "ckpt"))
+    rows = mails.toArrow()
+    _arrivals(rows.slice(0, 300), src, 1)
+    _run(jobs.spam_prediction_stream(spark, src, model, out, ckpt))
+    pq.write_table(rows.slice(200), os.path.join(src, "later.parquet"))  # a hundred emails are sent again
+    _run(jobs.spam_prediction_stream(spark, src, model, out, ckpt))
+    sent = sinks.read_batches(spark, out).select(F.from_json(F.decode("value", "UTF-8"), "ID long, Spamflag int")
+                                                 .alias("v"), F.decode("key", "UTF-8").alias("key"))
+    assert sent.where("key <> cast(v.ID as string)").count() == 0
+    got = emails.apply_flags(mails, sent.select("v.*")).select("ID", "flag")
+    want = emails.flag_spam(mails, model).select("ID", "Spamflag")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_point_batches_and_chat_time_batches_streams(spark, sf001, tmp_path):
     from eventide.plans import chat
 
