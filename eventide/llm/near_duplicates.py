@@ -9,6 +9,10 @@ Exact copies are put aside first and take the class of the text they copy.  Docu
 share a bucket.  In a bucket, each document is compared with the bucket's first document only; those unlike it
 are compared with the first of the remaining ones, and so on.  A thousand near copies thus yield a thousand
 pairs, not a million.  Large buckets are split, and only their leaders meet again.
+
+That joins most groups, but not two documents that are like each other and unlike the ones they were compared
+with.  So the documents of a bucket that are still in different classes are then compared all with all, and
+classes with a link between them are joined.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ REGISTERS = BANDS * BAND_ROWS
 LIKELY_FROM = 0.62
 #: Documents of one bucket that meet in one task; a fuller bucket is split.
 BUCKET_PART = 4000
+#: Documents in each of the two parts of a bucket that are compared all with all in one task.
+COMPARED_PART = 1000
 
 # Letters count whatever their case.
 CODES = BYTE_CODES.copy()
@@ -99,26 +105,39 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, copy_key long, signature binary, bands array<long>, shingles binary")
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (doc_id, leader) of likely duplicates, from rows sorted by bucket, part and document.
-
-    A bucket's leaders are put out as pairs with themselves, so that those of split buckets can meet.
-    """
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by bucket and part, some whole parts at a time, with the places where parts begin."""
     held = None
     for batch in _with_end(batches):
         table = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks()
         if not len(table):
             continue
         bucket, part = table["bucket"].to_numpy(), table["part"].to_numpy()
-        new = np.append(True, (np.diff(bucket) != 0) | (np.diff(part) != 0))
-        cut = len(table) if batch is None else int(np.flatnonzero(new)[-1])
+        heads = np.flatnonzero(np.append(True, (np.diff(bucket) != 0) | (np.diff(part) != 0)))
+        cut = len(table) if batch is None else int(heads[-1])
         held = table.slice(cut).to_batches()[0] if cut < len(table) else None
-        if not cut:
-            continue
-        group = np.cumsum(new[:cut]) - 1
-        ids = table["doc_id"].to_numpy()[:cut]
-        rows = np.frombuffer(b"".join(table["signature"].slice(0, cut).to_pylist()), np.uint16).reshape(cut, REGISTERS)
-        left, out = np.arange(cut), []
+        if cut:
+            yield table.slice(0, cut), heads[heads < cut]
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def _signature_rows(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
+
+
+def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (doc_id, leader) of likely duplicates, from rows sorted by bucket, part and document.
+
+    A bucket's leaders are put out as pairs with themselves, so that those of split buckets can meet.
+    """
+    for table, begins in _whole_groups(batches):
+        group = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(table)))
+        bucket, ids, rows = table["bucket"].to_numpy(), table["doc_id"].to_numpy(), _signature_rows(table)
+        left, out = np.arange(len(table)), []
         while len(left):
             heads = np.flatnonzero(np.diff(group[left], prepend=-1))
             lead = np.repeat(left[heads], np.diff(heads, append=len(left)))
@@ -126,13 +145,47 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append((left[like], lead[like]))
             left = left[~like]
         member, lead = (np.concatenate(x) for x in zip(*out))
-        yield pa.RecordBatch.from_arrays([pa.array(bucket[:cut][member]), pa.array(ids[member]), pa.array(ids[lead])],
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[member]), pa.array(ids[member]), pa.array(ids[lead])],
                                          names=["bucket", "doc_id", "leader"])
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def _unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents with a likely duplicate of another class in their part of a bucket."""
+    for table, begins in _whole_groups(batches):
+        sizes = np.diff(begins, append=len(table))
+        ends = np.repeat(begins + sizes, sizes)
+        classes, rows = table["class_id"].to_numpy(), _signature_rows(table)
+        found, left = np.zeros(len(table), bool), np.arange(len(table))
+        for step in range(1, sizes.max()):
+            left = left[left + step < ends[left]]
+            one = left[classes[left] != classes[left + step]]
+            one = one[(rows[one] == rows[one + step]).mean(axis=1) >= LIKELY_FROM]
+            found[one] = found[one + step] = True
+        yield from table.drop_columns("signature").filter(pa.array(found)).to_batches()
+
+
+def _joined_classes(batches: Iterator[pa.RecordBatch], similar_from: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of classes, enough to join all those with similar documents in one part of a bucket."""
+    for table, begins in _whole_groups(batches):
+        out = []
+        for begin, end in zip(begins, np.append(begins[1:], len(table))):
+            classes = table["class_id"].to_numpy()[begin:end].copy()
+            sets = [np.frombuffer(x, "<u4") for x in table["shingles"].slice(begin, end - begin).to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            kinds, places = np.unique(np.concatenate(sets), return_inverse=True)
+            for i in range(len(sets) - 1):
+                if (classes[i + 1 :] == classes[i]).all():
+                    continue
+                has = np.zeros(len(kinds), np.int64)
+                has[places[bounds[i] : bounds[i + 1]]] = 1
+                both = np.add.reduceat(has[places[bounds[i + 1] :]], bounds[i + 1 : -1] - bounds[i + 1])
+                for j in i + 1 + np.flatnonzero(both / (sizes[i] + sizes[i + 1 :] - both) >= similar_from):
+                    if classes[j] != classes[i]:
+                        out.append((classes[j], classes[i]))
+                        classes[classes == classes[j]] = classes[i]
+        pairs = np.array(out, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["doc_id", "leader"])
 
 
 @F.pandas_udf(DoubleType())
@@ -165,6 +218,37 @@ def likely_pairs(sketches: DataFrame) -> DataFrame:
     return found.union(meet(again)).where("doc_id <> leader").select("doc_id", "leader").distinct()
 
 
+def class_links(sketches: DataFrame, classes: DataFrame, similar_from: float) -> DataFrame:
+    """Pairs (doc_id, leader) of classes, each named by its smallest id, that have similar documents in a shared bucket.
+
+    ``classes`` has the ``class_id`` of documents that are not alone in theirs.
+    """
+    entries = (
+        sketches.select("doc_id", F.explode("bands").alias("bucket")).join(classes, "doc_id", "left")
+        .withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    )
+    mixed = (
+        entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+        .where("a <> b").select("bucket", F.ceil(F.col("n") / COMPARED_PART).alias("parts"))
+    )
+    own = F.pmod(F.xxhash64("doc_id"), "parts")
+    # Every two parts of a bucket meet; a bucket with one part only meets itself.
+    met = (
+        entries.join(mixed, "bucket").withColumn("own", own)
+        .withColumn("other", F.explode(F.expr("filter(sequence(0L, parts - 1), p -> p <> own or parts = 1)")))
+        .select("bucket", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"), "doc_id", "class_id")
+    )
+
+    def together(rows: DataFrame) -> DataFrame:
+        return (rows.select("bucket", "part", "doc_id", "class_id", rows.columns[-1]).repartition("bucket", "part")
+                .sortWithinPartitions("bucket", "part", "doc_id"))
+
+    unsettled = together(met.join(sketches.select("doc_id", "signature"), "doc_id")).mapInArrow(
+        _unsettled, "bucket long, part long, doc_id long, class_id long").checkpoint()
+    return together(unsettled.join(sketches.select("doc_id", "shingles"), "doc_id")).mapInArrow(
+        lambda batches: _joined_classes(batches, similar_from), "doc_id long, leader long").distinct()
+
+
 def connected(pairs: DataFrame) -> DataFrame:
     """The smallest id, ``class_id``, that each ``doc_id`` in some pair (doc_id, leader) is linked to."""
     both = pairs.union(pairs.select("leader", "doc_id")).checkpoint()
@@ -195,7 +279,8 @@ def duplicate_classes(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> Da
     copies = sketches.groupBy("copy_key").agg(F.min("doc_id").alias("first"))
     of_copy = sketches.select("doc_id", "copy_key").join(copies, "copy_key").select("doc_id", "first").checkpoint()
     firsts = of_copy.where("doc_id = first").select("doc_id")
-    pairs = likely_pairs(sketches.select("doc_id", "bands", "signature").join(firsts, "doc_id")).checkpoint()
+    distinct = sketches.join(firsts, "doc_id")
+    pairs = likely_pairs(distinct).checkpoint()
     met = pairs.select("doc_id").union(pairs.select("leader")).distinct()
     shingles = sketches.select("doc_id", "shingles").join(met, "doc_id").checkpoint()
     near = (
@@ -203,7 +288,12 @@ def duplicate_classes(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> Da
         .join(shingles.withColumnsRenamed({"doc_id": "leader", "shingles": "others"}), "leader")
         .where(_jaccard("shingles", "others") >= similar_from).select("doc_id", "leader")
     )
-    classes = connected(near).withColumnRenamed("doc_id", "first")
+    classes = connected(near)
+    joined = connected(class_links(distinct, classes, similar_from)).withColumnsRenamed({"doc_id": "part_id", "class_id": "whole_id"})
+    classes = (
+        firsts.join(classes, "doc_id", "left").withColumn("part_id", F.coalesce("class_id", "doc_id")).join(joined, "part_id", "left")
+        .select(F.col("doc_id").alias("first"), F.coalesce("whole_id", "part_id").alias("class_id"))
+    )
     return (
         docs.select("doc_id").join(of_copy, "doc_id", "left").join(classes, "first", "left")
         .select("doc_id", F.coalesce("class_id", "first", "doc_id").alias("class_id"))

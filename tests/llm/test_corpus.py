@@ -156,6 +156,22 @@ def test_duplicate_classes_equal_exact_similarity(docs, no_docs, texts):
     assert near_duplicates.duplicate_classes(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("part", [1000, 15])
+def test_copies_linked_only_by_their_original_share_its_class(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "COMPARED_PART", part)
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(304)]
+    texts = []
+    for copy in range(100):
+        text = list(original)
+        for place in rng.sample(range(5, 299, 6), 5):  # 275 of 325 shingles shared with the original, fewer with copies
+            text[place] = f"c{copy}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(original), "one more text"])), "doc_id long, text string")
+    got = dict(near_duplicates.duplicate_classes(docs).collect())
+    assert got == dict.fromkeys(range(101), 0) | {101: 101}
+
+
 def test_large_buckets_are_split_and_meet_again(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_PART", 5)
     base = made_up_words(random.Random(9), 300)
