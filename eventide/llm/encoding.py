@@ -19,6 +19,8 @@ from collections.abc import Callable
 KEPT_PARTS = 1_500_000
 #: A space followed by more white space can fall into one token with it; zero bytes are used to part a text.
 IRREGULAR = re.compile(r" \s|\0")
+#: A line end between two characters that are no white space is parted from both.
+LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 #: Marks that are always parted from a word before them; an apostrophe can belong to it.
 MARKS = string.punctuation.replace("'", "")
 
@@ -69,12 +71,12 @@ class TextEncoder:
         letters = text[1:] if self.spaces_count and text[:1] == " " else text
         if letters.isalpha():
             return self._letters(part, text, letters)
+        lines = LINE_END.split(text)
+        if len(lines) > 1:
+            return self.known[b"\n"].join(self.known[line.encode()] for line in lines)
         word = text.rstrip(MARKS)
         if word != text and word[-1:].isalnum():
             return self.known[word.encode()] + self.known[text[len(word):].encode()]
-        head, line_end, tail = text.partition("\n")
-        if head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return self.known[head.encode()] + self.known[b"\n"] + self.known[tail.encode()]
         return self._whole(text)
 
     def _letters(self, part: bytes, text: str, letters: str) -> bytes:

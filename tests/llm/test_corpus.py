@@ -80,6 +80,16 @@ def test_encoding_by_parts_equals_encoding_whole_texts(texts, name):
         assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_text_of_many_lines_without_spaces_is_encoded(name):
+    from tokenizers import Tokenizer
+
+    plain, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
+    lines = made_up_words(random.Random(5), 5000)
+    for text in ["\n".join(lines), "\n".join(f"{i}.{w}," for i, w in enumerate(lines)), "a\n\nb\nc.\n'd\n", "x \ny\nz"]:
+        assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_wavelet_matrix_finds_what_a_list_does():
     ids = np.random.default_rng(1).integers(0, 90, 3000)
     matrix = wavelet.open_shard(wavelet.pack_shard([1], [3000], ids))[2]
