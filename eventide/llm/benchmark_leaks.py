@@ -1,7 +1,8 @@
 """Documents that contain benchmark questions, also with other numbers, names or units put in.
 
 Both sides are reduced to templates: numbers, names and units become typed placeholders, case and punctuation
-go.  Windows of template words are joined by hash.  Where they agree, the values behind the placeholders must
+go.  Texts are also read without placeholders, and with the questions' names as names in any case, so that copies
+in other case are found.  Windows of words are joined by hash.  Where they agree, the values behind the placeholders must
 correspond one to one between question and document, or the match is a coincidence of form.
 """
 
@@ -13,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import BYTE_CODES, Words, pieces, words_in
@@ -31,6 +32,12 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ounce o
          "litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks "
          "month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh")
 
+#: Capitalised words that are no names.  One that is missing here becomes a placeholder on both sides.
+OPENERS = ("a an the this that these those i he she it we you they his her its our your their my there here if when "
+           "while as after before because since although once what which who whose why how where is are was were do "
+           "does did has have had can could would should in on at by for from of to with without into and or but so "
+           "then thus no not each every all some any both one two three find give show let suppose calculate")
+
 # Letters count whatever their case; punctuation does not count.
 LETTER_CODES = BYTE_CODES.copy()
 LETTER_CODES[65:91] = BYTE_CODES[97:123]
@@ -39,87 +46,126 @@ NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
 @cache
-def _unit_hashes() -> np.ndarray:
-    return np.unique(words_in([UNITS.encode()], LETTER_CODES).hashes)
+def _hashes_of(listed: str) -> np.ndarray:
+    return np.unique(words_in([listed.encode()], LETTER_CODES).hashes)
+
+
+def _has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % np.uint64(FILTER_BITS)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
 
+def _bits_of(table: DataFrame, column: str) -> np.ndarray:
+    """A bit set of the hashes in a column."""
+    rows = table.select(F.col(column).bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct()
+    bits = np.zeros(FILTER_BITS, np.uint8)
+    bits[[r.bit for r in rows.collect()]] = 1  # at most FILTER_BITS numbers
+    return np.packbits(bits, bitorder="little")
 
-def template(texts: list[bytes]) -> tuple[Words, np.ndarray]:
-    """The words of some texts with placeholders put in, and which words are placeholders.
 
-    A word with a digit is a number.  A capitalised word is a name unless it begins a text or follows a mark
-    that ends a sentence.
+def _names(words: Words) -> np.ndarray:
+    """Which words are names: the capitalised ones, wherever they stand, but for those that often open sentences."""
+    capital = (words.data[words.begins] >= 65) & (words.data[words.begins] <= 90)
+    return capital & ~np.isin(words.hashes, _hashes_of(OPENERS))
+
+
+def name_hashes(table: DataFrame) -> DataFrame:
+    """The hash of every name in ``text``, as ``name``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in pieces(batch["text"].to_pylist()):
+                words = words_in(texts, LETTER_CODES)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(words.hashes[_names(words)]).view(np.int64))], names=["name"])
+
+    return table.select("text").mapInArrow(find, "name long")
+
+
+def readings(texts: list[bytes], names: np.ndarray) -> list[Words]:
+    """The words of some texts as they are, with placeholders, and with placeholders for ``names`` in any case too.
+
+    A word with a digit is a number.  ``names`` is a bit set of hashes.
     """
     words = words_in(texts, LETTER_CODES)
     digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
     number = digits[words.ends] > digits[words.begins]
-    capital = (words.data[words.begins] >= 65) & (words.data[words.begins] <= 90)
-    ends_sentence = np.isin(words.data[words.ends - 1], np.frombuffer(b".!?:", np.uint8))
-    begins_sentence = np.concatenate([[True], ends_sentence[:-1]])[: len(capital)]
-    begins_sentence[words.first[:-1][words.first[:-1] < len(capital)]] = True
-    hashes = np.where(np.isin(words.hashes, _unit_hashes()), UNIT, words.hashes)
-    hashes = np.where(capital & ~begins_sentence, NAME, hashes)
-    hashes = np.where(number, NUMBER, hashes)
-    return dataclasses.replace(words, hashes=hashes), hashes <= UNIT
+    units = np.where(np.isin(words.hashes, _hashes_of(UNITS)), UNIT, words.hashes)
+    capital = _names(words)
+    return [words] + [dataclasses.replace(words, hashes=np.where(number, NUMBER, np.where(named, NAME, units)))
+                      for named in (capital, capital | _has_bit(names, words.hashes))]
 
 
-def template_windows(table: DataFrame, key: str, window: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``text`` as ``label``, with their place ``at``, their placeholders' values and the text's count.
+def template_windows(table: DataFrame, key: str, window: int, names: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of each ``reading`` of ``text`` as ``label``, with their place ``at``, their placeholders' values and the count.
 
     ``wanted`` is a bit set; windows whose bit is not set are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, texts in pieces(batch["text"].to_pylist()):
-                words, slots = template(texts)
-                labels, owner, at = words.windows(window)
-                sums = np.concatenate([[0], np.cumsum(slots)])
-                good = sums[at + window] - sums[at] <= MOST_SLOTS
-                total = np.bincount(owner[good], minlength=len(texts))
-                if wanted is not None:
-                    bit = labels % np.uint64(FILTER_BITS)
-                    good &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                labels, owner, at = labels[good], owner[good], at[good]
-                values = [[words.data[words.begins[i] : words.ends[i]].tobytes().decode().strip(".,;:!?()\"'").lower()
-                           for i in range(a, a + window) if slots[i]] for a in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch[key].slice(begin).take(pa.array(owner)), pa.array(labels.view(np.int64)),
-                     pa.array(at - words.first[owner]), pa.array(values, pa.list_(pa.string())), pa.array(total[owner])],
-                    names=[key, "label", "at", "slots", "windows"])
-
-    return table.select(key, "text").mapInArrow(cut, f"{key} long, label long, at long, slots array<string>, windows long")
+                for reading, words in enumerate(readings(texts, names)):
+                    slots = (words.hashes > 0) & (words.hashes <= UNIT)
+                    labels, owner, at = words.windows(window)
+                    labels = labels + np.uint64(reading)
+                    sums = np.concatenate([[0], np.cumsum(slots)])
+                    good = sums[at + window] - sums[at] <= MOST_SLOTS
+                    total = np.bincount(owner[good], minlength=len(texts))
+                    if wanted is not None:
+                        good &= _has_bit(wanted, labels)
+                    labels, owner, at = labels[good], owner[good], at[good]
+                    values = [[words.data[words.begins[i] : words.ends[i]].tobytes().decode().strip(".,;:!?()\"'").lower()
+                               for i in range(a, a + window) if slots[i]] for a in at.tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch[key].slice(begin).take(pa.array(owner)), pa.array(np.full(len(at), reading)),
+                         pa.array(labels.view(np.int64)), pa.array(at - words.first[owner]),
+                         pa.array(values, pa.list_(pa.string())), pa.array(total[owner])],
+                        names=[key, "reading", "label", "at", "slots", "windows"])
+
+    return table.select(key, "text").mapInArrow(
+        cut, f"{key} long, reading long, label long, at long, slots array<string>, windows long")
 
 
 def find_leaks(docs: DataFrame, questions: DataFrame, window: int = WINDOW, leak_from: float = LEAK_FROM) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document has the question, or a variant of it.
 
-    ``share`` is the part of the question's windows found with consistent values, ``same_values`` whether
+    ``share`` is the part of the question's windows found with consistent values, less those found only with
+    clashing ones, in the reading where it is greatest; ``same_values`` whether
     they are the question's own.  Texts under ``window`` words, null ones and empty tables match nothing.
     """
-    asked = template_windows(questions, "item_id", window)
-    bits = asked.select(F.col("label").bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct()
-    wanted = np.zeros(FILTER_BITS, np.uint8)
-    wanted[[r.bit for r in bits.collect()]] = 1  # at most FILTER_BITS numbers
-    wanted = np.packbits(wanted, bitorder="little")
-    found = template_windows(docs, "doc_id", window, wanted).drop("windows")
+    names = _bits_of(name_hashes(questions), "name")
+    asked = template_windows(questions, "item_id", window, names)
+    wanted = _bits_of(asked, "label")
+    found = template_windows(docs, "doc_id", window, names, wanted).drop("windows", "reading")
     asked = asked.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     places = (
-        found.join(asked, "label").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("places"), F.max("windows").alias("windows"),
-             F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"))
+        found.join(asked, "label").groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_list(F.struct("item_at", pairs.alias("pairs"))).alias("met"), F.max("windows").alias("windows"))
+        .withColumn("pairs", F.array_distinct(F.flatten("met.pairs")))
+        .withColumn("clashing", F.filter("pairs", lambda p: F.exists("pairs", lambda q: _clash(p, q))))
+        .withColumn("good", F.filter("met", lambda w: ~F.arrays_overlap(w["pairs"], "clashing")))
+        .withColumn("bad", F.filter("met", lambda w: F.arrays_overlap(w["pairs"], "clashing")))
     )
-    n = F.size("pairs")
-    one_to_one = (F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == n) & (
-        F.size(F.array_distinct(F.transform("pairs", lambda p: p["doc"]))) == n)
+    by_reading = places.groupBy("doc_id", "item_id", "reading").agg(
+        F.array_distinct(F.flatten(F.collect_list("good.item_at"))).alias("good"),
+        F.array_distinct(F.flatten(F.collect_list("bad.item_at"))).alias("bad"), F.max("windows").alias("windows"),
+        F.bool_and(F.forall(F.flatten("good.pairs"), lambda p: p["item"] == p["doc"])).alias("same_values"))
+    # A window found with clashing values only speaks against the question, in every reading.
+    against = F.size(F.array_except(F.array_distinct(F.flatten(F.collect_list("bad"))), F.flatten(F.collect_list("good"))))
+    shares = F.collect_list(F.struct(F.size("good").alias("good"), "windows"))
     return (
-        places.where(one_to_one)
-        .groupBy("doc_id", "item_id")
-        .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("windows")).alias("share"),
-             F.bool_and(F.forall("pairs", lambda p: p["item"] == p["doc"])).alias("same_values"))
+        by_reading.groupBy("doc_id", "item_id")
+        .agg(against.alias("against"), shares.alias("shares"), F.bool_and("same_values").alias("same_values"))
+        .select("doc_id", "item_id", F.array_max(F.transform(
+            "shares", lambda s: (s["good"] - F.col("against")) / s["windows"])).alias("share"), "same_values")
         .where(F.col("share") >= leak_from)
     )
 
 
+def _clash(p: Column, q: Column) -> Column:
+    """Whether two pairs of values give one value two counterparts."""
+    return (p["item"] == q["item"]) != (p["doc"] == q["doc"])
+
+
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark question or a variant of it, with the question."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -216,6 +216,15 @@ def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark,
     assert benchmark_leaks.find_leaks(no_docs, asked).count() == 0
 
 
+def test_leaks_are_found_whatever_the_place_and_case_of_names(spark):
+    question = "Tom has 5 apples in his basket. Mary has 3 pears in her bag. Peter has 9 plums in his box."
+    renamed = question.replace("Tom", "Ann").replace("Mary", "Carl").replace("Peter", "Olga")
+    docs = [(1, renamed), (2, question.lower()), (3, question.lower().replace("5", "6")), (4, "Tom has a basket. " * 9)]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(9, question)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.same_values) for r in found} == {(1, False), (2, True), (3, False)}
+
+
 def test_text_probabilities(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
     learn = lambda i: i % 7 != 2
