@@ -2,7 +2,7 @@
 
 Both sides are reduced to templates: numbers, names and units become typed placeholders, case and punctuation
 go.  Texts are also read without placeholders, and with the questions' names as names in any case, so that copies
-in other case are found.  Windows of words are joined by hash.  Where they agree, the values behind the placeholders must
+in other case are found.  Windows of words are joined by hash.  Where they agree, the names behind the placeholders must
 correspond one to one between question and document, or the match is a coincidence of form.
 """
 
@@ -114,14 +114,16 @@ def template_windows(table: DataFrame, key: str, window: int, names: np.ndarray,
                     labels, owner, at = labels[good], owner[good], at[good]
                     values = [[words.data[words.begins[i] : words.ends[i]].tobytes().decode().strip(".,;:!?()\"'").lower()
                                for i in range(a, a + window) if slots[i]] for a in at.tolist()]
+                    named = [(words.hashes[a : a + window] == NAME)[slots[a : a + window]] for a in at.tolist()]
                     yield pa.RecordBatch.from_arrays(
                         [batch[key].slice(begin).take(pa.array(owner)), pa.array(np.full(len(at), reading)),
                          pa.array(labels.view(np.int64)), pa.array(at - words.first[owner]),
-                         pa.array(values, pa.list_(pa.string())), pa.array(total[owner])],
-                        names=[key, "reading", "label", "at", "slots", "windows"])
+                         pa.array(values, pa.list_(pa.string())),
+                         pa.array(named, pa.list_(pa.bool_())), pa.array(total[owner])],
+                        names=[key, "reading", "label", "at", "slots", "named", "windows"])
 
     return table.select(key, "text").mapInArrow(
-        cut, f"{key} long, reading long, label long, at long, slots array<string>, windows long")
+        cut, f"{key} long, reading long, label long, at long, slots array<string>, named array<boolean>, windows long")
 
 
 def find_leaks(docs: DataFrame, questions: DataFrame, window: int = WINDOW, leak_from: float = LEAK_FROM) -> DataFrame:
@@ -134,9 +136,9 @@ def find_leaks(docs: DataFrame, questions: DataFrame, window: int = WINDOW, leak
     names = _bits_of(name_hashes(questions), "name")
     asked = template_windows(questions, "item_id", window, names)
     wanted = _bits_of(asked, "label")
-    found = template_windows(docs, "doc_id", window, names, wanted).drop("windows", "reading")
+    found = template_windows(docs, "doc_id", window, names, wanted).drop("windows", "reading", "named")
     asked = asked.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
-    pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"), "named")
     places = (
         found.join(asked, "label").groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_list(F.struct("item_at", pairs.alias("pairs"))).alias("met"), F.max("windows").alias("windows"))
@@ -162,8 +164,8 @@ def find_leaks(docs: DataFrame, questions: DataFrame, window: int = WINDOW, leak
 
 
 def _clash(p: Column, q: Column) -> Column:
-    """Whether two pairs of values give one value two counterparts."""
-    return (p["item"] == q["item"]) != (p["doc"] == q["doc"])
+    """Whether two pairs of names give one name two counterparts; numbers and units may coincide."""
+    return p["named"] & q["named"] & ((p["item"] == q["item"]) != (p["doc"] == q["doc"]))
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

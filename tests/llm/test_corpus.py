@@ -225,6 +225,15 @@ def test_leaks_are_found_whatever_the_place_and_case_of_names(spark):
     assert {(r.doc_id, r.same_values) for r in found} == {(1, False), (2, True), (3, False)}
 
 
+def test_leaks_are_found_when_numbers_coincide(spark):
+    question = "yesterday Tom bought {} apples and Mary bought {} apples so who of them has more apples in the basket"
+    asked = [(1, question.format(5, 3)), (2, question.format(3, 3).replace("apples", "plums"))]
+    docs = [(1, question.format(4, 4)), (2, question.format(4, 6).replace("apples", "plums"))]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(asked, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(1, 1, 1), (2, 2, 1)}
+
+
 def test_text_probabilities(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
     learn = lambda i: i % 7 != 2
