@@ -9,7 +9,7 @@ correspond one to one between question and document, or the match is a coinciden
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -42,6 +42,8 @@ OPENERS = ("a an the this that these those i he she it we you they his her its o
 LETTER_CODES = BYTE_CODES.copy()
 LETTER_CODES[65:91] = BYTE_CODES[97:123]
 LETTER_CODES[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0
+#: Ways to read a text: as it is, with placeholders, and with placeholders for known names in any case too.
+READINGS = 3
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
@@ -94,27 +96,33 @@ def readings(texts: list[bytes], names: np.ndarray) -> list[Words]:
                       for named in (capital, capital | _has_bit(names, words.hashes))]
 
 
-def template_windows(table: DataFrame, key: str, window: int, names: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(table: DataFrame, key: str, window: int, names: np.ndarray, short: Sequence[int],
+                     wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of each ``reading`` of ``text`` as ``label``, with their place ``at``, their placeholders' values and the count.
 
-    ``wanted`` is a bit set; windows whose bit is not set are left out.
+    Each size in ``short`` is a reading of its own: plain windows of that size.  ``wanted`` is a bit set; windows
+    whose bit is not set are left out.  Without it, texts are questions, and only whole ones count as short.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, texts in pieces(batch["text"].to_pylist()):
-                for reading, words in enumerate(readings(texts, names)):
+                read = readings(texts, names)
+                sized = [(i, words, window) for i, words in enumerate(read)] + [(READINGS + n, read[0], n) for n in short]
+                for reading, words, size in sized:
                     slots = (words.hashes > 0) & (words.hashes <= UNIT)
-                    labels, owner, at = words.windows(window)
+                    labels, owner, at = words.windows(size)
                     labels = labels + np.uint64(reading)
                     sums = np.concatenate([[0], np.cumsum(slots)])
-                    good = sums[at + window] - sums[at] <= MOST_SLOTS
+                    good = sums[at + size] - sums[at] <= MOST_SLOTS
+                    if size < window and wanted is None:
+                        good &= np.diff(words.first)[owner] == size
                     total = np.bincount(owner[good], minlength=len(texts))
                     if wanted is not None:
                         good &= _has_bit(wanted, labels)
                     labels, owner, at = labels[good], owner[good], at[good]
                     values = [[words.data[words.begins[i] : words.ends[i]].tobytes().decode().strip(".,;:!?()\"'").lower()
-                               for i in range(a, a + window) if slots[i]] for a in at.tolist()]
-                    named = [(words.hashes[a : a + window] == NAME)[slots[a : a + window]] for a in at.tolist()]
+                               for i in range(a, a + size) if slots[i]] for a in at.tolist()]
+                    named = [(words.hashes[a : a + size] == NAME)[slots[a : a + size]] for a in at.tolist()]
                     yield pa.RecordBatch.from_arrays(
                         [batch[key].slice(begin).take(pa.array(owner)), pa.array(np.full(len(at), reading)),
                          pa.array(labels.view(np.int64)), pa.array(at - words.first[owner]),
@@ -131,12 +139,15 @@ def find_leaks(docs: DataFrame, questions: DataFrame, window: int = WINDOW, leak
 
     ``share`` is the part of the question's windows found with consistent values, less those found only with
     clashing ones, in the reading where it is greatest; ``same_values`` whether
-    they are the question's own.  Texts under ``window`` words, null ones and empty tables match nothing.
+    they are the question's own.  A question under ``window`` words must be there
+    as a whole, with its own values.  Texts without words and empty tables match nothing.
     """
     names = _bits_of(name_hashes(questions), "name")
-    asked = template_windows(questions, "item_id", window, names)
+    asked = template_windows(questions, "item_id", window, names, range(1, window))
+    present = [r.reading for r in asked.select("reading").distinct().collect()]
+    short = [i - READINGS for i in present if i > READINGS]
     wanted = _bits_of(asked, "label")
-    found = template_windows(docs, "doc_id", window, names, wanted).drop("windows", "reading", "named")
+    found = template_windows(docs, "doc_id", window, names, short, wanted).drop("windows", "reading", "named")
     asked = asked.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"), "named")
     places = (

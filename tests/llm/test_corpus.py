@@ -234,6 +234,14 @@ def test_leaks_are_found_when_numbers_coincide(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(1, 1, 1), (2, 2, 1)}
 
 
+def test_copied_questions_are_found_without_usable_templates(spark):
+    asked = [(1, "Who wrote the blue book?"), (2, "1 2 3 4 5 6 7 8 9 10"), (3, "Ann Bob Carl Dora Emil Fay Gus Hal Ida"), (4, "blue book")]
+    docs = [(i, f"some words before {text} and some after") for i, text in asked[:3]] + [(5, "who wrote the red book")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(asked, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (1, 4)}
+
+
 def test_text_probabilities(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
     learn = lambda i: i % 7 != 2
