@@ -50,6 +50,7 @@ _COMBINE = {
     "count": F.sum,
     "max": F.max,
     "min": F.min,
+    "xor": F.bit_xor,
 }
 
 
@@ -58,10 +59,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     """Add running aggregates per key along ``order``.
 
     ``aggs`` maps an output column to ``(op, value)`` with ``op`` one of
-    ``sum``, ``count``, ``max`` or ``min``.  ``inclusive=False`` gives the
-    aggregate over the rows strictly before each row.  Nulls are ignored as
-    in the SQL aggregates; a running ``sum``, ``max`` or ``min`` over no
-    non-null value is null, a running ``count`` is 0.
+    ``sum``, ``count``, ``max``, ``min`` or ``xor`` (of whole numbers, bit by
+    bit).  ``inclusive=False`` gives the aggregate over the rows strictly
+    before each row.  Nulls are ignored as in the SQL aggregates; a running
+    ``sum``, ``max`` or ``min`` over no non-null value is null, a running
+    ``count`` or ``xor`` is 0.
     """
     keys = list(keys)
     base = df.withColumn(_CHUNK, chunk)
@@ -72,7 +74,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     total_exprs = []
     for name, (op, value) in aggs.items():
         v = F.col(value) if isinstance(value, str) else value
-        fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[op]
+        fn = F.count if op == "count" else _COMBINE[op]
         local_exprs.append(fn(v).over(w_local).alias(f"_loc_{name}"))
         total_exprs.append(fn(v).alias(f"_tot_{name}"))
     local = base.select("*", *local_exprs)
@@ -91,6 +93,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
         loc, off = F.col(f"_loc_{name}"), F.col(f"_off_{name}")
         if op == "count":
             expr = loc + F.coalesce(off, F.lit(0))
+        elif op == "xor":
+            expr = F.coalesce(loc, F.lit(0)).bitwiseXOR(F.coalesce(off, F.lit(0)))
         elif op == "sum":
             expr = F.when(loc.isNull() & off.isNull(), F.lit(None)).otherwise(
                 F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0)))
