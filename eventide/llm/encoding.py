@@ -15,8 +15,11 @@ import unicodedata
 from array import array
 from collections.abc import Callable
 
-#: Text parts whose ids a worker keeps; beyond it, the store starts anew.  It bounds memory and changes no result.
-KEPT_PARTS = 1_500_000
+#: Bytes that a worker's store of text parts and their ids may take; beyond it, the store starts anew.  It bounds
+#: memory and changes no result.
+KEPT_BYTES = 200_000_000
+#: What a part takes in the store besides its own bytes and those of its ids.
+PART_BYTES = 170
 #: A space followed by more white space can fall into one token with it; zero bytes are used to part a text.
 IRREGULAR = re.compile(r" \s|\0")
 #: A line end between two characters that are no white space is parted from both.
@@ -58,8 +61,9 @@ class TextEncoder:
             raw = text.encode()
             parts = raw.replace(b" ", b"\0 ").split(b"\0") if self.spaces_count else raw.lower().split(b" ")
             out.append(b"".join(map(self.known.__getitem__, parts)))
-            if len(self.known) > KEPT_PARTS:
+            if self.known.size > KEPT_BYTES:
                 self.known.clear()
+                self.known.size = 0
         return out
 
     def _whole(self, text: str) -> bytes:
@@ -71,7 +75,7 @@ class TextEncoder:
         letters = text[1:] if self.spaces_count and text[:1] == " " else text
         if letters.isalpha():
             return self._letters(part, text, letters)
-        lines = LINE_END.split(text)
+        lines = LINE_END.split(text) if "\n" in text else ()
         if len(lines) > 1:
             return self.known[b"\n"].join(self.known[line.encode()] for line in lines)
         word = text.rstrip(MARKS)
@@ -96,9 +100,11 @@ class _KnownParts(dict):
     def __init__(self, work_out: Callable[[bytes], bytes]):
         super().__init__()
         self.work_out = work_out
+        self.size = 0
 
     def __missing__(self, part: bytes) -> bytes:
         self[part] = ids = self.work_out(part)
+        self.size += PART_BYTES + len(part) + len(ids)
         return ids
 
 

@@ -30,16 +30,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@cache
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, np.uint64)
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_powers = cache(lambda base: _powers(base, PIECE + 1))
+
+
 def powers(base: int, count: int) -> np.ndarray:
-    """base ** 0 .. base ** (count - 1), kept for sizes that are powers of two."""
-    return _powers(base, 1 << max(0, count - 1).bit_length())[:count]
+    """base ** 0 .. base ** (count - 1); each worker keeps one table per base, long enough for a piece."""
+    return _kept_powers(base)[:count] if count <= PIECE + 1 else _powers(base, count)
 
 
 def stretch_sums(terms: np.ndarray, begins: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
@@ -92,11 +94,18 @@ def words_in(texts: Sequence[bytes], codes: np.ndarray = BYTE_CODES) -> Words:
     begins, ends = edges[::2], edges[1::2]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     first = np.searchsorted(begins, np.concatenate([[0], np.cumsum(sizes)]) + 1)
-    terms = codes[data]
-    if codes is BYTE_CODES:
-        hashes = stretch_sums(terms, begins, ends, BYTE_BASE)
-    else:  # Close the gaps first, so that what is left out shifts nothing.
-        counts = terms != 0
-        places = np.concatenate([[0], np.cumsum(counts)])
-        hashes = stretch_sums(terms[counts], places[begins], places[ends], BYTE_BASE)
+    hashes, at = np.empty(len(begins), np.uint64), 0
+    while at < len(begins):  # some words at a time, as each byte takes many here
+        upto = max(at + 1, int(np.searchsorted(ends, begins[at] + PIECE, "right")))
+        low = begins[at]
+        hashes[at:upto] = _word_hashes(codes[data[low : ends[upto - 1]]], begins[at:upto] - low, ends[at:upto] - low)
+        at = upto
     return Words(data, begins, ends, first, hashes)
+
+
+def _word_hashes(terms: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    counts = terms != 0
+    if not counts.all():  # Close the gaps first, so that what is left out shifts nothing.
+        places = np.concatenate([[0], np.cumsum(counts)])
+        terms, begins, ends = terms[counts], places[begins], places[ends]
+    return stretch_sums(terms, begins, ends, BYTE_BASE)
