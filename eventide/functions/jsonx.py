@@ -14,25 +14,33 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """VARIANT of the text, or null when it is not exactly one JSON value.
 
-    The parser stops after the first value.  Text after it would break an array and an object around it.
+    The parser stops after the first value, whatever follows.  So the text is parsed as the first of two array
+    elements, and the second, a hash of the text, has to be found behind it.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    end = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "long") == end, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+def is_object(text: Column) -> Column:
+    """Whether a text that holds one JSON value holds an object."""
+    return text.rlike(r"^[ \t\r\n]*\{")
 
 
-def is_string(v: Column) -> Column:
-    return F.schema_of_variant(v) == F.lit("STRING")
+def is_string(text: Column) -> Column:
+    """Whether a text that holds one JSON value holds a string."""
+    return text.rlike(r'^[ \t\r\n]*"')
+
+
+def string_content(text: Column) -> Column:
+    """The string that a text holds as its one JSON value, else null."""
+    return F.when(is_string(text), F.try_variant_get(parse(text), "$", "string"))
 
 
 def field_text(v: Column, name: str) -> Column:
     """An object's field as text; null when absent, JSON null or not an object."""
     path = "$." + name if name.isidentifier() else f"$['{name}']"
-    return F.when(is_object(v), F.try_variant_get(v, path, "string"))
+    return F.try_variant_get(v, path, "string")
 
 
 def utf8(b: Column) -> Column:

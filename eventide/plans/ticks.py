@@ -39,8 +39,8 @@ def game_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_lines(df: DataFrame) -> DataFrame:
     """Add ``reason``: null for a JSON object, 'not_json' or 'not_object' otherwise."""
-    v = jsonx.parse(F.col("line"))
-    reason = F.when(v.isNull(), F.lit("not_json")).when(~jsonx.is_object(v), F.lit("not_object"))
+    line = F.col("line")
+    reason = F.when(jsonx.parse(line).isNull(), F.lit("not_json")).when(~jsonx.is_object(line), F.lit("not_object"))
     return df.withColumn("reason", reason)
 
 

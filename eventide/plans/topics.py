@@ -30,9 +30,7 @@ def of_topic(df: DataFrame, topic: str) -> DataFrame:
 
 def log_host(value: F.Column) -> F.Column:
     """Host of a log record whose value is a JSON string holding a JSON log object."""
-    outer = jsonx.parse(jsonx.utf8(value))
-    inner = jsonx.parse(F.when(jsonx.is_string(outer), F.try_variant_get(outer, "$", "string")))
-    return jsonx.field_text(inner, "host")
+    return jsonx.field_text(jsonx.parse(jsonx.string_content(jsonx.utf8(value))), "host")
 
 
 def shipped_logs(records: DataFrame) -> DataFrame:
@@ -60,10 +58,31 @@ def approx_distinct_hosts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
             .agg(F.approx_count_distinct(F.lower("host"), rsd).alias("hosts")))
 
 
+def checked_records(records: DataFrame) -> DataFrame:
+    """Add ``out_topic`` and ``reason`` to every record: the clean topic of its own, or that of dead letters.
+
+    A feed match must be a JSON object; an access log a JSON string that holds one.  Other topics are not checked.
+    """
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    log = F.col("topic") == ACCESS_LOGS
+    content = F.when(log, jsonx.string_content(text)).otherwise(text)
+    reason = (
+        F.when(~F.col("topic").isin(ACCESS_LOGS, FEED), F.lit(None))
+        .when(F.col("value").isNotNull() & text.isNull(), "not_utf8")
+        .when(jsonx.parse(text).isNull(), "not_json")
+        .when(log & ~jsonx.is_string(text), "wrong_kind")
+        .when(jsonx.parse(content).isNull(), "not_json")
+        .when(~jsonx.is_object(content), "wrong_kind")
+    )
+    checked = records.withColumn("reason", reason)
+    return checked.withColumn("out_topic", F.concat("topic", F.when(F.col("reason").isNull(), "-clean").otherwise("-dead-letter")))
+
+
 def feed_posts(records: DataFrame) -> DataFrame:
     feed = of_topic(records, FEED)
-    v = jsonx.parse(jsonx.utf8(F.col("value")))
-    return feed.select("partition", "offset", jsonx.is_object(v).alias("_obj"),
+    text = jsonx.utf8(F.col("value"))
+    v = jsonx.parse(text)
+    return feed.select("partition", "offset", (v.isNotNull() & jsonx.is_object(text)).alias("_obj"),
                        jsonx.field_text(v, "title").alias("title"),
                        jsonx.field_text(v, "TAG_MATCH").alias("tag_match"),
                        jsonx.field_text(v, "id").alias("link"),

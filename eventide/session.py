@@ -1,8 +1,10 @@
 """Session settings the library relies on.
 
-All time arithmetic in the library is done in UTC.  ``use_utc`` pins the
+All time arithmetic in the library is done in UTC.  ``pin_settings`` sets the
 session time zone so that date and hour buckets, parsing of zone-less text
-and formatting agree on every executor regardless of machine locale.
+and formatting agree on every executor regardless of machine locale.  It also
+lets a JSON object repeat a member name, as the format allows; the last one
+counts.
 """
 
 from __future__ import annotations
@@ -14,10 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+PINNED = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def pin_settings(spark: SparkSession) -> SparkSession:
+    """Give the session the settings that results depend on, and return it."""
+    for name, value in PINNED.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -35,11 +41,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    for k, v in (extra or {}).items():
+    for k, v in {**PINNED, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
@@ -54,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="eventide-ckpt-")
         sc.setCheckpointDir(root)
     return root

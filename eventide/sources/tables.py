@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.session import use_utc
+from eventide.session import pin_settings
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +19,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` in a UTC session."""
-    use_utc(spark)
+    """Read table ``name`` from ``data_dir`` under the library's session settings."""
+    pin_settings(spark)
     return spark.read.parquet(table_path(data_dir, name))

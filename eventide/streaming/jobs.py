@@ -24,6 +24,7 @@ from eventide.functions.text import censor_words
 from eventide.operators.ordered import running
 from eventide.operators.records import latest_per_key
 from eventide.plans import books, cameras, chat, emails, gauges, ticks, topics
+from eventide.session import pin_settings
 from eventide.streaming import sinks, stateful
 
 GAUGE_SCHEMA = "stream_id string, seq bigint, ts timestamp, parameter string, value double"
@@ -52,10 +53,14 @@ def with_lineage(df: DataFrame, key: str, parent_topic: str, name: str) -> DataF
 
 
 def file_topic(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of an append-only Parquet folder with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A streaming read of an append-only Parquet folder, or of one file, with a declared schema."""
+    reader = pin_settings(spark).readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(where) and files.getFileStatus(where).isFile():  # Spark watches folders only
+        return reader.option("pathGlobFilter", where.getName()).parquet(where.getParent().toString())
     return reader.parquet(path)
 
 
@@ -81,8 +86,9 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, value_schema: str
         "topic", "partition", "offset", "timestamp", "key", "v.*", "headers")
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, name: str | None = None,
-           output_mode: str = "append") -> StreamingQuery:
+def start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, name: str | None = None,
+          output_mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``sink(batch, batch_id)``."""
     w = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         w = w.queryName(name)
@@ -111,7 +117,7 @@ def cpu_alerts_stream(spark: SparkSession, source: str, alerts_path: str, outbox
         sinks.append_batch(gauges.alert_outbox(batch), outbox_path, batch_id)
         batch.unpersist()
 
-    return _start(alerts, sink, checkpoint, name=None)
+    return start(alerts, sink, checkpoint, name=None)
 
 
 # -- pressure episodes --------------------------------------------------------
@@ -132,7 +138,7 @@ def episode_events_stream(spark: SparkSession, source: str, states_path: str, av
         sinks.append_batch(averages, averages_path, batch_id)
         batch.unpersist()
 
-    return _start(changes, sink, checkpoint)
+    return start(changes, sink, checkpoint)
 
 
 # -- GPS distance -------------------------------------------------------------
@@ -160,7 +166,7 @@ def distance_stream_job(spark: SparkSession, source: str, running_path: str, tab
         sinks.upsert_snapshot(latest, table_path, ["track_id"], sinks.version_number(logic_version, batch_id))
         batch.unpersist()
 
-    return _start(running, sink, checkpoint)
+    return start(running, sink, checkpoint)
 
 
 def distance_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -198,7 +204,7 @@ def downsample_stream_job(spark: SparkSession, source: str, output_path: str, ch
             sinks.write_points(points, points_path, rejected_path or points_path + "_rejected", batch_id)
         batch.unpersist()
 
-    return _start(windows, sink, checkpoint)
+    return start(windows, sink, checkpoint)
 
 
 # -- game tick load -----------------------------------------------------------
@@ -227,7 +233,7 @@ def tick_load_stream(spark: SparkSession, source: str, table_path: str, quaranti
         sinks.append_batch(audit, audit_path, batch_id)
         batch.unpersist()
 
-    return _start(lines, sink, checkpoint)
+    return start(lines, sink, checkpoint)
 
 
 # -- vector collection ingest -------------------------------------------------
@@ -252,7 +258,7 @@ def vector_ingest_stream(spark: SparkSession, source: str, collection_path: str,
         sinks.append_batch(added.select("id", *books.CONTENT), added_path, batch_id)
         batch.unpersist()
 
-    return _start(docs, sink, checkpoint)
+    return start(docs, sink, checkpoint)
 
 
 def collection_table(spark: SparkSession, collection_path: str) -> DataFrame:
@@ -298,7 +304,7 @@ def moderation_stream(spark: SparkSession, source: str, words: list[str], saniti
                            "sanitized messages")
         sinks.append_batch(out, sanitized_path, batch_id)
 
-    return _start(clean, sink, checkpoint)
+    return start(clean, sink, checkpoint)
 
 
 def running_sentiment_stream(spark: SparkSession, source: str, output_path: str, checkpoint: str,
@@ -339,7 +345,7 @@ def running_sentiment_stream(spark: SparkSession, source: str, output_path: str,
         sinks.upsert_snapshot(hours, hours_path, ["room", "hour"], batch_id)
         rows.unpersist()
 
-    return _start(scored, sink, checkpoint)
+    return start(scored, sink, checkpoint)
 
 
 def running_sentiment_table(spark: SparkSession, output_path: str) -> DataFrame:
@@ -354,7 +360,7 @@ def spam_prediction_stream(spark: SparkSession, source: str, model: PipelineMode
     """Publish a spam flag for every email, keyed by its ID, once per ID; the text is not published."""
     mails = file_topic(spark, source, EMAIL_SCHEMA, max_files_per_trigger)
     flags = emails.score_spam(mails, model)
-    return _start(flags, lambda b, i: sinks.append_batch(
+    return start(flags, lambda b, i: sinks.append_batch(
         sinks.topic_frame(b, "ID", ["ID", "Spamflag", "TimestampInference"]), predictions_path, i), checkpoint)
 
 
@@ -373,7 +379,7 @@ def vehicle_peak_stream_job(spark: SparkSession, source: str, changes_path: str,
         sinks.append_batch(batch.drop("changed", "max_vehicles"), high_water_path, batch_id)
         batch.unpersist()
 
-    return _start(peaks, sink, checkpoint)
+    return start(peaks, sink, checkpoint)
 
 
 def fleet_totals_table(spark: SparkSession, high_water_path: str) -> DataFrame:
@@ -393,7 +399,7 @@ def point_batch_stream_job(spark: SparkSession, source: str, output_path: str, c
     """Release each track's points five at a time, in id order, as soon as five have arrived."""
     pts = file_topic(spark, source, TRACK_SCHEMA, max_files_per_trigger)
     out = stateful.count_batch_stream(pts, size)
-    return _start(out, lambda b, i: sinks.append_batch(b, output_path, i), checkpoint)
+    return start(out, lambda b, i: sinks.append_batch(b, output_path, i), checkpoint)
 
 
 def chat_time_batch_stream_job(spark: SparkSession, source: str, output_path: str, checkpoint: str,
@@ -405,7 +411,7 @@ def chat_time_batch_stream_job(spark: SparkSession, source: str, output_path: st
     shares together, so none is dropped and no window has to be kept in state.
     """
     msgs = chat.messages_of(file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger), ["messages"])
-    return _start(msgs, lambda b, i: sinks.append_batch(chat.time_batches(b, batch_ms * 1_000_000), output_path, i),
+    return start(msgs, lambda b, i: sinks.append_batch(chat.time_batches(b, batch_ms * 1_000_000), output_path, i),
                   checkpoint)
 
 

@@ -80,6 +80,16 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.option("basePath", table_path).parquet(*folders).drop("attempt")
 
 
+def read_current(spark: SparkSession, table_path: str, group: Sequence[str]) -> DataFrame:
+    """The rows that each group was last published with, of a table to which changes are appended.
+
+    A batch that touches a group holds all of its rows.  So nothing stored is rewritten when a group changes.
+    """
+    rows = read_batches(spark, table_path)
+    newest = rows.groupBy(*group).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [*group, BATCH], "left_semi").drop(BATCH)
+
+
 def _latest_buckets(spark: SparkSession, table_path: str, below: int | None = None) -> dict[int, str]:
     """The newest folder of each hash bucket, among versions before ``below``."""
     attempts = {folder: v for v, folder in committed(spark, table_path, VERSION).items() if below is None or v < below}
@@ -128,6 +138,13 @@ def upsert_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], ver
     return version
 
 
+def add_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], version: int) -> None:
+    """Write version ``version`` of a keyed table of numbers: what is stored for a key, plus its ``updates``."""
+    numbers = [c for c in updates.columns if c not in key]
+    _write_version(updates, table_path, key, version,
+                   lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*(F.sum(c).alias(c) for c in numbers)))
+
+
 def merge_snapshot(updates: DataFrame, table_path: str, key: Sequence[str], order: Sequence[str],
                    version: int) -> DataFrame:
     """Write version ``version``: per key, the row with the greatest ``order`` among stored and new rows.
@@ -214,6 +231,45 @@ def deliver(outbox: DataFrame, sender: Sender | None = None, key: str = "idem_ke
     return outbox.mapInPandas(send, schema)
 
 
+NOTIFICATION = ["channel", "idem_key"]
+ATTEMPTS = "channel string, idem_key string, attempt_no int, status string"
+
+
+def delivery_state(spark: SparkSession, attempts_path: str) -> DataFrame:
+    """Per notification that was tried: how often, and whether it was delivered."""
+    tried = read_batches(spark, attempts_path) if committed(spark, attempts_path) else spark.createDataFrame([], ATTEMPTS)
+    return tried.groupBy(*NOTIFICATION).agg(F.max("attempt_no").alias("attempts"),
+                                            F.bool_or(F.coalesce(F.col("status") == "0", F.lit(False))).alias("delivered"))
+
+
+def deliver_with_retries(outbox: DataFrame, sender: Sender, attempts_path: str, undeliverable_path: str, tries: int = 3) -> DataFrame:
+    """Send every notification of an outbox until it succeeds or was refused ``tries`` times.
+
+    Notifications have ``channel`` and ``idem_key``, which name them, and any other columns; the sender also gets
+    ``attempt_no``, counted from 1.  Each round writes the status of its attempts before the next one begins, so
+    another run, or one after a crash, goes on where they end.  Those refused for good are kept, with their status,
+    in a table of their own.  Returns ``delivery_state``.
+    """
+    spark = outbox.sparkSession
+    outbox = outbox.dropDuplicates(NOTIFICATION)
+    while True:
+        tried = F.coalesce("attempts", F.lit(0))
+        waiting = (outbox.join(delivery_state(spark, attempts_path), NOTIFICATION, "left")
+                   .where((tried < tries) & ~F.coalesce("delivered", F.lit(False))).withColumn("attempt_no", tried + 1))
+        if waiting.isEmpty():
+            break
+        sent = deliver(waiting.drop("attempts", "delivered"), sender)
+        turn = max(committed(spark, attempts_path), default=-1) + 1
+        append_batch(sent.select(*NOTIFICATION, "attempt_no", "status"), attempts_path, turn)
+    turns = committed(spark, attempts_path)
+    if turns:
+        state = delivery_state(spark, attempts_path)
+        refused = read_batches(spark, attempts_path).drop(BATCH).join(state.where("not delivered"), NOTIFICATION).where("attempt_no = attempts")
+        lost = outbox.join(refused.select(*NOTIFICATION, "attempts", "status"), NOTIFICATION)
+        upsert_snapshot(lost, undeliverable_path, NOTIFICATION, max(turns))
+    return delivery_state(spark, attempts_path)
+
+
 def webhook_sender(post: Callable[[str, dict], int], url: str, text_col: str = "text") -> Sender:
     """A sender that posts ``{"text": ...}`` per row with ``post(url, body)`` and records its status."""
     def send(pdf: pd.DataFrame) -> list[str]:

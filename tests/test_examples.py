@@ -206,9 +206,9 @@ def test_trailing_max_any_block_split_matches_brute_force(spark, parts):
 def test_json_text_is_one_whole_value(spark):
     from eventide.functions import jsonx
     # Made-up lines, most of them deliberately broken.
-    lines = ['{"a":1}', '{"a":1} x', '{"a":1},{"b":2}', '"s"', '"s" "t"', "", None, '{"a":1']
+    lines = ['{"a":1}', '{"a":1} x', '{"a":1},{"b":2}', '"s"', '"s" "t"', "", None, '{"a":1', '{"a":1,"a":2}', "null", "1] [2"]
     got = spark.createDataFrame([(x,) for x in lines], "line string").select(jsonx.parse(F.col("line")).isNotNull().alias("ok"))
-    assert [r.ok for r in got.collect()] == [True, False, False, True, False, False, False, False]
+    assert [r.ok for r in got.collect()] == [True, False, False, True, False, False, False, False, True, True, False]
 
 
 def test_broken_utf8_does_not_end_a_job(spark):
