@@ -2,7 +2,7 @@
 
 Each distinct five-word shingle, weighted by its count, sends arrivals of a Poisson process to the registers of
 a signature; a register keeps the shingle that came first.  Two signatures agree in a register with the
-probability Jaccard similarity of their texts.  A shingle stops once it can no longer be first anywhere, so long
+probability Jaccard similarity of their texts, which goes by the share that each shingle has of its text.  A shingle stops once it can no longer be first anywhere, so long
 texts cost little more than one draw per shingle.
 
 Exact copies are put aside first and take the class of the text they copy.  Documents that agree in a band
@@ -66,6 +66,33 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray, tex
     return values.reshape(texts, REGISTERS)
 
 
+def _packed_set(shingles: np.ndarray, counts: np.ndarray) -> bytes:
+    """A text's distinct shingles in order, and how often it has each."""
+    kinds, places = np.unique(shingles, return_inverse=True)
+    return kinds.tobytes() + np.bincount(places, counts).astype("<u4").tobytes()
+
+
+def _unpacked_set(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(data, "<u4").reshape(2, -1))
+
+
+def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The chance that equal signature registers of two texts agree, from their shingles and counts.
+
+    Of the shingles x that both have, with counts a(x) and b(x), it sums 1 / sum over all y of
+    max(a(y) / a(x), b(y) / b(x)).  If no text repeats a shingle, that is the share of common ones among all.
+    """
+    _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    in_a, in_b = a[1][at_a].astype(float), b[1][at_b].astype(float)
+    order = np.argsort(in_a / in_b, kind="stable")
+    in_a, in_b = in_a[order], in_b[order]
+    ratio = in_a / in_b
+    # In order of the ratio a(y) / b(y), the first term is the greater one from x on.
+    from_x = a[1].sum() - np.cumsum(in_a) + in_a
+    before_x = b[1].sum() - in_b.sum() + np.cumsum(in_b) - in_b
+    return float((in_a / (from_x + ratio * before_x)).sum())
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """Per document with a word: ``copy_key`` (equal for equal words), ``signature``, ``bands`` and ``shingles``.
 
@@ -93,12 +120,13 @@ def sketch(docs: DataFrame) -> DataFrame:
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
                 some = np.flatnonzero(counts)
                 small = (shingles >> np.uint64(32)).astype("<u4")
+                sets = [_packed_set(small[a:b], weights[a:b]) for a, b in zip(bounds[some], bounds[some + 1])]
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(begin).take(pa.array(some)),
                     pa.array(whole[some].view(np.int64)),
                     pa.array([rows[i].tobytes() for i in some], pa.binary()),
                     pa.array(list(bands[some].view(np.int64)), pa.list_(pa.int64())),
-                    pa.array([np.unique(small[bounds[i] : bounds[i + 1]]).tobytes() for i in some], pa.binary())],
+                    pa.array(sets, pa.binary())],
                     names=["doc_id", "copy_key", "signature", "bands", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -170,18 +198,20 @@ def _joined_classes(batches: Iterator[pa.RecordBatch], similar_from: float) -> I
         out = []
         for begin, end in zip(begins, np.append(begins[1:], len(table))):
             classes = table["class_id"].to_numpy()[begin:end].copy()
-            sets = [np.frombuffer(x, "<u4") for x in table["shingles"].slice(begin, end - begin).to_pylist()]
-            sizes = np.array([len(x) for x in sets])
-            bounds = np.concatenate([[0], np.cumsum(sizes)])
-            kinds, places = np.unique(np.concatenate(sets), return_inverse=True)
+            sets = [_unpacked_set(x) for x in table["shingles"].slice(begin, end - begin).to_pylist()]
+            bounds = np.concatenate([[0], np.cumsum([len(x[0]) for x in sets])])
+            kinds, places = np.unique(np.concatenate([x[0] for x in sets]), return_inverse=True)
+            shares = np.concatenate([x[1] / x[1].sum() for x in sets])
             for i in range(len(sets) - 1):
                 if (classes[i + 1 :] == classes[i]).all():
                     continue
-                has = np.zeros(len(kinds), np.int64)
-                has[places[bounds[i] : bounds[i + 1]]] = 1
-                both = np.add.reduceat(has[places[bounds[i + 1] :]], bounds[i + 1 : -1] - bounds[i + 1])
-                for j in i + 1 + np.flatnonzero(both / (sizes[i] + sizes[i + 1 :] - both) >= similar_from):
-                    if classes[j] != classes[i]:
+                has = np.zeros(len(kinds))
+                has[places[bounds[i] : bounds[i + 1]]] = shares[bounds[i] : bounds[i + 1]]
+                # Two texts are never more similar than their shares overlap.
+                both = np.minimum(has[places[bounds[i + 1] :]], shares[bounds[i + 1] :])
+                overlap = np.add.reduceat(both, bounds[i + 1 : -1] - bounds[i + 1])
+                for j in i + 1 + np.flatnonzero(overlap >= similar_from - 1e-9):
+                    if classes[j] != classes[i] and probability_jaccard(sets[i], sets[j]) >= similar_from - 1e-9:
                         out.append((classes[j], classes[i]))
                         classes[classes == classes[j]] = classes[i]
         pairs = np.array(out, np.int64).reshape(-1, 2)
@@ -189,14 +219,9 @@ def _joined_classes(batches: Iterator[pa.RecordBatch], similar_from: float) -> I
 
 
 @F.pandas_udf(DoubleType())
-def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two sets of shingles."""
-    out = []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both / (len(x) + len(y) - both))
-    return pd.Series(out, dtype="float64")
+def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Probability Jaccard similarity of packed sets of shingles."""
+    return pd.Series([probability_jaccard(_unpacked_set(x), _unpacked_set(y)) for x, y in zip(a, b)], dtype="float64")
 
 
 def likely_pairs(sketches: DataFrame) -> DataFrame:
@@ -268,16 +293,18 @@ def connected(pairs: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> DataFrame:
     """Every ``doc_id`` with its ``class_id``: the smallest id in its group of exact and near copies.
 
-    Documents are linked if the Jaccard similarity of their five-word shingles, whatever their case, reaches
-    ``similar_from``; classes are connected groups.  A document like no other, or without words (null, empty),
-    is a class of its own.
+    Documents are linked if the probability Jaccard similarity of their five-word shingles, weighted by how often a
+    text has them and whatever their case, reaches ``similar_from``; classes are connected groups.  A document like
+    no other, or without words (null, empty), is a class of its own.  Each row of ``docs`` gives one row, and rows
+    that share a ``doc_id`` share a class.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "sketches")
     sketch(docs).write.parquet(folder)
     sketches = spark.read.parquet(folder)
-    copies = sketches.groupBy("copy_key").agg(F.min("doc_id").alias("first"))
-    of_copy = sketches.select("doc_id", "copy_key").join(copies, "copy_key").select("doc_id", "first").checkpoint()
+    copies = sketches.groupBy("copy_key").agg(F.min("doc_id").alias("first")).checkpoint()
+    of_copy = (sketches.select("doc_id", "copy_key").join(copies, "copy_key").groupBy("doc_id").agg(F.min("first").alias("first"))
+               .checkpoint())
     firsts = of_copy.where("doc_id = first").select("doc_id")
     distinct = sketches.join(firsts, "doc_id")
     pairs = likely_pairs(distinct).checkpoint()
@@ -286,7 +313,7 @@ def duplicate_classes(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> Da
     near = (
         pairs.join(shingles, "doc_id")
         .join(shingles.withColumnsRenamed({"doc_id": "leader", "shingles": "others"}), "leader")
-        .where(_jaccard("shingles", "others") >= similar_from).select("doc_id", "leader")
+        .where(_similarity("shingles", "others") >= similar_from - 1e-9).select("doc_id", "leader")
     )
     classes = connected(near)
     joined = connected(class_links(distinct, classes, similar_from)).withColumnsRenamed({"doc_id": "part_id", "class_id": "whole_id"})

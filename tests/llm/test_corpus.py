@@ -153,19 +153,52 @@ def test_quality_votes(docs, no_docs, texts, spark):
     assert quality_votes.judged_documents(no_docs).count() == 0
 
 
-def test_duplicate_classes_equal_exact_similarity(docs, no_docs, texts):
-    sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
-            for i, w in ((i, words((t or "").lower())) for i, t in texts.items())}
+def shingles(text):
+    w = words((text or "").lower())
+    return Counter(tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))) if w else Counter()
+
+
+def similarity(a, b):
+    """Probability Jaccard, term by term."""
+    return sum(1 / sum(max(a[y] / a[x], b[y] / b[x]) for y in a | b) for x in a & b)
+
+
+def exact_classes(texts):
+    sets = {i: shingles(t) for i, t in texts.items()}
     root = {i: i for i in sets}
     for a in sets:
-        for b in range(a + 1, len(sets)):
-            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        for b in sets:
+            both = sum((sets[a] & sets[b]).values())
+            if a < b and both and (sets[a] == sets[b] or similarity(sets[a], sets[b]) >= 0.8):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {i: new if r == old else r for i, r in root.items()}
-    assert dict(map(tuple, near_duplicates.duplicate_classes(docs).collect())) == root
+    return root
+
+
+def test_duplicate_classes_equal_exact_similarity(docs, no_docs, texts):
+    assert dict(map(tuple, near_duplicates.duplicate_classes(docs).collect())) == exact_classes(texts)
     assert near_duplicates.duplicate_classes(no_docs).count() == 0
 
 
+def test_repeated_sentences_and_rows(spark):
+    rng = random.Random(21)
+    sentence, rest = " ".join(made_up_words(rng, 12)), " ".join(made_up_words(rng, 90))
+    texts = {1: f"{rest} {sentence}", 2: " ".join([rest, *[sentence] * 2]), 3: " ".join([rest, *[sentence] * 40]),
+             4: " ".join([rest, *[sentence] * 44]), 5: " ".join([*made_up_words(rng, 30), *[sentence] * 44]), 6: "one"}
+    rows = [(i, t) for i, t in texts.items() for _ in range(3)]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 18 and dict(map(tuple, got)) == exact_classes(texts)
+    assert len(set(exact_classes(texts).values())) == 3
+
+
+def test_similarity_is_summed_in_order():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        a, b = ({int(k): int(rng.integers(1, 9)) for k in rng.choice(12, rng.integers(1, 12), replace=False)} for _ in "ab")
+        packed = [(np.array(sorted(s)), np.array([s[k] for k in sorted(s)])) for s in (a, b)]
+        assert near_duplicates.probability_jaccard(*packed) == pytest.approx(similarity(Counter(a), Counter(b)))
+
+
 @pytest.mark.parametrize("part", [1000, 15])
 def test_copies_linked_only_by_their_original_share_its_class(spark, monkeypatch, part):
     monkeypatch.setattr(near_duplicates, "COMPARED_PART", part)
