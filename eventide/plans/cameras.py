@@ -67,6 +67,21 @@ def camera_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_water(camera_counts(spark, data_dir))
 
 
+def peak_history(df: DataFrame, chunk_ns: int = NS_PER_HOUR) -> DataFrame:
+    """Every time at which a camera's all-time high of a class rises, with the high before and from then on."""
+    at = df.groupBy("key", "timestamp").agg(*[_floor0(F.max(F.when(~F.isnan(c), F.col(c)))).alias(c) for c in CLASSES])
+    before = running(at, ["key"], ["timestamp"], time_chunk("timestamp", chunk_ns),
+                     {f"previous_{c}": ("max", c) for c in CLASSES}, inclusive=False)
+    classes = F.explode(F.array(*[F.struct(F.lit(c).alias("vehicle_class"), _floor0(F.col(f"previous_{c}")).alias("previous_peak"),
+                                           F.col(c).alias("peak")) for c in CLASSES]))
+    return before.select("key", "timestamp", classes.alias("c")).where("c.peak > c.previous_peak").select("key", "timestamp", "c.*")
+
+
+def camera_peak_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each camera's all-time high of each vehicle class rose, and by how much."""
+    return peak_history(camera_counts(spark, data_dir))
+
+
 def fleet_totals(df: DataFrame, camera_chunk_ns: int = NS_PER_HOUR, time_chunk_ns: int = NS_PER_MINUTE) -> DataFrame:
     """After each distinct timestamp, the sum over cameras of each class's high water.
 
@@ -164,3 +179,12 @@ SELECT timestamp, b + c + t + m AS combined_max_vehicles_for_all_cameras,
        t AS combined_max_trucks_for_all_cameras, m AS combined_max_motorbikes_for_all_cameras
 FROM s
 """
+
+PEAK_HISTORY_SQL = """
+WITH l AS (UNPIVOT (SELECT key, timestamp, vehicles, bus, car, truck, motorcycle FROM camera_counts)
+           ON vehicles, bus, car, truck, motorcycle INTO NAME vehicle_class VALUE n),
+a AS (SELECT key, timestamp, vehicle_class, max(n) AS n FROM l WHERE NOT isnan(n) GROUP BY ALL),
+h AS (SELECT *, greatest(0, coalesce(max(n) OVER (PARTITION BY key, vehicle_class ORDER BY timestamp
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS previous_peak FROM a)
+SELECT key, timestamp, vehicle_class, previous_peak, n AS peak FROM h WHERE n > previous_peak
+"""

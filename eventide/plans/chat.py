@@ -25,6 +25,8 @@ MATCH_KEY = ["room", "timestamp", "name"]
 BUCKET_NS = 7_791_291_230
 LOOKBACK_NS = 300_000_000_000
 BATCH_NS = 200_000_000
+#: 2026-03-07 00:00 UTC.
+HELD_OUT_FROM_NS = 1_772_841_600_000_000_000
 PACKET_COLUMNS = ["name", "role", "message", "draft_id", "profilePic", "profilePicColor"]
 EVENT_COLUMNS = ["topic", "timestamp", "room", "role", "name", "profilePic", "profilePicColor", "draft_id", "message"]
 
@@ -305,6 +307,29 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(chat_events(spark, data_dir), chat_scores(spark, data_dir))
 
 
+def holdout_report(events: DataFrame, scores: DataFrame, since_ns: int = HELD_OUT_FROM_NS) -> DataFrame:
+    """How often a scorer fitted on the texts before a time gives later texts the label that they have.
+
+    A text's label is that of its greatest score; of equal ones a positive label counts.
+    """
+    kind = F.when(F.col("topic") == "drafts", "drafts-sentiment").otherwise("sentiment")
+    texts = (events.where(F.col("message") != "").groupBy("topic", *MATCH_KEY).agg(F.max("message").alias("message"))
+             .withColumn("score_topic", kind))
+    labels = (scores.where(~F.isnan("score")).groupBy(F.col("topic").alias("score_topic"), *MATCH_KEY)
+              .agg(F.max(F.struct("score", (F.col("label") == "POSITIVE").alias("positive")))["positive"].alias("positive")))
+    known = texts.join(labels, ["score_topic", *MATCH_KEY])
+    model = fit_text_model(known.where(F.col("timestamp") < since_ns), F.col("message"), F.col("positive").cast("int"))
+    judged = positive_probability(model, known.where(F.col("timestamp") >= since_ns), F.col("message"))
+    label = F.when(F.col("positive"), "POSITIVE").otherwise("NEGATIVE").alias("label")
+    return judged.groupBy("topic", label).agg(
+        F.count(F.lit(1)).alias("texts"), F.count_if((F.col("p_positive") > 0.5) == F.col("positive")).alias("correct"))
+
+
+def sentiment_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and label, how many held-out chat texts the sentiment scorer gets right."""
+    return holdout_report(chat_events(spark, data_dir), chat_scores(spark, data_dir))
+
+
 # -- typing -------------------------------------------------------------------
 
 def drafts_and_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ and downsampled to one-minute means on event time.  Event time is the text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.scores import not_nan
@@ -62,6 +62,28 @@ def machine_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_redeliveries(machine_readings(spark, data_dir))
 
 
+def faults(df: DataFrame) -> dict[str, Column]:
+    """What can be wrong with a reading that has an ``event_time`` column: conditions by name."""
+    return {"untimed": F.col("event_time").isNull(), **{f"no_{f}": not_nan(F.col(f)).isNull() for f in FIELDS}}
+
+
+def quality_counts(df: DataFrame) -> DataFrame:
+    """Per machine and hour of arrival: readings, faults, greatest lag, and readings that repeat an earlier one.
+
+    Copies are first counted per payload and hour, so a payload sent a million times is one row for each hour.
+    """
+    t = with_event_time(df).withColumn("hour_start", F.date_trunc("hour", "received_at"))
+    payload = [c for c in df.columns if c != "received_at"]
+    per_hour = t.groupBy(*payload, "event_time", "hour_start").agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last"))
+    first = F.min("hour_start").over(Window.partitionBy(*payload))  # one row per hour
+    n = F.col("n")
+    marked = per_hour.select("*", (n - (F.col("hour_start") == first).cast("int")).alias("again"))
+    sums = {name: F.sum(F.when(fault, n).otherwise(0)).alias(name) for name, fault in faults(df).items()}
+    lag = F.max(F.unix_micros("last") - F.unix_micros("event_time")).alias("max_lag_us")
+    return marked.groupBy("machineId", "hour_start").agg(
+        F.sum(n).alias("readings"), sums.pop("untimed"), lag, *sums.values(), F.sum("again").alias("repeated"))
+
+
 def minute_stats(df: DataFrame) -> DataFrame:
     """Per machine and event-time minute: count, and mean/min/max of each field."""
     t = with_event_time(df).where(F.col("event_time").isNotNull())

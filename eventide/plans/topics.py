@@ -6,7 +6,7 @@ binary key and value, headers and the record timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import jsonx
@@ -78,6 +78,26 @@ def checked_records(records: DataFrame) -> DataFrame:
     return checked.withColumn("out_topic", F.concat("topic", F.when(F.col("reason").isNull(), "-clean").otherwise("-dead-letter")))
 
 
+def access_requests(records: DataFrame) -> DataFrame:
+    """Access-log records as typed requests; ``malformed`` marks those without a request.
+
+    A field that is absent, or of another kind, form or range, is null.
+    """
+    value = F.col("value").cast("string")
+    content = jsonx.string_content(F.when(F.is_valid_utf8(value), value))
+    logs = of_topic(records, ACCESS_LOGS).select("partition", "offset", "value", jsonx.parse(content).alias("v"), jsonx.is_object(content).alias("whole"))
+
+    def field(name: str, kind: str, type_: str) -> Column:
+        return F.when(F.schema_of_variant(F.try_variant_get("v", f"$.{name}", "variant")) == kind, F.try_variant_get("v", f"$.{name}", type_))
+
+    time = field("time", "STRING", "string")
+    return logs.select(
+        "partition", "offset", "value", *(field(f, "STRING", "string").alias(f) for f in ("host", "method", "path")),
+        F.when(time.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$"), time.try_cast("timestamp")).alias("request_time"),
+        field("status", "BIGINT", "int").alias("status"), field("bytes", "BIGINT", "long").alias("bytes"),
+        (~F.coalesce(F.col("whole") & F.col("v").isNotNull(), F.lit(False))).alias("malformed"))
+
+
 def feed_posts(records: DataFrame) -> DataFrame:
     feed = of_topic(records, FEED)
     text = jsonx.utf8(F.col("value"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.geo import geodesic_km, km_to_miles
+from eventide.functions.geo import KM_PER_MILE, geodesic_km, km_to_miles
 from eventide.functions.times import parse_pattern
 from eventide.operators.ordered import previous_row, running, time_chunk
 from eventide.sources.tables import read_table
@@ -101,12 +101,31 @@ def change_kinds(stored: DataFrame, incoming: DataFrame, key: list[str]) -> Data
     return out.withColumn("kind", F.when(F.col("_seen"), F.lit("update")).otherwise(F.lit("insert"))).drop("_seen")
 
 
+def _first_load(points: DataFrame) -> DataFrame:
+    """The distance table as of the first load."""
+    cutoff = F.to_timestamp(F.lit(FIRST_LOAD_BEFORE))
+    return distance_totals(points.where(parse_pattern(F.col("time"), TIME_PATTERN) < cutoff), "km")
+
+
+def replay_diff(stored: DataFrame, replayed: DataFrame, tolerance_km: float = 0.001) -> DataFrame:
+    """Stored kilometre totals beside replayed totals in miles: new, lost, changed, or the same within a metre."""
+    both = (stored.select("track_id", F.col("distance").alias("stored_km"))
+            .join(replayed.select("track_id", F.col("distance").alias("replayed_miles")), "track_id", "full"))
+    apart = F.abs(F.col("stored_km") - F.col("replayed_miles") * KM_PER_MILE)
+    status = (F.when(F.col("stored_km").isNull(), "new").when(F.col("replayed_miles").isNull(), "lost")
+              .when(apart <= tolerance_km, "same").otherwise("changed"))
+    return both.withColumn("status", status)
+
+
+def gps_track_replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a replay in miles would change in the stored distance table, track by track."""
+    return replay_diff(_first_load(track_points(spark, data_dir)), gps_distance_replay_miles(spark, data_dir))
+
+
 def distance_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's new total marked as an insert or an update of the stored table."""
     pts = track_points(spark, data_dir)
-    cutoff = F.to_timestamp(F.lit(FIRST_LOAD_BEFORE))
-    first = pts.where(parse_pattern(F.col("time"), TIME_PATTERN) < cutoff)
-    stored = distance_totals(first, "km")
+    stored = _first_load(pts)
     new = distance_totals(pts, "km").select("track_id", F.col("distance").alias("distance_km"))
     return change_kinds(stored, new, ["track_id"]).select("track_id", "kind", "distance_km")
 

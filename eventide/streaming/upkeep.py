@@ -6,7 +6,7 @@ Every table here is the same whatever the order in which its input arrives, and
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.scores import not_nan
 from eventide.operators.records import latest_per_key
+from eventide.operators.taps import counted, tap
 from eventide.plans import machines, topics
 from eventide.session import scratch_path
 from eventide.sources.tables import table_path
@@ -130,6 +131,27 @@ def machine_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_latest(spark, table, f"machineId string, last_event timestamp, {fields}")
 
 
+# -- readings that are watched --------------------------------------------------
+
+def quality_watch_stream(spark: SparkSession, source: str, passed_on: str, checkpoint: str,
+                         look: Callable[[pd.DataFrame], None] | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Republish every machine reading unchanged while counting its faults; ``look`` sees the rows as they pass.
+
+    ``taps.passed(query, "faults")`` shows the counts while the stream runs.
+    """
+    readings = file_topic(spark, source, MACHINE_SCHEMA, max_files_per_trigger)
+    watched = counted(machines.with_event_time(readings), "faults", **machines.faults(readings)).drop("event_time")
+    return start(tap(watched, look) if look else watched, lambda batch, n: sinks.append_batch(batch, passed_on, n), checkpoint)
+
+
+def machine_quality_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine and hour of arrival, how many readings passed and what was wrong with them."""
+    root = scratch_path(spark, "watched")
+    passed_on = os.path.join(root, "readings")
+    quality_watch_stream(spark, table_path(data_dir, "machine_readings"), passed_on, os.path.join(root, "checkpoint")).awaitTermination()
+    return machines.quality_counts(sinks.read_batches(spark, passed_on).drop(sinks.BATCH))
+
+
 # -- late means -----------------------------------------------------------------
 
 def store_means(kept: DataFrame, table: str) -> None:

@@ -320,3 +320,21 @@ def test_room_moderation_stats(spark, data_root, folder):
     got = {(r.room, r.day): (r.messages, r.censored_messages, r.masked_words)
            for r in chat.chat_room_moderation_stats(spark, d).collect()}
     assert got == want
+
+
+def test_replayed_totals_are_compared_with_stored_ones(spark):
+    table = lambda rows: spark.createDataFrame(rows, "track_id int, distance double")
+    got = tracks.replay_diff(table([(1, 16.09344), (2, 5.0), (3, 1.0), (4, 1.0)]), table([(1, 10.0), (3, 1.0), (4, 0.6215), (5, 2.0)]))
+    assert {r.track_id: r.status for r in got.collect()} == {1: "same", 2: "lost", 3: "changed", 4: "same", 5: "new"}
+
+
+def test_held_out_texts_are_labelled_by_a_model_that_never_saw_them(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    events, scores = chat.chat_events(spark, folder), chat.chat_scores(spark, folder)
+    got = chat.holdout_report(events, scores).collect()
+    texts = sum(r.texts for r in got)
+    assert texts >= 1000 and sum(r.correct for r in got) >= 0.75 * texts
+    other = F.when(F.col("timestamp") < chat.HELD_OUT_FROM_NS, F.col("label")).otherwise("POSITIVE")
+    again = chat.holdout_report(events, scores.withColumn("label", other)).collect()
+    positives = lambda rows, topic: sum(r.correct if r.label == "POSITIVE" else r.texts - r.correct for r in rows if r.topic == topic)
+    assert all(positives(got, t) == positives(again, t) for t in {r.topic for r in got})

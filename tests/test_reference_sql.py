@@ -29,6 +29,7 @@ CASES = {
     "vehicle_peak_job": (cameras.vehicle_peak_job, cameras.VEHICLE_PEAKS_SQL),
     "camera_high_water": (cameras.camera_high_water, cameras.HIGH_WATER_SQL),
     "fleet_totals": (cameras.camera_fleet_totals, cameras.FLEET_TOTALS_SQL),
+    "camera_peak_history": (cameras.camera_peak_history, cameras.PEAK_HISTORY_SQL),
     "signed_scores": (chat.signed_scores, chat.SIGNED_SCORES_SQL),
     "message_sentiment": (chat.message_sentiment, chat.MESSAGE_SENTIMENT_SQL),
     "chat_history": (chat.chat_history, chat.CHAT_HISTORY_SQL),
