@@ -63,7 +63,6 @@ class TextEncoder:
             out.append(b"".join(map(self.known.__getitem__, parts)))
             if self.known.size > KEPT_BYTES:
                 self.known.clear()
-                self.known.size = 0
         return out
 
     def _whole(self, text: str) -> bytes:
@@ -102,6 +101,10 @@ class _KnownParts(dict):
         self.work_out = work_out
         self.size = 0
 
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
     def __missing__(self, part: bytes) -> bytes:
         self[part] = ids = self.work_out(part)
         self.size += PART_BYTES + len(part) + len(ids)

@@ -14,7 +14,7 @@ import numpy as np
 
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 #: Bytes of text hashed at once; a longer text is taken alone.
-PIECE = 1 << 20
+PIECE = 1 << 19
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False

@@ -66,14 +66,11 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray, tex
     return values.reshape(texts, REGISTERS)
 
 
-def _packed_set(shingles: np.ndarray, counts: np.ndarray) -> bytes:
-    """A text's distinct shingles in order, and how often it has each."""
-    kinds, places = np.unique(shingles, return_inverse=True)
-    return kinds.tobytes() + np.bincount(places, counts).astype("<u4").tobytes()
-
-
 def _unpacked_set(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(data, "<u4").reshape(2, -1))
+    """A text's distinct shingles in order, and how often it has each, from all its shingles in order."""
+    held = np.frombuffer(data, "<u4")
+    heads = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+    return held[heads], np.diff(heads, append=len(held))
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -119,8 +116,9 @@ def sketch(docs: DataFrame) -> DataFrame:
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
                 some = np.flatnonzero(counts)
+                # In order of their upper halves, as they were in order before.
                 small = (shingles >> np.uint64(32)).astype("<u4")
-                sets = [_packed_set(small[a:b], weights[a:b]) for a, b in zip(bounds[some], bounds[some + 1])]
+                sets = [np.repeat(small[a:b], weights[a:b]).tobytes() for a, b in zip(bounds[some], bounds[some + 1])]
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(begin).take(pa.array(some)),
                     pa.array(whole[some].view(np.int64)),
