@@ -6,10 +6,11 @@ class; ``timestamp`` is epoch nanoseconds.  Windows run on event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.times import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE
+from eventide.functions.scores import not_nan
+from eventide.functions.times import NS_PER_DAY, NS_PER_HOUR, NS_PER_MINUTE, floor_ns, ns_to_timestamp
 from eventide.operators.ordered import previous_row, running, time_chunk
 from eventide.operators.trailing import trailing_max
 from eventide.sources.tables import read_table
@@ -115,6 +116,27 @@ def camera_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_totals(camera_counts(spark, data_dir))
 
 
+def hourly_traffic(df: DataFrame) -> DataFrame:
+    """Each camera's mean traffic per hour beside what was usual at that hour of day on earlier dates.
+
+    Hours run from a camera's first frame to the latest of any camera, so a dead camera shows as hours without
+    frames.  Equal frames count once.  Only whole hours are put in order, never single frames.
+    """
+    hour = ns_to_timestamp(floor_ns(F.col("timestamp"), NS_PER_HOUR)).alias("hour_start")
+    seen = df.distinct().groupBy("key", hour).agg(F.count("*").alias("frames"), F.avg(not_nan(F.col("vehicles"))).alias("traffic"))
+    latest = df.select(ns_to_timestamp(floor_ns(F.max("timestamp"), NS_PER_HOUR))).scalar()
+    first = df.groupBy("key").agg(ns_to_timestamp(floor_ns(F.min("timestamp"), NS_PER_HOUR)).alias("first"))
+    hours = first.select("key", F.explode(F.sequence("first", latest, F.expr("interval 1 hour"))).alias("hour_start"))
+    earlier = Window.partitionBy("key", F.hour("hour_start")).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    return hours.join(seen, ["key", "hour_start"], "left").select(
+        "key", "hour_start", F.coalesce("frames", F.lit(0)).alias("frames"), "traffic", F.avg("traffic").over(earlier).alias("usual")
+    ).withColumn("ratio", F.try_divide("traffic", "usual"))
+
+
+def camera_unusual_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every camera's hourly traffic against its usual traffic, to find jams and dead cameras."""
+    return hourly_traffic(camera_counts(spark, data_dir))
+
 
 # Reference SQL (DuckDB) over views named after the tables.
 
@@ -188,3 +210,16 @@ h AS (SELECT *, greatest(0, coalesce(max(n) OVER (PARTITION BY key, vehicle_clas
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS previous_peak FROM a)
 SELECT key, timestamp, vehicle_class, previous_peak, n AS peak FROM h WHERE n > previous_peak
 """
+
+HOURLY_TRAFFIC_SQL = """
+WITH seen AS (SELECT key, make_timestamp(timestamp // 3600000000000 * 3600000000) AS hour_start, count(*) AS frames,
+                     avg(CASE WHEN isnan(vehicles) THEN NULL ELSE vehicles END) AS traffic
+              FROM (SELECT DISTINCT * FROM camera_counts) GROUP BY ALL),
+     hours AS (SELECT key, unnest(generate_series(min(hour_start), (SELECT max(hour_start) FROM seen), INTERVAL 1 HOUR)) AS hour_start
+               FROM seen GROUP BY key),
+     compared AS (SELECT key, hour_start, coalesce(frames, 0) AS frames, traffic,
+                         (SELECT avg(e.traffic) FROM seen e WHERE e.key = h.key AND e.hour_start < h.hour_start
+                                                             AND hour(e.hour_start) = hour(h.hour_start)) AS usual
+                  FROM hours h LEFT JOIN seen USING (key, hour_start))
+SELECT *, traffic / nullif(usual, 0) AS ratio FROM compared
+"""

@@ -7,7 +7,7 @@ the file, numbered from 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -107,6 +107,32 @@ def retail_chunk_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_columns(msgs, "message", PACKED, "row_no", carry=["chunk_id"])
 
 
+def bought_together(df: DataFrame, best: int = 10) -> DataFrame:
+    """Each product's companions that share the most invoices with it, the best ones first.
+
+    Cancelled lines and returns don't count, nor do repeated lines of an invoice.  Every two products of an invoice
+    are counted once, in one order, and added up before they are shuffled, so what travels is bounded by the pairs
+    of products on sale and not by the invoices.
+    """
+    sold = df.where(~F.col("Invoice").startswith("C") & (F.col("Quantity") > 0)).select("Invoice", "StockCode").distinct()
+    sizes = sold.groupBy("StockCode").agg(F.count("*").alias("baskets"))
+    other = sold.withColumnRenamed("StockCode", "companion")
+    pairs = sold.join(other, "Invoice").where("StockCode < companion").groupBy("StockCode", "companion").agg(F.count("*").alias("together"))
+    both = pairs.select(F.explode(F.array(F.struct("StockCode", "companion"), F.struct(F.col("companion").alias("StockCode"),
+                        F.col("StockCode").alias("companion")))).alias("pair"), "together").select("pair.*", "together")
+    rated = both.join(sizes.select(F.col("StockCode").alias("companion"), F.col("baskets").alias("others")), "companion")
+    order = Window.partitionBy("StockCode").orderBy(F.desc("together"), "others", "companion")
+    total = sold.select(F.count_distinct("Invoice")).scalar()
+    return (rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).join(sizes, "StockCode")
+            .select("StockCode", "rank", "companion", "together", "baskets",
+                    (F.col("together") * total / F.col("baskets") / F.col("others")).alias("lift")))
+
+
+def retail_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought in the same invoice as each product."""
+    return bought_together(retail_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 
 LINES_TYPED_SQL = """
@@ -140,3 +166,14 @@ SELECT row_no // 10 AS chunk_id, row_no, Invoice, StockCode, Description, Quanti
        customer_id, Country
 FROM n
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH sold AS (SELECT DISTINCT Invoice, StockCode FROM retail_lines WHERE Invoice NOT LIKE 'C%' AND Quantity > 0),
+     sizes AS (SELECT StockCode, count(*) AS baskets FROM sold GROUP BY StockCode),
+     pairs AS (SELECT a.StockCode, b.StockCode AS companion, count(*) AS together
+               FROM sold a JOIN sold b ON a.Invoice = b.Invoice AND a.StockCode <> b.StockCode GROUP BY ALL)
+SELECT p.StockCode, CAST(row_number() OVER (PARTITION BY p.StockCode ORDER BY together DESC, c.baskets, companion) AS INT) AS rank,
+       companion, together, s.baskets, together * (SELECT count(DISTINCT Invoice) FROM sold) / s.baskets / c.baskets AS lift
+FROM pairs p JOIN sizes s ON p.StockCode = s.StockCode JOIN sizes c ON p.companion = c.StockCode
+QUALIFY rank <= 10
+"""

@@ -30,6 +30,7 @@ CASES = {
     "camera_high_water": (cameras.camera_high_water, cameras.HIGH_WATER_SQL),
     "fleet_totals": (cameras.camera_fleet_totals, cameras.FLEET_TOTALS_SQL),
     "camera_peak_history": (cameras.camera_peak_history, cameras.PEAK_HISTORY_SQL),
+    "camera_unusual_traffic_job": (cameras.camera_unusual_traffic_job, cameras.HOURLY_TRAFFIC_SQL),
     "signed_scores": (chat.signed_scores, chat.SIGNED_SCORES_SQL),
     "message_sentiment": (chat.message_sentiment, chat.MESSAGE_SENTIMENT_SQL),
     "chat_history": (chat.chat_history, chat.CHAT_HISTORY_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "stock_revenue_totals": (retail.stock_revenue_totals, retail.STOCK_TOTALS_SQL),
     "retail_daily_revenue": (retail.retail_daily_revenue, retail.DAILY_REVENUE_SQL),
     "retail_revenue_job": (retail.retail_revenue_job, retail.CHUNK_REVENUE_SQL),
+    "retail_bought_together_job": (retail.retail_bought_together_job, retail.BOUGHT_TOGETHER_SQL),
     "retail_chunk_unpack": (retail.retail_chunk_unpack, retail.CHUNK_UNPACK_SQL),
     "game_ticks_quarantine": (ticks.game_ticks_quarantine, ticks.QUARANTINE_SQL),
     "tick_chunk_audit": (ticks.tick_chunk_audit, ticks.CHUNK_AUDIT_SQL),
