@@ -19,7 +19,7 @@ Requirements shared by all helpers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,27 +55,27 @@ _COMBINE = {
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
-            aggs: dict[str, tuple[str, str | Column]], inclusive: bool = True) -> DataFrame:
+            aggs: dict[str, tuple[str, str | Column]], inclusive: bool | Collection[str] = True) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
     ``aggs`` maps an output column to ``(op, value)`` with ``op`` one of
     ``sum``, ``count``, ``max``, ``min`` or ``xor`` (of whole numbers, bit by
-    bit).  ``inclusive=False`` gives the aggregate over the rows strictly
-    before each row.  Nulls are ignored as in the SQL aggregates; a running
+    bit).  ``inclusive=False`` gives the aggregates over the rows strictly
+    before each row; a list names those that take in the row itself.  Nulls are ignored as in the SQL aggregates; a running
     ``sum``, ``max`` or ``min`` over no non-null value is null, a running
     ``count`` or ``xor`` is 0.
     """
     keys = list(keys)
     base = df.withColumn(_CHUNK, chunk)
-    upper = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order))
-               .rowsBetween(Window.unboundedPreceding, upper))
+    taking_in = (aggs if inclusive else ()) if isinstance(inclusive, bool) else inclusive
+    w_local = Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order))
     local_exprs = []
     total_exprs = []
     for name, (op, value) in aggs.items():
         v = F.col(value) if isinstance(value, str) else value
         fn = F.count if op == "count" else _COMBINE[op]
-        local_exprs.append(fn(v).over(w_local).alias(f"_loc_{name}"))
+        upto = Window.currentRow if name in taking_in else -1
+        local_exprs.append(fn(v).over(w_local.rowsBetween(Window.unboundedPreceding, upto)).alias(f"_loc_{name}"))
         total_exprs.append(fn(v).alias(f"_tot_{name}"))
     local = base.select("*", *local_exprs)
 
@@ -107,42 +107,40 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     return out.select("*", *finals).drop(*drop)
 
 
-def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
-               cols: Sequence[str], out: str, forward: bool) -> DataFrame:
-    keys = list(keys)
+def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
+               cols: Sequence[str], before: str | None = "prev", after: str | None = "next") -> DataFrame:
+    """Add ``before`` and ``after``: structs of ``cols`` from the previous and the next row of the key, or null.
+
+    Both come out of one shuffle.  None leaves a side out.
+    """
+    keys, order_cols = list(keys), _cols(order)
+    payload, place = F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)
+    # Per side: the neighbour in the chunk, the row at a chunk's far end, and the chunk to take that from.
+    sides = {before: (F.lag, F.max_by), after: (F.lead, F.min_by)}
+    sides.pop(None, None)
+    rows = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    chunks = Window.partitionBy(*keys).orderBy(_CHUNK)
     base = df.withColumn(_CHUNK, chunk)
-    order_cols = _cols(order)
-    payload = F.struct(*[F.col(c) for c in cols])
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
-    if forward:
-        w_edge = Window.partitionBy(*keys, _CHUNK).orderBy(*[c.desc() for c in order_cols])
-        local = base.select("*", F.lead(payload).over(w).alias("_nb"),
-                            (F.row_number().over(w_edge) == 1).alias("_edge"))
-        edge_agg = F.min_by(payload, F.struct(*order_cols)).alias("_end")
-        shift = F.lead("_end")
-    else:
-        local = base.select("*", F.lag(payload).over(w).alias("_nb"),
-                            (F.row_number().over(w) == 1).alias("_edge"))
-        edge_agg = F.max_by(payload, F.struct(*order_cols)).alias("_end")
-        shift = F.lag("_end")
-    ends = base.groupBy(*keys, _CHUNK).agg(edge_agg)
-    across = ends.select(*keys, _CHUNK,
-                         shift.over(Window.partitionBy(*keys).orderBy(_CHUNK)).alias("_across"))
-    res = local.join(across, on=[*keys, _CHUNK], how="inner")
-    return (res.withColumn(out, F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_nb")))
-            .drop(_CHUNK, "_nb", "_edge", "_across"))
+    local = base.select("*", *[step(payload).over(rows).alias(f"_in_{name}") for name, (step, _) in sides.items()])
+    ends = base.groupBy(*keys, _CHUNK).agg(*[end(payload, place).alias(f"_end_{name}") for name, (_, end) in sides.items()])
+    across = ends.select(*keys, _CHUNK, *[step(f"_end_{name}").over(chunks).alias(f"_over_{name}")
+                                          for name, (step, _) in sides.items()])
+    # A struct is never null itself, so a null stands for the chunk's edge.
+    return (local.join(across, on=[*keys, _CHUNK], how="inner")
+            .withColumns({name: F.coalesce(f"_in_{name}", f"_over_{name}") for name in sides})
+            .drop(_CHUNK, *[f"{part}_{name}" for part in ("_in", "_over") for name in sides]))
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
                  cols: Sequence[str], out: str = "prev") -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the previous row of the key, or null."""
-    return _neighbour(df, keys, order, chunk, cols, out, forward=False)
+    return neighbours(df, keys, order, chunk, cols, before=out, after=None)
 
 
 def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: Column,
              cols: Sequence[str], out: str = "next") -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the next row of the key, or null."""
-    return _neighbour(df, keys, order, chunk, cols, out, forward=True)
+    return neighbours(df, keys, order, chunk, cols, before=None, after=out)
 
 
 def sequence_numbers(df: DataFrame, order: Sequence[str | Column], block: Column,

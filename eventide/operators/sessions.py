@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.times import NS_PER_HOUR
-from eventide.operators.ordered import next_row, previous_row, running, time_chunk
+from eventide.operators.ordered import neighbours, next_row, running, time_chunk
 
 KEYS = ["room", "name"]
 SESSION_GAP_NS = 3_000_000_000
@@ -37,8 +37,7 @@ def typing_sessions(events: DataFrame, gap_ns: int = SESSION_GAP_NS, chunk_ns: i
     """
     ev = _ordered(events.dropDuplicates())
     chunk = time_chunk("timestamp", chunk_ns)
-    ev = previous_row(ev, KEYS, _ORDER, chunk, ["timestamp", "_is_msg"], out="_p")
-    ev = next_row(ev, KEYS, _ORDER, chunk, ["timestamp", "_is_msg"], out="_n")
+    ev = neighbours(ev, KEYS, _ORDER, chunk, ["timestamp", "_is_msg"], before="_p", after="_n")
     draft = F.col("_is_msg") == 0
     opens = draft & (F.col("_p").isNull() | (F.col("_p._is_msg") == 1)
                      | (F.col("_p.timestamp") + F.lit(gap_ns) <= F.col("timestamp")))

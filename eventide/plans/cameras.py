@@ -95,8 +95,8 @@ def fleet_totals(df: DataFrame, camera_chunk_ns: int = NS_PER_HOUR, time_chunk_n
     per_ts = (df.groupBy("key", "timestamp")
               .agg(*[F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in classes]))
     chunk = time_chunk("timestamp", camera_chunk_ns)
-    hw = running(per_ts, ["key"], ["timestamp"], chunk, {f"_hw_{c}": ("max", c) for c in classes})
-    hw = running(hw, ["key"], ["timestamp"], chunk, {f"_pv_{c}": ("max", c) for c in classes}, inclusive=False)
+    hw = running(per_ts, ["key"], ["timestamp"], chunk, {f"_{when}_{c}": ("max", c) for when in ("hw", "pv") for c in classes},
+                 inclusive=[f"_hw_{c}" for c in classes])
     inc = hw.select("timestamp", *[(_floor0(F.col(f"_hw_{c}")) - _floor0(F.col(f"_pv_{c}"))).alias(c)
                                    for c in classes])
     per_time = inc.groupBy("timestamp").agg(*[F.sum(c).alias(c) for c in classes])

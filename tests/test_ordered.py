@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import next_row, previous_row, running, sequence_numbers, time_chunk
+from eventide.operators.ordered import neighbours, next_row, previous_row, running, sequence_numbers, time_chunk
 
 
 def _rows(n=400, seed=7):
@@ -24,6 +24,7 @@ def test_running_matches_plain_window(spark):
                   {"s": ("sum", "v"), "c": ("count", "v"), "mx": ("max", "v"), "mn": ("min", "v")})
     got_ex = running(df, ["k"], ["t"], time_chunk("t", 37), {"s": ("sum", "v"), "c": ("count", "v")},
                      inclusive=False)
+    mixed = running(df, ["k"], ["t"], time_chunk("t", 37), {"s": ("sum", "v"), "e": ("sum", "v")}, inclusive=["s"])
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     we = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     exp = df.select("k", "t", F.sum("v").over(w).alias("s"), F.count("v").over(w).alias("c"),
@@ -31,6 +32,8 @@ def test_running_matches_plain_window(spark):
     exp_ex = df.select("k", "t", F.sum("v").over(we).alias("s"), F.count("v").over(we).alias("c"))
     assert sorted(got.select("k", "t", "s", "c", "mx", "mn").collect()) == sorted(exp.collect())
     assert sorted(got_ex.select("k", "t", "s", "c").collect()) == sorted(exp_ex.collect())
+    assert sorted(mixed.select("k", "t", "s").collect()) == sorted(exp.select("k", "t", "s").collect())
+    assert sorted(mixed.select("k", "t", "e").collect()) == sorted(exp_ex.select("k", "t", "s").collect())
 
 
 def test_previous_and_next_cross_empty_chunks(spark):
@@ -41,6 +44,8 @@ def test_previous_and_next_cross_empty_chunks(spark):
     res = {(r.k, r.t): (r.prev.t if r.prev else None, r.next.t if r.next else None) for r in got.collect()}
     assert res == {("x", 1): (None, 2), ("x", 2): (1, 50), ("x", 50): (2, 51), ("x", 51): (50, 300),
                    ("x", 300): (51, 1000), ("x", 1000): (300, None), ("y", 5): (None, None)}
+    both = neighbours(df, ["k"], ["t"], time_chunk("t", 10), ["t"]).collect()
+    assert {(r.k, r.t): (r.prev.t if r.prev else None, r.next.t if r.next else None) for r in both} == res
 
 
 def test_sequence_numbers_dense(spark):
