@@ -58,11 +58,13 @@ def _has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _bits_of(table: DataFrame, column: str) -> np.ndarray:
-    """A bit set of the hashes in a column."""
-    rows = table.select(F.col(column).bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct()
-    bits = np.zeros(FILTER_BITS, np.uint8)
-    bits[[r.bit for r in rows.collect()]] = 1  # at most FILTER_BITS numbers
-    return np.packbits(bits, bitorder="little")
+    """A bit set of the hashes in a column, put together by Spark, 64 bits to a row."""
+    bit = F.col(column).bitwiseAND(FILTER_BITS - 1)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+    rows = table.groupBy(F.shiftright(bit, 6).alias("place")).agg(F.bit_or(one).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[[r.place for r in rows]] = [r.bits for r in rows]
+    return bits.view(np.uint8)
 
 
 def _names(words: Words) -> np.ndarray:

@@ -7,12 +7,12 @@ machine is fitted on a bounded sample of labelled documents; Spark tasks then sc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import pieces, words_in
@@ -77,8 +77,28 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit_machine(texts: list[bytes], good: np.ndarray, steps: int = STEPS) -> FactorisationMachine:
-    """Fit by Adam on the logistic loss.  Without both kinds of label the machine gives their smoothed share."""
+def packed_features(docs: DataFrame) -> DataFrame:
+    """The features of each ``text`` beside its ``doc_id``: at most BUCKETS words, whatever the text's length."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in pieces(batch["text"].to_pylist()):
+                of, bucket, value, stats = text_features(texts)
+                cuts = np.searchsorted(of, np.arange(1, len(texts)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(begin, len(texts)),
+                     pa.array([x.astype("<i4").tobytes() for x in np.split(bucket, cuts)], pa.binary()),
+                     pa.array([x.astype("<f4").tobytes() for x in np.split(value, cuts)], pa.binary()),
+                     pa.array([x.tobytes() for x in stats.astype("<f8")], pa.binary())],
+                    names=["doc_id", "buckets", "shares", "stats"])
+
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, buckets binary, shares binary, stats binary")
+
+
+def fit_machine(features: Sequence[Row], good: np.ndarray, steps: int = STEPS) -> FactorisationMachine:
+    """Fit by Adam on the logistic loss, from rows of ``packed_features``.
+
+    Without both kinds of label the machine gives their smoothed share.
+    """
     share = (good.sum() + 1) / (len(good) + 2)
     rng = np.random.default_rng(7)
     n = BUCKETS + STATISTICS
@@ -86,13 +106,10 @@ def fit_machine(texts: list[bytes], good: np.ndarray, steps: int = STEPS) -> Fac
     bias = np.log(share / (1 - share))
     if len(good) == 0 or good.min() == good.max():
         return FactorisationMachine(bias, np.zeros(n), np.zeros((n, FACTORS)), np.zeros(STATISTICS), np.ones(STATISTICS))
-    rows = np.zeros((len(texts), n), np.float32)
-    stats = []
-    for begin, some in pieces([t.decode() for t in texts]):
-        of, bucket, value, own = text_features(some)
-        rows[begin + of, bucket] = value
-        stats.append(own)
-    stats = np.concatenate(stats)
+    rows = np.zeros((len(features), n), np.float32)
+    for row, own in zip(rows, features):
+        row[np.frombuffer(own.buckets, "<i4")] = np.frombuffer(own.shares, "<f4")
+    stats = np.stack([np.frombuffer(own.stats, "<f8") for own in features])
     mean, spread = stats.mean(axis=0), stats.std(axis=0) + 1e-3
     rows[:, BUCKETS:] = np.clip((stats - mean) / spread, -5, 5)
     squares, y = rows**2, good.astype(np.float32)
@@ -121,8 +138,9 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPL
     from, picked by a hash of their ids.  A null text counts as an empty one.
     """
     sample = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").collect()
-    machine = fit_machine([(r.text or "").encode() for r in rows], np.array([r.quality for r in rows], np.int64))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi")
+    rows = packed_features(chosen).join(F.broadcast(sample), "doc_id").orderBy("doc_id").collect()
+    machine = fit_machine(rows, np.array([r.quality for r in rows], np.int64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -307,6 +307,22 @@ def test_quality_model_separates_held_out_texts(spark):
     assert quality_model.score_quality(table.where("doc_id < 0"), table).count() == 0
 
 
+def test_interactions_equal_the_sum_over_all_pairs():
+    rng = np.random.default_rng(1)
+    n = quality_model.BUCKETS + quality_model.STATISTICS
+    machine = quality_model.FactorisationMachine(0.3, rng.normal(0, 0.1, n), rng.normal(0, 0.1, (n, quality_model.FACTORS)),
+                                                 np.zeros(quality_model.STATISTICS), np.ones(quality_model.STATISTICS))
+    texts = [b"one two two three", b"", b"  ", b"A longer line, 4 you!\nand # one more"]
+    of, bucket, value, stats = quality_model.text_features(texts)
+    for i, got in enumerate(machine.score(texts)):
+        x = np.zeros(n)
+        x[bucket[of == i]] = value[of == i]
+        x[quality_model.BUCKETS:] = np.clip(stats[i], -5, 5)
+        has = np.flatnonzero(x)
+        pairs = sum(x[a] * x[b] * (machine.factors[a] @ machine.factors[b]) for a in has for b in has if a < b)
+        assert got == pytest.approx(1 / (1 + np.exp(-(0.3 + x @ machine.weights + pairs))))
+
+
 def test_page_language_weighs_text_markup_and_host(spark):
     known = spark.createDataFrame([("en", "the house and the river with them " * 30), ("de", "der und die nicht auch schön ist " * 30),
                                    (None, "x"), ("en", None)], "lang string, text string")
