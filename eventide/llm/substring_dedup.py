@@ -1,13 +1,13 @@
-"""Removal of passages that an earlier document already has, by suffix trees built in groups of suffixes.
+"""Removal of passages that an earlier document already has, found by hashes of word windows.
 
-Every word of the corpus starts a suffix.  Suffixes are dealt to groups by a prefix of variable length: as many
-words as it takes to fill ``PREFIX_BYTES``, so that runs of short, common words are told apart by more of them.
-Each group is sorted into the subtree below its prefixes.  Where two suffixes share an inner node at least
-``window`` words deep, that passage repeats, and it stays only in the document with the smallest id.
+Every run of ``window`` words is labelled by a 64-bit hash.  Labels are dealt to groups by a hash of the window's
+first words, as many as it takes to fill ``PREFIX_BYTES``.  Each group sorts its labels; equal neighbours are a
+passage that repeats, and it stays only in the document with the smallest id.  Longer repeats are runs of such
+windows.
 
-Documents are dealt into blocks by ascending id.  A block sends each distinct suffix once, as an edge label of
-64 bits, and hears back which of them an earlier block has too; repeats inside a block are found there.  So a
-passage that a third of the documents share costs one label per block, and no task sees more than its share.
+Documents are dealt into blocks by ascending id.  A block sends each distinct label once and hears back which of
+them an earlier block has too; repeats inside a block are found there.  So a passage that a third of the documents
+share costs one label per block, and no task sees more than its share.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ PREFIX_BYTES = 16
 BLOCK_BYTES = 12_000_000
 
 
-def _suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each suffix of ``window`` words or more: label of its first ones, prefix hash, text and first word."""
+def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each run of ``window`` words: label, hash of its first words, text and first word."""
     labels, texts, at = words.windows(window)
     far = np.searchsorted(words.ends, words.begins[at] + PREFIX_BYTES) + 1
     return labels, stretch_sums(words.hashes, at, np.minimum(far, at + window), WORD_BASE), texts, at
@@ -75,7 +75,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def send(table: pa.Table) -> pa.Table:
         labels, prefixes = [], []
         for _, texts in pieces(table["text"].to_pylist()):
-            found = _suffixes(words_in(texts), window)
+            found = _windows(words_in(texts), window)
             labels.append(found[0])
             prefixes.append(found[1])
         labels, first = np.unique(np.concatenate(labels), return_index=True)
@@ -86,9 +86,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                          "_block": pa.array([table["_block"][0].as_py()] * len(parts), pa.int32()),
                          "labels": pa.array(map(_packed, parts), pa.binary())})
 
-    def grow(table: pa.Table) -> pa.Table:
-        # The subtree's leaves in order: by label, then by block.  A leaf that follows one of the same label
-        # hangs from an inner node at full depth.
+    def compare(table: pa.Table) -> pa.Table:
+        # In order of label, then of block: a label that follows an equal one is in an earlier block too.
         held = [_unpacked(x.as_py()) for x in table["labels"]]
         labels, owner = np.concatenate(held), np.repeat(table["_block"].to_numpy(), list(map(len, held)))
         order = np.lexsort((owner, labels))
@@ -140,7 +139,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     shared = (
         blocks.groupBy("_block").applyInArrow(send, "_group int, _block int, labels binary")
-        .groupBy("_group").applyInArrow(grow, "_block int, labels binary")
+        .groupBy("_group").applyInArrow(compare, "_block int, labels binary")
     )
     return blocks.groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(clean, out_schema).drop("_block")
 
