@@ -289,11 +289,76 @@ def test_text_probabilities(docs, texts, monkeypatch):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def counted_strings(texts):
+    """Sorted strings and counts for each length of context, from the texts' bytes."""
+    depth, found = language_model.DEPTH, [Counter() for _ in range(language_model.DEPTH + 1)]
+    for text in texts:
+        data = b"\xff" * depth + b" ".join(text.lower().encode().split()) + b"\xff"
+        for at in range(depth, len(data)):
+            for length in range(depth + 1):
+                found[length][data[at - length : at + 1]] += 1
+    return [tuple(np.array(x) for x in zip(*sorted((int.from_bytes(s, "little"), n) for s, n in level.items()))) for level in found]
+
+
 def test_byte_probabilities_sum_to_one():
-    counts = np.zeros((language_model.KINDS**language_model.DEPTH, 256))
-    rng = np.random.default_rng(2)
-    counts[rng.integers(0, len(counts), 900), rng.integers(97, 123, 900)] = rng.integers(1, 99, 900)
-    assert np.allclose((10.0 ** language_model.weigh_contexts(counts)).sum(axis=1), 1, atol=1e-3)
+    rng = random.Random(2)
+    levels = language_model.weigh_contexts([(s.astype(np.uint64), n) for s, n in counted_strings([" ".join(made_up_words(rng, 300))])])
+    known = levels[-1].contexts[::40]
+    contexts = np.concatenate([known, known ^ np.uint64(77), known ^ np.uint64(77 << 40)])  # some of them new
+    strings = (np.arange(256, dtype=np.uint64) << np.uint64(8 * language_model.DEPTH)) | contexts[:, None]
+    chances = 10.0 ** language_model.log_probabilities(levels, strings.ravel()).reshape(-1, 256)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-6)
+
+
+def test_score_equals_a_plain_weighted_tree(spark):
+    rng = random.Random(8)
+    texts = [" ".join(made_up_words(rng, 50)) for _ in range(30)]
+    rows = [(i, t, i < 25) for i, t in enumerate(texts)] + [(30, texts[0], False), (31, None, False)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    depth, after = language_model.DEPTH, {}
+    place = lambda text: b"\xff" * depth + text.encode() + b"\xff"
+    for data in map(place, texts[:25]):
+        for at in range(depth, len(data)):
+            for length in range(depth + 1):
+                after.setdefault(data[at - length : at], Counter())[data[at]] += 1
+
+    def estimate(context, byte):
+        prior = estimate(context[1:], byte) if context else 1 / 256
+        seen = after.get(context, Counter())
+        return (seen[byte] + 128 * prior) / (sum(seen.values()) + 128)
+
+    def weigh(context):
+        """Log probability of all that followed a context, by its own estimate and by the whole tree below it."""
+        seen, total = after[context], sum(after[context].values())
+        own = math.lgamma(128) - math.lgamma(total + 128)
+        for byte, n in seen.items():
+            prior = 128 * (estimate(context[1:], byte) if context else 1 / 256)
+            own += math.lgamma(n + prior) - math.lgamma(prior)
+        if len(context) == depth:
+            return own, own
+        deeper = sum(weigh(bytes([b]) + context)[1] for b in range(256) if bytes([b]) + context in after)
+        return own, np.logaddexp(own, deeper) - math.log(2)
+
+    shares = {c: math.exp(own - math.log(2) - both) if len(c) < depth else 1 for c in after for own, both in [weigh(c)]}
+
+    def chance(data, at, length=0):
+        context = data[at - length : at]
+        if context not in after:
+            return estimate(context[1:], data[at])
+        share = shares[context]
+        return share * estimate(context, data[at]) + (1 - share) * (chance(data, at, length + 1) if length < depth else 0)
+
+    for i, text, _ in rows:
+        data = place(text or "")
+        assert got[i].score == pytest.approx(sum(math.log10(chance(data, at)) for at in range(depth, len(data))), rel=1e-6)
+
+
+def test_new_texts_score_above_word_counts(spark):
+    rng = random.Random(9)
+    pairs = [" ".join(made_up_words(rng, 2)) for _ in range(60)]  # a word tells the next one, five words tell nothing
+    rows = [(i, " ".join(rng.choices(pairs, k=30)), i >= 20) for i in range(400)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).where("not learn").collect()
+    assert len(got) == 20 and all(0.8 * r.base_score < r.score < 0 for r in got)
 
 
 def test_quality_model_separates_held_out_texts(spark):
