@@ -4,8 +4,8 @@ Nearest-neighbour search for many queries is done per *group* of
 documents (one group for exact search, one per LSH bucket for approximate
 search).  A group is cut into sub-blocks of at most ``block_rows`` rows; each
 pair of sub-blocks is one task that scores its block pair with one NumPy
-matrix product and keeps only the best ``k`` per query (with ties at the
-``k``-th score).  No pair list is ever materialised and no task holds more
+matrix product, some rows at a time, and keeps only the best ``k`` per query.
+No pair list is ever materialised and no task holds more
 than two sub-blocks, however large a group is.
 """
 
@@ -16,7 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 CONTENT = ["doc_name", "doc_descr", "doc_author", "doc_year"]
+#: Rows on either side of a block pair.  Every row goes to as many tasks as there are blocks, so blocks are large.
+BLOCK_ROWS = 32_768
+#: Scores that a task works out at once.
+SCORES_HELD = 1 << 22
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -40,80 +46,108 @@ def content_id(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def _topk_block_pairs(k: int):
+def _best(sims: np.ndarray, k: int, ties: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` greatest finite values of each row; of equal ones the first columns, or all."""
+    k = min(k, sims.shape[1])
+    kth = np.partition(sims, sims.shape[1] - k, axis=1)[:, [sims.shape[1] - k]]
+    taken = sims >= kth
+    tied = np.flatnonzero(taken.sum(axis=1) > k)
+    if len(tied) and not ties:
+        above = sims[tied] > kth[tied]
+        equal = sims[tied] == kth[tied]
+        taken[tied] = above | (equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+    return np.nonzero(taken & np.isfinite(sims))
+
+
+def _topk_block_pairs(k: int, ties: bool):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_side"] == 0]
-        c = pdf[pdf["_side"] == 1]
-        if q.empty or c.empty:
-            return pd.DataFrame({"q_id": pd.Series(dtype="str"), "n_id": pd.Series(dtype="str"),
-                                 "score": pd.Series(dtype="float64")})
-        qv = np.vstack(q["vector"].to_numpy()).astype(np.float64)
-        cv = np.vstack(c["vector"].to_numpy()).astype(np.float64)
-        sims = (qv @ cv.T) / np.outer(q["norm"].to_numpy(), c["norm"].to_numpy())
-        qid = q["id"].to_numpy()
-        cid = c["id"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        keep = min(k, sims.shape[1])
-        out_q, out_n, out_s = [], [], []
-        if keep > 0:
-            part = np.partition(sims, sims.shape[1] - keep, axis=1)
-            kth = part[:, sims.shape[1] - keep]
-            rows, cols = np.nonzero((sims >= kth[:, None]) & np.isfinite(sims))
-            out_q, out_n, out_s = qid[rows], cid[cols], sims[rows, cols]
-        return pd.DataFrame({"q_id": out_q, "n_id": out_n, "score": out_s})
+        q = pdf[pdf["_side"] != 1]
+        c = pdf[pdf["_side"] != 0].sort_values("id")
+        found = [pd.DataFrame({"q_id": q["id"][:0], "n_id": c["id"][:0], "score": np.empty(0)})]
+        if len(q) and len(c):
+            qid, cid = q["id"].to_numpy(), c["id"].to_numpy()
+            qn, cn = q["norm"].to_numpy(), c["norm"].to_numpy()
+            cv = np.vstack(c["vector"].to_numpy()).astype(np.float64).T
+            step = max(1, SCORES_HELD // len(c))
+            for at in range(0, len(q), step):
+                part = slice(at, at + step)
+                sims = np.vstack(q["vector"].to_numpy()[part]).astype(np.float64) @ cv
+                sims /= np.outer(qn[part], cn)
+                sims[qid[part, None] == cid[None, :]] = -np.inf
+                rows, cols = _best(sims, k, ties)
+                found.append(pd.DataFrame({"q_id": qid[part][rows], "n_id": cid[cols], "score": sims[rows, cols]}))
+        return pd.concat(found)
     return fn
 
 
-def group_top_k(docs: DataFrame, group: list[str], k: int, block_rows: int = 2048,
-                queries: DataFrame | None = None) -> DataFrame:
+def group_top_k(docs: DataFrame, group: list[str], k: int, block_rows: int = BLOCK_ROWS,
+                queries: DataFrame | None = None, ties: bool = True) -> DataFrame:
     """Per group, each query document's ``k`` most cosine-similar other documents of the group.
 
     ``docs`` (the candidates) and ``queries`` (default: the same documents)
     have ``id``, ``vector`` and ``norm`` plus the group columns.  Each side
-    of a group is cut into sub-blocks of at most ``block_rows`` rows, and
-    every (query block, candidate block) pair is one task.  Returns
-    ``(q_id, n_id, score)`` with ties at the ``k``-th score kept.
+    of a group is cut into sub-blocks of about ``block_rows`` rows, and every
+    (query block, candidate block) pair is one task.  Returns ``(q_id, n_id,
+    score)``: the best ``k`` of each block pair, with all ``ties`` at the
+    ``k``-th score or else those with the smallest ``id``.
     """
     def nsub(c: str) -> Column:
-        return F.greatest(F.lit(1), F.ceil(F.col(c) / F.lit(block_rows))).cast("int")
+        # Smaller groups are cut too, into at most eight blocks, so that several tasks share their work.
+        return F.greatest(F.ceil(F.col(c) / block_rows), F.least(F.lit(8), F.ceil(4 * F.col(c) / block_rows)), F.lit(1)).cast("int")
 
+    ids = docs.schema["id"].dataType.simpleString()
     if queries is None:
         sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-        sizes = sizes.select(*group, nsub("_size").alias("_c_n"), nsub("_size").alias("_q_n"))
-        q = c = docs.join(sizes, group, "inner")
+        own = docs.join(sizes.select(*group, nsub("_size").alias("_n")), group, "inner").withColumn(
+            "_own", F.pmod(F.xxhash64("id"), F.col("_n")).cast("int"))
+        # A block meets itself once, with rows that are both query (0) and candidate (1).
+        places = F.flatten(F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda x: F.when(
+            x == F.col("_own"), F.array(F.struct(x.alias("_qs"), x.alias("_cs"), F.lit(2).alias("_side")))).otherwise(
+            F.array(F.struct(F.col("_own").alias("_qs"), x.alias("_cs"), F.lit(0).alias("_side")),
+                    F.struct(x.alias("_qs"), F.col("_own").alias("_cs"), F.lit(1).alias("_side"))))))
+        both = own.select(*group, "id", "vector", "norm", F.inline(places))
     else:
         c_sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("_c_size"))
         q_sizes = queries.groupBy(*group).agg(F.count(F.lit(1)).alias("_q_size"))
         sizes = c_sizes.join(q_sizes, group, "inner").select(*group, nsub("_c_size").alias("_c_n"),
                                                               nsub("_q_size").alias("_q_n"))
-        q = queries.join(sizes, group, "inner")
-        c = docs.join(sizes, group, "inner")
-    q = q.select(*group, "id", "vector", "norm", F.pmod(F.xxhash64("id"), F.col("_q_n")).cast("int").alias("_qs"),
-                 F.explode(F.sequence(F.lit(0), F.col("_c_n") - 1)).alias("_cs"), F.lit(0).alias("_side"))
-    c = c.select(*group, "id", "vector", "norm", F.explode(F.sequence(F.lit(0), F.col("_q_n") - 1)).alias("_qs"),
-                 F.pmod(F.xxhash64("id"), F.col("_c_n")).cast("int").alias("_cs"), F.lit(1).alias("_side"))
-    return (q.unionByName(c).groupBy(*group, "_qs", "_cs")
-            .applyInPandas(_topk_block_pairs(k), "q_id string, n_id string, score double"))
+        q = queries.join(sizes, group, "inner").select(
+            *group, "id", "vector", "norm", F.pmod(F.xxhash64("id"), F.col("_q_n")).cast("int").alias("_qs"),
+            F.explode(F.sequence(F.lit(0), F.col("_c_n") - 1)).alias("_cs"), F.lit(0).alias("_side"))
+        c = docs.join(sizes, group, "inner").select(
+            *group, "id", "vector", "norm", F.explode(F.sequence(F.lit(0), F.col("_q_n") - 1)).alias("_qs"),
+            F.pmod(F.xxhash64("id"), F.col("_c_n")).cast("int").alias("_cs"), F.lit(1).alias("_side"))
+        both = q.unionByName(c)
+    return both.groupBy(*group, "_qs", "_cs").applyInPandas(_topk_block_pairs(k, ties), f"q_id {ids}, n_id {ids}, score double")
+
+
+def numbered(coll: DataFrame) -> DataFrame:
+    """The collection with a number as ``id`` that rises with the content, nulls first."""
+    ordered = coll.orderBy(*[F.col(c).asc_nulls_first() for c in CONTENT])
+    checkpoint_root(coll.sparkSession)
+    return ordered.select(F.monotonically_increasing_id().alias("id"), *CONTENT, "vector", "norm").checkpoint()
 
 
 def rank_neighbours(cands: DataFrame, coll: DataFrame, k: int) -> DataFrame:
-    """Final ranking: dedupe pairs, order by score then neighbour content, keep ``k`` per query."""
-    pairs = cands.groupBy("q_id", "n_id").agg(F.max("score").alias("score"))
+    """Final ranking: dedupe pairs, order by score then neighbour content, keep ``k`` per query.
+
+    ``coll`` is ``numbered``, so the content joins only the pairs that stay.
+    """
+    w = Window.partitionBy("q_id").orderBy(F.desc("score"), "n_id")
+    pairs = cands.repartition("q_id").groupBy("q_id", "n_id").agg(F.max("score").alias("score"))
+    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     n = coll.select(F.col("id").alias("n_id"), *[F.col(c).alias("n_" + c[4:]) for c in CONTENT])
     qd = coll.select(F.col("id").alias("q_id"), *[F.col(c).alias("q_" + c[4:]) for c in CONTENT])
-    ranked = pairs.join(n, "n_id")
-    w = Window.partitionBy("q_id").orderBy(
-        F.desc("score"), *[F.col("n_" + c[4:]).asc_nulls_first() for c in CONTENT])
-    ranked = ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.join(qd, "q_id").select(
+    return ranked.join(n, "n_id").join(qd, "q_id").select(
         "q_name", "q_descr", "q_author", "q_year", F.col("rank").cast("int").alias("rank"),
         "n_name", "n_descr", "n_author", "n_year", "score")
 
 
-def exact_neighbours(coll: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+def exact_neighbours(coll: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact ``k`` nearest neighbours by cosine for every document of the collection."""
+    coll = numbered(coll)
     docs = coll.select("id", "vector", "norm").withColumn("_g", F.lit(0))
-    return rank_neighbours(group_top_k(docs, ["_g"], k, block_rows), coll, k)
+    return rank_neighbours(group_top_k(docs, ["_g"], k, block_rows, ties=False), coll, k)
 
 
 def _lsh_buckets(planes: np.ndarray, tables: int, bits: int):
@@ -133,7 +167,7 @@ def _lsh_buckets(planes: np.ndarray, tables: int, bits: int):
 
 
 def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits: int = 6,
-                           seed: int = 17, block_rows: int = 2048) -> DataFrame:
+                           seed: int = 17, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate ``k`` nearest neighbours by random-hyperplane LSH.
 
     Each document gets one ``bits``-bit signature per table; documents that
@@ -141,17 +175,18 @@ def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits:
     cosines; only neighbours never sharing a bucket can be missed.  The
     hyperplanes come from a fixed seed, so runs are repeatable.
     """
+    coll = numbered(coll)
     dim = coll.select(F.size("vector").alias("d")).where(F.col("d") > 0).limit(1).collect()
     if not dim:
-        return rank_neighbours(coll.sparkSession.createDataFrame([], "q_id string, n_id string, score double"),
+        return rank_neighbours(coll.sparkSession.createDataFrame([], "q_id long, n_id long, score double"),
                                coll, k)
     planes = np.random.default_rng(seed).standard_normal((dim[0].d, tables * bits))
     docs = coll.select("id", "vector", "norm")
-    schema = "id string, vector array<float>, norm double, _buckets array<bigint>"
+    schema = "id long, vector array<float>, norm double, _buckets array<bigint>"
     signed = docs.mapInPandas(_lsh_buckets(planes, tables, bits), schema)
     exploded = signed.select("id", "vector", "norm",
                              F.posexplode("_buckets").alias("_table", "_bucket"))
-    cands = group_top_k(exploded, ["_table", "_bucket"], k, block_rows)
+    cands = group_top_k(exploded, ["_table", "_bucket"], k, block_rows, ties=False)
     # A document with a bucket of more than k members met at least k
     # others.  The rest (a superset of those that met fewer than k) are
     # searched exactly against the whole collection, so nobody gets fewer
@@ -161,5 +196,5 @@ def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits:
                .groupBy("id").agg(F.max("_n").alias("_biggest")))
     short = docs.join(biggest.where(F.col("_biggest") > F.lit(k)), "id", "left_anti")
     g = F.lit(0).alias("_g")
-    exact = group_top_k(docs.select("*", g), ["_g"], k, block_rows, queries=short.select("*", g))
+    exact = group_top_k(docs.select("*", g), ["_g"], k, block_rows, queries=short.select("*", g), ties=False)
     return rank_neighbours(cands.unionByName(exact), coll, k)
