@@ -184,6 +184,19 @@ def test_ann_fills_lonely_documents_exactly(spark):
     assert len(got) == 36 and all(r["count"] == 10 for r in got)
 
 
+def test_equal_vectors_do_not_multiply_pairs(spark):
+    from eventide.operators.vectors import group_top_k
+
+    # Invented vectors for the test: one vector 300 times.
+    docs = spark.range(300).selectExpr("id", "array(1f, 2f) vector", "sqrt(5d) norm", "0 g")
+    for block_rows, blocks in ((1000, 2), (100, 8)):
+        pairs = group_top_k(docs, ["g"], 5, block_rows, ties=False).collect()
+        assert 300 * 5 <= len(pairs) <= 300 * 5 * blocks and all(p.q_id != p.n_id for p in pairs)
+        assert len(pairs) == len({(p.q_id, p.n_id) for p in pairs})
+        best = [sorted(p.n_id for p in pairs if p.q_id == q)[:5] for q in range(300)]
+        assert best == [[n for n in range(6) if n != q][:5] for q in range(300)]
+
+
 @pytest.mark.parametrize("parts", [1, 3, 24])
 def test_trailing_max_any_block_split_matches_brute_force(spark, parts):
     import random
