@@ -22,7 +22,7 @@ def _stored(spark: SparkSession, table: str) -> DataFrame:
     """The rows of each day as last written."""
     if not sinks.committed(spark, table):
         return spark.createDataFrame([], HISTORY)
-    return sinks.read_current(spark, table, ["day"])
+    return sinks.read_current(spark, table, ["day"], few_groups=True)
 
 
 def shrink_history(readings: DataFrame, table: str, minute_days: int = MINUTE_DAYS) -> None:
@@ -51,7 +51,7 @@ def shrink_history(readings: DataFrame, table: str, minute_days: int = MINUTE_DA
     changed = rows.where(~F.col("resolution").eqNullSafe(F.col("now"))).select("day").distinct()
     period = (F.when(F.col("now") == "full", F.col("period_start")).when(F.col("now") == "minute", F.date_trunc("minute", "period_start"))
               .otherwise(F.date_trunc("hour", "period_start")))
-    merged = rows.join(changed, "day", "left_semi").groupBy("machineId", period.alias("period_start"), F.col("now").alias("resolution"), "day").agg(
+    merged = rows.join(F.broadcast(changed), "day", "left_semi").groupBy("machineId", period.alias("period_start"), F.col("now").alias("resolution"), "day").agg(
         F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     sinks.append_batch(merged, table, until, partition_by=["day"])
 

@@ -80,14 +80,15 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.option("basePath", table_path).parquet(*folders).drop("attempt")
 
 
-def read_current(spark: SparkSession, table_path: str, group: Sequence[str]) -> DataFrame:
+def read_current(spark: SparkSession, table_path: str, group: Sequence[str], few_groups: bool = False) -> DataFrame:
     """The rows that each group was last published with, of a table to which changes are appended.
 
     A batch that touches a group holds all of its rows.  So nothing stored is rewritten when a group changes.
+    With ``few_groups``, such as days, rows stay where they are read instead of meeting in one task for each group.
     """
     rows = read_batches(spark, table_path)
     newest = rows.groupBy(*group).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, [*group, BATCH], "left_semi").drop(BATCH)
+    return rows.join(F.broadcast(newest) if few_groups else newest, [*group, BATCH], "left_semi").drop(BATCH)
 
 
 def _latest_buckets(spark: SparkSession, table_path: str, below: int | None = None) -> dict[int, str]:

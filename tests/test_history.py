@@ -27,6 +27,18 @@ def test_history_is_the_same_after_nightly_runs(spark, data_root, tmp_path, size
     assert sinks.committed(spark, table) == batches
 
 
+def test_rows_of_a_day_do_not_meet_in_one_task(spark, data_root, tmp_path):
+    table, limit = str(tmp_path / "history"), "spark.sql.autoBroadcastJoinThreshold"
+    history.shrink_history(machines.machine_readings(spark, os.path.join(data_root, "sf0.001")), table)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for a table that is too large to send to every task
+    try:
+        plan = history.machine_history(spark, table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _record(offset, minute, link, title="t"):
     # Made-up feed posts, all of one tag.
     value = json.dumps({"title": title, "TAG_MATCH": "news", "id": link}).encode()
