@@ -325,14 +325,14 @@ def test_score_equals_a_plain_weighted_tree(spark):
     def estimate(context, byte):
         prior = estimate(context[1:], byte) if context else 1 / 256
         seen = after.get(context, Counter())
-        return (seen[byte] + 128 * prior) / (sum(seen.values()) + 128)
+        return (seen[byte] + 32 * prior) / (sum(seen.values()) + 32)
 
     def weigh(context):
         """Log probability of all that followed a context, by its own estimate and by the whole tree below it."""
         seen, total = after[context], sum(after[context].values())
-        own = math.lgamma(128) - math.lgamma(total + 128)
+        own = math.lgamma(32) - math.lgamma(total + 32)
         for byte, n in seen.items():
-            prior = 128 * (estimate(context[1:], byte) if context else 1 / 256)
+            prior = 32 * (estimate(context[1:], byte) if context else 1 / 256)
             own += math.lgamma(n + prior) - math.lgamma(prior)
         if len(context) == depth:
             return own, own
@@ -348,9 +348,20 @@ def test_score_equals_a_plain_weighted_tree(spark):
         share = shares[context]
         return share * estimate(context, data[at]) + (1 - share) * (chance(data, at, length + 1) if length < depth else 0)
 
+    learned = [w for t in texts[:25] for w in [*t.split(), None]]
+    counts = len(learned) + len(set(learned)) + 1
     for i, text, _ in rows:
         data = place(text or "")
-        assert got[i].score == pytest.approx(sum(math.log10(chance(data, at)) for at in range(depth, len(data))), rel=1e-6)
+        logs = [math.log10(chance(data, at)) for at in range(depth, len(data))]
+        assert got[i].spelled_score == pytest.approx(sum(logs), rel=1e-6)
+        score, at = sum(logs), 0
+        for word in (text or "").split():
+            spelled = sum(logs[at : at + len(word)])
+            if word not in learned:  # is also one event, a new word
+                score += math.log10(10**spelled + 1 / counts) - spelled
+            at += len(word) + 1
+        score += got[i].n_tokens * math.log10(counts / (counts + 1))
+        assert got[i].score == pytest.approx(score, rel=1e-6)
 
 
 def test_new_texts_score_above_word_counts(spark):
@@ -361,6 +372,16 @@ def test_new_texts_score_above_word_counts(spark):
     assert len(got) == 20 and all(0.8 * r.base_score < r.score < 0 for r in got)
 
 
+def test_new_words_do_not_sink_a_text(spark):
+    rng = random.Random(10)
+    common = made_up_words(rng, 200)
+    text = lambda: " ".join(rng.choice(common) if rng.random() < 0.8 else made_up_words(rng, 1)[0] + made_up_words(rng, 1)[0] for _ in range(60))
+    rows = [(i, text(), i >= 20) for i in range(120)] + [(120, f"{common[0]} {'7' * 40} x{'é' * 3000}", False)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).where("not learn").collect()
+    assert len(got) == 21 and all(r.n_known < r.n_tokens and 1.2 * r.base_score < r.score < 0 for r in got)
+    assert all(r.spelled_score < r.score for r in got)
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(w + ("" if i % 3 else "%%") for w in made_up_words(rng, 80)), int(i % 3 > 0)) for i in range(300)]
