@@ -1,7 +1,7 @@
 """Vector collection operators: validation, content identity, cosine top-k.
 
 Nearest-neighbour search for many queries is done per *group* of
-documents (one group for exact search, one per LSH bucket for approximate
+documents (one group for exact search, one per centre for approximate
 search).  A group is cut into sub-blocks of at most ``block_rows`` rows; each
 pair of sub-blocks is one task that scores its block pair with one NumPy
 matrix product, some rows at a time, and keeps only the best ``k`` per query.
@@ -23,6 +23,10 @@ CONTENT = ["doc_name", "doc_descr", "doc_author", "doc_year"]
 BLOCK_ROWS = 32_768
 #: Scores that a task works out at once.
 SCORES_HELD = 1 << 22
+#: Vectors on which the approximate search is fitted, on the driver, and those of them whose neighbours are looked up.
+SAMPLE, JUDGED = 20_000, 1_000
+#: The share of exact neighbours in the sample that the approximate search must find.
+FOUND = 0.98
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -150,51 +154,64 @@ def exact_neighbours(coll: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS)
     return rank_neighbours(group_top_k(docs, ["_g"], k, block_rows, ties=False), coll, k)
 
 
-def _lsh_buckets(planes: np.ndarray, tables: int, bits: int):
+def _fit_cells(sample: np.ndarray, cells: int, k: int, least: int, seed: int) -> tuple[np.ndarray, int]:
+    """Centres of cells among vectors of length 1, and in how many nearest cells each document must stand.
+
+    That number is the smallest from ``least`` at which the vectors, searched in their own cells only, would find
+    ``FOUND`` of their exact neighbours in the sample.
+    """
+    rng = np.random.default_rng(seed)
+    centres = sample[rng.permutation(len(sample))[:cells]]
+    for _ in range(8):
+        own = (sample @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, own, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-30), centres)
+    asked = rng.permutation(len(sample))[:JUDGED]
+    likeness = sample[asked] @ sample.T
+    likeness[np.arange(len(asked)), asked] = -np.inf
+    near = np.argpartition(-likeness, min(k, len(sample) - 1), axis=1)[:, :k]
+    to_cells = sample @ centres.T
+    own = to_cells[asked].argmax(axis=1)
+    nearer = (to_cells[near] > to_cells[near, own[:, None]][:, :, None]).sum(axis=2)
+    return centres, min(len(centres), max(least, 1 + int(np.quantile(nearer, FOUND, method="higher"))))
+
+
+def _nearest_cells(centres: np.ndarray, count: int):
     def fn(batches):
-        weights = (1 << np.arange(bits)).astype(np.int64)
         for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_buckets=pd.Series(dtype="object"))
-                continue
-            v = np.vstack(pdf["vector"].to_numpy()).astype(np.float64)
-            sign = (v @ planes) > 0
-            codes = sign.reshape(len(pdf), tables, bits).astype(np.int64) @ weights
-            pdf = pdf.copy()
-            pdf["_buckets"] = list(codes)
-            yield pdf
+            if len(pdf):
+                likeness = np.vstack(pdf["vector"].to_numpy()).astype(np.float64) @ centres.T
+                yield pdf.assign(_cells=list(np.argsort(-likeness, axis=1, kind="stable")[:, :count]))
     return fn
 
 
-def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 20, bits: int = 6,
+def approximate_neighbours(coll: DataFrame, k: int = 10, tables: int = 4, bits: int = 6,
                            seed: int = 17, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Approximate ``k`` nearest neighbours by random-hyperplane LSH.
+    """Approximate ``k`` nearest neighbours: each document is compared with those around the same centre.
 
-    Each document gets one ``bits``-bit signature per table; documents that
-    share a signature in any table are compared exactly.  Scores are exact
-    cosines; only neighbours never sharing a bucket can be missed.  The
-    hyperplanes come from a fixed seed, so runs are repeatable.
+    2 ** ``bits`` centres are fitted on at most ``SAMPLE`` vectors.  Each has a table of candidates, and every
+    document is entered in those of its nearest centres: ``tables`` or more, as many as the sample needs to find its
+    neighbours.  It is compared exactly with the table of its very nearest centre.  So a vector travels a few times
+    only, and each document gets one list of neighbours.  Scores are exact cosines, and runs are repeatable.
     """
     coll = numbered(coll)
-    dim = coll.select(F.size("vector").alias("d")).where(F.col("d") > 0).limit(1).collect()
-    if not dim:
+    docs = coll.select("id", "vector", "norm")
+    chosen = docs.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].to_pylist()
+    if not chosen:
         return rank_neighbours(coll.sparkSession.createDataFrame([], "q_id long, n_id long, score double"),
                                coll, k)
-    planes = np.random.default_rng(seed).standard_normal((dim[0].d, tables * bits))
-    docs = coll.select("id", "vector", "norm")
-    schema = "id long, vector array<float>, norm double, _buckets array<bigint>"
-    signed = docs.mapInPandas(_lsh_buckets(planes, tables, bits), schema)
-    exploded = signed.select("id", "vector", "norm",
-                             F.posexplode("_buckets").alias("_table", "_bucket"))
-    cands = group_top_k(exploded, ["_table", "_bucket"], k, block_rows, ties=False)
-    # A document with a bucket of more than k members met at least k
-    # others.  The rest (a superset of those that met fewer than k) are
-    # searched exactly against the whole collection, so nobody gets fewer
+    sample = np.unique(np.array(chosen, np.float64), axis=0)
+    centres, count = _fit_cells(sample / np.linalg.norm(sample, axis=1, keepdims=True), 1 << bits, k, tables, seed)
+    placed = docs.mapInPandas(_nearest_cells(centres, count), "id long, vector array<float>, norm double, _cells array<int>")
+    queries = placed.select("id", "vector", "norm", F.col("_cells")[0].alias("_cell"))
+    entered = placed.select("id", "vector", "norm", F.explode("_cells").alias("_cell"))
+    cands = group_top_k(entered, ["_cell"], k, block_rows, queries=queries, ties=False)
+    # A document whose table has no k others is searched exactly against the whole collection, so nobody gets fewer
     # than k neighbours unless the collection is smaller.
-    biggest = (exploded.groupBy("_table", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .join(exploded.select("id", "_table", "_bucket"), ["_table", "_bucket"])
-               .groupBy("id").agg(F.max("_n").alias("_biggest")))
-    short = docs.join(biggest.where(F.col("_biggest") > F.lit(k)), "id", "left_anti")
+    small = entered.groupBy("_cell").count().where(F.col("count") <= k).select("_cell")
+    short = queries.join(F.broadcast(small), "_cell", "left_semi").drop("_cell")
     g = F.lit(0).alias("_g")
     exact = group_top_k(docs.select("*", g), ["_g"], k, block_rows, queries=short.select("*", g), ties=False)
     return rank_neighbours(cands.unionByName(exact), coll, k)

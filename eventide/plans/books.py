@@ -107,7 +107,7 @@ def book_neighbors_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_search_ann(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate ten nearest neighbours for every document (LSH with an exact fill-in), exact scores."""
+    """Approximate ten nearest neighbours for every document (among those around the same centre), exact scores."""
     return approximate_neighbours(vector_ingest_job(spark, data_dir), TOP_K)
 
 

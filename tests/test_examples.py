@@ -184,6 +184,34 @@ def test_ann_fills_lonely_documents_exactly(spark):
     assert len(got) == 36 and all(r["count"] == 10 for r in got)
 
 
+def test_ann_sends_each_vector_a_few_times(spark, monkeypatch):
+    from eventide.operators import vectors
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Invented vectors for the test, around 40 themes.
+    themes = rng.normal(size=(40, 16))
+    vecs = (themes[rng.integers(0, 40, 1500)] + 0.4 * rng.normal(size=(1500, 16))).astype(np.float32)
+    rows = [(f"d{i:04}", v.tolist(), float(np.linalg.norm(v.astype(float))), f"d{i:04}", None, None, None) for i, v in enumerate(vecs)]
+    coll = spark.createDataFrame(rows, "id string, vector array<float>, norm double, doc_name string, "
+                                       "doc_descr string, doc_author string, doc_year int")
+    sent, search = [], vectors.group_top_k
+
+    def counted(docs, group, k, *args, queries=None, **kwargs):
+        if group != ["_g"]:
+            sent.append(docs.count() + (queries.count() if queries is not None else 0))
+        return search(docs, group, k, *args, queries=queries, **kwargs)
+
+    monkeypatch.setattr(vectors, "group_top_k", counted)
+    found = {(r.q_name, r.n_name) for r in vectors.approximate_neighbours(coll, k=10).collect()}
+    assert len(found) == 15_000 and sum(sent) <= 12 * len(vecs)
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    likeness = unit @ unit.T
+    np.fill_diagonal(likeness, -1)
+    near = np.argsort(-likeness, axis=1)[:, :10]
+    assert np.mean([(f"d{i:04}", f"d{j:04}") in found for i in range(1500) for j in near[i]]) >= 0.95
+
+
 def test_equal_vectors_do_not_multiply_pairs(spark):
     from eventide.operators.vectors import group_top_k
 
