@@ -7,6 +7,8 @@ that arrives later changes it.  Read their outputs with the function beside each
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +32,13 @@ TEXT_KEY = ["kind", "room", "timestamp", "name"]
 
 ECHO_NS = 300_000_000
 EDIT, CLEARING, MESSAGE = 0, 1, 2
-LOG_STATE = "times array<long>, kinds array<long>, texts array<long>, rows array<long>"
+#: Users share a state with others, as each state costs far more time than the few rows of one user.  The number must
+#: stay the same for the life of a stream.
+USER_BUCKETS = 512
+LOG_STATE = "users array<long>, times array<long>, kinds array<long>, texts array<long>, rows array<long>"
 OUTCOMES = ("room string, name string, draft_no long, edits long, first_edit long, last_edit long, outcome string, "
             "ended_at long")
+OUTCOME_NAMES = [column.split()[0] for column in OUTCOMES.split(", ")]
 
 
 def _kind(kinds: dict[str, str]) -> Column:
@@ -63,40 +69,59 @@ def reconciled_scores(spark: SparkSession, table: str) -> DataFrame:
     return sinks.read_current(spark, table, TEXT_KEY)
 
 
+def _drafts(times: np.ndarray, kinds: np.ndarray, texts: np.ndarray) -> list[tuple]:
+    """The columns of one user's drafts, from ``draft_no`` on; see ``judge_drafts``."""
+    order = np.lexsort((kinds, times))
+    # Most logs are short, so plain rows take less time than frames.
+    log = list(zip(times[order].tolist(), kinds[order].tolist(), texts[order].tolist()))
+    sent = defaultdict(list)
+    for time, kind, text in log:
+        if kind == MESSAGE:
+            sent[text].append(time)
+    drafts, edits, first, last = [], 0, None, None
+    for time, kind, text in log:
+        if kind != MESSAGE:
+            before = bisect_right(sent[text], time) if text in sent else 0
+            if before and time - sent[text][before - 1] <= ECHO_NS:
+                continue
+            edits, first, last = edits + 1, first if edits else time, time
+        if kind != EDIT and edits:
+            drafts.append((len(drafts) + 1, edits, first, last, "cleared" if kind == CLEARING else "sent", time))
+            edits = 0
+    if edits:
+        drafts.append((len(drafts) + 1, edits, first, last, "open", None))
+    return drafts
+
+
 def judge_drafts(times: np.ndarray, kinds: np.ndarray, texts: np.ndarray) -> pd.DataFrame:
     """One user's drafts from the log of their edits and messages.
 
     An edit that repeats the text of a message sent up to 300 ms before is an echo and does not count.
     """
-    log = pd.DataFrame({"time": times, "kind": kinds, "text": texts}).sort_values(["time", "kind"], ignore_index=True)
-    sent = log[log["kind"] == MESSAGE]
-    echoes = pd.merge_asof(log, sent.assign(sent=sent["time"])[["time", "text", "sent"]], on="time", by="text", tolerance=ECHO_NS)
-    log = log[(log["kind"] == MESSAGE) | echoes["sent"].isna()]
-    ends = log["kind"] != EDIT
-    log = log.assign(draft=ends.cumsum() - ends, edit=log["kind"].where(log["kind"] != MESSAGE).notna())
-    edits = log[log["edit"]].groupby("draft")["time"].agg(["size", "min", "max"])
-    last = log[ends].set_index("draft").reindex(edits.index)
-    return pd.DataFrame({
-        "draft_no": np.arange(1, len(edits) + 1), "edits": edits["size"], "first_edit": edits["min"], "last_edit": edits["max"],
-        "outcome": last["kind"].map({CLEARING: "cleared", MESSAGE: "sent"}).fillna("open"), "ended_at": last["time"].astype("Int64")})
+    return pd.DataFrame(_drafts(*map(np.asarray, (times, kinds, texts))), columns=OUTCOME_NAMES[2:], dtype=object)
 
 
 def _outcomes(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = np.array(state.get, np.int64).reshape(4, -1) if state.exists else np.empty((4, 0), np.int64)
-    log = np.concatenate([held, *(p[["timestamp", "event", "text_id", "row_id"]].to_numpy(np.int64).T for p in pdfs)], axis=1)
-    log = log[:, np.unique(log[3], return_index=True)[1]]
+    """The drafts of those users of one bucket who have new rows."""
+    new = pd.concat(list(pdfs))
+    held = np.array(state.get, np.int64).reshape(5, -1) if state.exists else np.empty((5, 0), np.int64)
+    log = np.concatenate([held, new[["user_id", "timestamp", "event", "text_id", "row_id"]].to_numpy(np.int64).T], axis=1)
+    log = log[:, np.unique(log[[0, 4]], axis=1, return_index=True)[1]]  # in order of users
     state.update(tuple(log.tolist()))
-    drafts = judge_drafts(*log[:3])
-    if drafts.empty:  # takes the place of drafts that turned out to be echoes
-        drafts = pd.DataFrame({"draft_no": [0], "edits": [0], "first_edit": [0], "last_edit": [0], "outcome": [None], "ended_at": [None]})
-    yield drafts.assign(room=key[0], name=key[1])[[c.split()[0] for c in OUTCOMES.split(", ")]]
+    users = new.drop_duplicates("user_id")
+    begins, ends = (np.searchsorted(log[0], users["user_id"].to_numpy(), side) for side in ("left", "right"))
+    rows = []
+    for room, name, begin, end in zip(users["room"], users["name"], begins, ends):
+        # The one row without a number takes the place of drafts that turned out to be echoes.
+        rows += [(room, name, *draft) for draft in _drafts(*log[1:4, begin:end]) or [(0, 0, 0, 0, None, None)]]
+    yield pd.DataFrame(rows, columns=OUTCOME_NAMES, dtype=object)
 
 
 def draft_outcome_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Follow every user's drafts until they are sent, cleared or left open.
 
-    The state keeps a log of a user's edits and messages, four numbers each, and no text.  When rows arrive, even
+    The state keeps a log of all users' edits and messages, five numbers each, and no text.  When rows arrive, even
     late ones, the user's log is judged again and their drafts are published anew.  Equal rows count once.
     """
     events = file_topic(spark, source, CHAT_SCHEMA, max_files_per_trigger).where("topic in ('drafts', 'messages')")
@@ -105,8 +130,10 @@ def draft_outcome_stream(spark: SparkSession, source: str, table: str, checkpoin
     # A null text equals no other, so edits and messages without one get different numbers.
     text = F.when(F.col("message").isNotNull(), F.xxhash64("message")).when(sent, 1).otherwise(0)
     whole = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    log = events.select("room", "name", "timestamp", kind.cast("long").alias("event"), text.alias("text_id"), whole.alias("row_id"))
-    drafts = log.groupBy("room", "name").applyInPandasWithState(_outcomes, OUTCOMES, LOG_STATE, "update", GroupStateTimeout.NoTimeout)
+    user = F.xxhash64("room", F.col("room").isNull(), "name", F.col("name").isNull())
+    log = events.select(F.pmod(user, F.lit(USER_BUCKETS)).alias("bucket"), user.alias("user_id"), "room", "name", "timestamp",
+                        kind.cast("long").alias("event"), text.alias("text_id"), whole.alias("row_id"))
+    drafts = log.groupBy("bucket").applyInPandasWithState(_outcomes, OUTCOMES, LOG_STATE, "update", GroupStateTimeout.NoTimeout)
     return start(drafts, lambda batch, n: sinks.append_batch(batch, table, n), checkpoint, output_mode="update")
 
 

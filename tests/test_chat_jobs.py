@@ -85,3 +85,20 @@ def test_echoes_and_equal_times(spark):
     times, kinds, texts = zip(*log)
     got = chat_jobs.judge_drafts(times, kinds, texts)
     assert got["outcome"].tolist() == ["cleared", "sent", "open"] and got["edits"].tolist() == [2, 1, 2]
+
+
+def test_users_share_states(spark, tmp_path):
+    """Made-up drafts of many users, each with an edit and, in a later file, the message."""
+    source, table, checkpoint = (str(tmp_path / name) for name in ("events", "table", "checkpoint"))
+    users, empty = 1500, "cast(null as string)"
+    for topic, at in (("drafts", 1), ("messages", 2)):
+        spark.range(users).selectExpr(
+            f"'{topic}' topic", f"{at} * 1000000000L + id timestamp", "'made up' room", "'Viewer' role", "concat('user ', id) name",
+            f"{empty} profilePic", f"{empty} profilePicColor", f"{empty} draft_id", f"'text {at}' message",
+        ).coalesce(1).write.mode("append").parquet(source)
+        query = chat_jobs.draft_outcome_stream(spark, source, table, checkpoint)
+        query.awaitTermination()
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= chat_jobs.USER_BUCKETS
+    got = chat_jobs.draft_outcomes(spark, table).collect()
+    assert len(got) == users and all((r.draft_no, r.edits, r.outcome) == (1, 1, "sent") for r in got)
+    assert all(r.ended_at - r.first_edit == 1_000_000_000 for r in got)
