@@ -46,6 +46,32 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(gaps.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _seen_earlier(labels: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which labels an owner with a smaller id has too; ``owner`` has places in ``ids``, both ascending.
+
+    A sixteenth of the labels is sorted at a time, as sorting takes several times their memory.
+    """
+    again, share = np.zeros(len(labels), bool), labels.view(np.uint8)[7::8] >> 4
+    for i in range(16):
+        at = np.flatnonzero(share == i)
+        # A stable sort keeps equal labels in the order of their owners, the earliest first.
+        at = at[np.argsort(labels[at], kind="stable")]
+        ranked, held_by = labels[at], ids[owner[at]]
+        heads = np.flatnonzero(np.diff(ranked, prepend=ranked[:1] + np.uint64(1)))
+        again[at] = np.repeat(held_by[heads], np.diff(heads, append=len(at))) < held_by
+    return again
+
+
+def _repeats_within(texts: pa.ChunkedArray, ids: np.ndarray, window: int) -> np.ndarray:
+    """Of each run of ``window`` words in texts sorted by id: whether a text with a smaller id has it too."""
+    labels, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    for begin, some in pieces(x.as_py() for x in texts):
+        found, of_text, _ = words_in(some).windows(window)
+        labels.append(found)
+        owner.append((of_text + begin).astype(np.int32))
+    return _seen_earlier(np.concatenate(labels), np.concatenate(owner), ids)
+
+
 def _without(raw: bytes, words: Words, begin: int, end: int, covered: np.ndarray) -> str:
     """A text without its covered words; what is left keeps its own white space."""
     edges = np.flatnonzero(np.diff(covered[begin:end].astype(np.int8), prepend=0, append=0)) + begin
@@ -66,61 +92,56 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     n = 1 + (size or 0) // BLOCK_BYTES
-    bounds = docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n) if n > 1 and rows else []
+    # A long text counts as several, so that no block has more than about twice its share of bytes or of rows.
+    counts_as = F.lit(1) + F.coalesce(F.octet_length("text") * F.lit(rows / (size or 1)), F.lit(0))
+    dealt = docs.select("doc_id", F.explode(F.array_repeat(F.lit(0), counts_as.cast("int"))))
+    bounds = dealt.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n) if n > 1 and rows else []
     docs = docs.drop("n_words", "n_removed")
     edges = np.unique(np.array(bounds, np.int64)).tolist()
     block = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < F.col("doc_id"))) if edges else F.lit(0)
     blocks = docs.withColumn("_block", block.cast("int")).repartition(n, "_block")
 
     def send(table: pa.Table) -> pa.Table:
-        labels, prefixes = [], []
-        for _, texts in pieces(table["text"].to_pylist()):
+        labels, groups = [], []
+        for _, texts in pieces(x.as_py() for x in table["text"]):
             found = _windows(words_in(texts), window)
             labels.append(found[0])
-            prefixes.append(found[1])
-        labels, first = np.unique(np.concatenate(labels), return_index=True)
-        groups = (np.concatenate(prefixes)[first] % np.uint64(n)).astype(np.int32)
-        order = np.argsort(groups, kind="stable")
-        parts = np.split(labels[order], np.flatnonzero(np.diff(groups[order])) + 1) if len(labels) else []
-        return pa.table({"_group": pa.array(np.unique(groups), pa.int32()),
+            groups.append((found[1] % np.uint64(n)).astype(np.int32))
+        labels, groups = np.concatenate(labels), np.concatenate(groups)
+        order, bounds = np.argsort(groups, kind="stable"), np.cumsum([0, *np.bincount(groups)])
+        filled = np.flatnonzero(np.diff(bounds))
+        parts = [_packed(np.unique(labels[order[bounds[g] : bounds[g + 1]]])) for g in filled]
+        return pa.table({"_group": pa.array(filled, pa.int32()),
                          "_block": pa.array([table["_block"][0].as_py()] * len(parts), pa.int32()),
-                         "labels": pa.array(map(_packed, parts), pa.binary())})
+                         "labels": pa.array(parts, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        # In order of label, then of block: a label that follows an equal one is in an earlier block too.
+        table = table.sort_by("_block")
         held = [_unpacked(x.as_py()) for x in table["labels"]]
-        labels, owner = np.concatenate(held), np.repeat(table["_block"].to_numpy(), list(map(len, held)))
-        order = np.lexsort((owner, labels))
-        labels, owner = labels[order], owner[order]
-        later = np.flatnonzero(labels[1:] == labels[:-1]) + 1
-        labels, owner = labels[later], owner[later]
-        order = np.argsort(owner, kind="stable")
-        parts = np.split(labels[order], np.flatnonzero(np.diff(owner[order])) + 1) if len(labels) else []
-        return pa.table({"_block": pa.array(np.unique(owner), pa.int32()),
-                         "labels": pa.array(map(_packed, parts), pa.binary())})
+        sizes = [len(x) for x in held]
+        labels, owner = np.concatenate(held), np.repeat(np.arange(len(held), dtype=np.int32), sizes)
+        del held
+        again = _seen_earlier(labels, owner, table["_block"].to_numpy())
+        bounds = np.cumsum([0, *sizes])
+        parts = [_packed(labels[a:b][again[a:b]]) for a, b in zip(bounds, bounds[1:])]
+        return pa.table({"_block": table["_block"], "labels": pa.array(parts, pa.binary())})
 
     out_schema = blocks.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def clean(own: pa.Table, earlier: pa.Table) -> pa.Table:
         own = own.sort_by("doc_id")
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py()) for x in earlier["labels"])]))
-        texts, ids = own["text"].to_pylist(), own["doc_id"].to_numpy()
-        found = [(begin, *words_in(some).windows(window)[:2]) for begin, some in pieces(texts)]
-        labels = np.concatenate([np.zeros(0, np.uint64), *(x[1] for x in found)])
-        owner = ids[np.concatenate([np.zeros(0, np.int64), *(x[2] + x[0] for x in found)])]
-        # A stable sort keeps equal labels in the order of their documents, the earliest first.
-        order = np.argsort(labels, kind="stable")
-        ranked = labels[order]
-        heads = np.flatnonzero(np.diff(ranked, prepend=ranked[:1] + np.uint64(1)))
-        again = np.zeros(len(labels), bool)
-        again[order] = np.repeat(owner[order][heads], np.diff(heads, append=len(ranked))) < owner[order]
-        if len(known):
-            again |= known[np.minimum(np.searchsorted(known, labels), len(known) - 1)] == labels
+        known = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py()) for x in earlier["labels"])])
+        known.sort()
+        texts = own["text"]
+        again = _repeats_within(texts, own["doc_id"].to_numpy(), window)
         out, n_words, n_removed, done = [], [], [], 0
-        for begin, some in pieces(texts):
+        for begin, some in pieces(x.as_py() for x in texts):
             words = words_in(some)
-            at = words.windows(window)[2]
-            hit = at[again[done : done + len(at)]]
+            labels, _, at = words.windows(window)
+            hit = again[done : done + len(at)]
+            if len(known):
+                hit = hit | (known[np.minimum(np.searchsorted(known, labels), len(known) - 1)] == labels)
+            hit = at[hit]
             done += len(at)
             change = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(change, hit, 1)
@@ -130,10 +151,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             removed = sums[words.first[1:]] - sums[words.first[:-1]]
             n_words.append(np.diff(words.first))
             n_removed.append(removed)
-            for i, raw in enumerate(some):
-                a, b = words.first[i], words.first[i + 1]
-                out.append(_without(raw, words, a, b, covered) if removed[i] else texts[begin + i])
-        cleaned = own.set_column(own.column_names.index("text"), "text", pa.array(out, own["text"].type))
+            out.append(pa.array([
+                _without(raw, words, words.first[i], words.first[i + 1], covered) if removed[i] else texts[begin + i].as_py()
+                for i, raw in enumerate(some)], texts.type))
+        cleaned = own.set_column(own.column_names.index("text"), "text", pa.chunked_array(out, texts.type))
         return cleaned.append_column("n_words", pa.array(np.concatenate(n_words))).append_column(
             "n_removed", pa.array(np.concatenate(n_removed)))
 

@@ -7,11 +7,14 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps, PandasGroupedOpsMixin
 
 from eventide.llm import (benchmark_leaks, language_model, near_duplicates, packing, page_language, quality_model,
                           quality_votes, substring_dedup, url_filters, wavelet)
@@ -239,6 +242,55 @@ def test_repeated_passages_go_from_later_documents(docs, no_docs, texts, monkeyp
     assert substring_dedup.drop_repeated_passages(no_docs).count() == 0
 
 
+@pytest.fixture
+def block_steps(monkeypatch):
+    """The groups and functions that are given to Spark, in order."""
+    steps = []
+    for kind in (PandasGroupedOpsMixin, PandasCogroupedOps):
+        def applied(self, func, schema, apply=kind.applyInArrow):
+            steps.append((self, func))
+            return apply(self, func, schema)
+
+        monkeypatch.setattr(kind, "applyInArrow", applied)
+    return steps
+
+
+def test_long_texts_do_not_meet_in_one_block(spark, monkeypatch, block_steps):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 10_000)
+    rows = [(i, "word " * (2 if i < 900 else 200)) for i in range(1000)]
+    substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    held = Counter()
+    for r in block_steps[0][0]._df.select("_block", "text").collect():
+        held[r._block] += len(r.text)
+    assert max(held.values()) < 25_000, held
+
+
+def test_a_block_of_texts_takes_little_memory(spark, monkeypatch, block_steps):
+    """The steps on one block, called here as tasks call them, hold few numbers for each word at a time."""
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 1)
+    substring_dedup.drop_repeated_passages(spark.createDataFrame([(1, "one"), (2, "three")], "doc_id long, text string"))
+    send, compare, clean = (func for _, func in block_steps)
+    rng = random.Random(8)
+    some = made_up_words(rng, 5000)
+    block = pa.table({"doc_id": range(500), "text": [" ".join(rng.choices(some, k=4000)) for _ in range(500)],
+                      "_block": pa.array([0] * 500, pa.int32())})
+
+    def peak(step, *tables):
+        tracemalloc.start()
+        try:
+            out = step(*tables)
+            return out, tracemalloc.get_traced_memory()[1] / 2_000_000  # bytes a word
+        finally:
+            tracemalloc.stop()
+
+    sent, of_send = peak(send, block)
+    later = sent.set_column(1, "_block", pa.array([1] * len(sent), pa.int32()))
+    shared, of_compare = peak(compare, pa.concat_tables([sent.slice(0, 4), later.slice(0, 4)]).sort_by("_group"))
+    cleaned, of_clean = peak(clean, block, sent)
+    assert sum(cleaned["n_removed"].to_pylist()) == 2_000_000
+    assert max(of_send, of_compare, of_clean) < 50, (of_send, of_compare, of_clean)
+
+
 def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark, no_docs):
     question = "yesterday Tom bought 5 apples and Mary bought 7 apples so together they have 12 apples in the basket"
     rows = [(1, "well then. " + question), (2, question.replace("Tom", "Ann").replace("5", "6").replace("12", "13")),
