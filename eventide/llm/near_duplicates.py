@@ -40,6 +40,8 @@ LIKELY_FROM = 0.62
 BUCKET_PART = 4000
 #: Documents in each of the two parts of a bucket that are compared all with all in one task.
 COMPARED_PART = 1000
+#: So many ids go to every task, to pick their shingles where they lie; for more, all shingles are shuffled.
+PICKED_BY_ID = 100_000
 
 # Letters count whatever their case.
 CODES = BYTE_CODES.copy()
@@ -268,7 +270,10 @@ def class_links(sketches: DataFrame, classes: DataFrame, similar_from: float) ->
 
     unsettled = together(met.join(sketches.select("doc_id", "signature"), "doc_id")).mapInArrow(
         _unsettled, "bucket long, part long, doc_id long, class_id long").checkpoint()
-    return together(unsettled.join(sketches.select("doc_id", "shingles"), "doc_id")).mapInArrow(
+    shingles, ids = sketches.select("doc_id", "shingles"), unsettled.select("doc_id").distinct()
+    if ids.count() <= PICKED_BY_ID:
+        shingles = shingles.join(F.broadcast(ids), "doc_id", "left_semi")
+    return together(unsettled.join(shingles, "doc_id")).mapInArrow(
         lambda batches: _joined_classes(batches, similar_from), "doc_id long, leader long").distinct()
 
 

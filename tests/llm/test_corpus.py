@@ -19,6 +19,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps, PandasGroupedOpsMix
 from eventide.llm import (benchmark_leaks, language_model, near_duplicates, packing, page_language, quality_model,
                           quality_votes, substring_dedup, url_filters, wavelet)
 from eventide.llm.encoding import TextEncoder, tokenizer_file
+from eventide.session import checkpoint_root
 
 SYLLABLES = ["ka", "to", "mi", "ren", "sol", "du", "pek", "la", "vor", "hin"]
 
@@ -218,6 +219,13 @@ def test_copies_linked_only_by_their_original_share_its_class(spark, monkeypatch
     assert got == dict.fromkeys(range(101), 0) | {101: 101}
 
 
+def test_few_documents_are_picked_without_a_shuffle_of_all_shingles(spark, docs):
+    checkpoint_root(spark)
+    classes = spark.createDataFrame([], "doc_id long, class_id long")
+    links = near_duplicates.class_links(near_duplicates.sketch(docs), classes, 0.8)
+    assert "LeftSemi, BuildRight" in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_buckets_are_split_and_meet_again(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_PART", 5)
     base = made_up_words(random.Random(9), 300)
